@@ -8,6 +8,8 @@ staged sales to that lookup, followed by native decoding and casting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +66,11 @@ def link_sales(staged_sales: DataFrame, lookup: DataFrame) -> DataFrame:
     return keyed.join(right, KEY, "left")
 
 
-def decode_and_type(linked: DataFrame, price_type: str = "double") -> DataFrame:
+def decode_and_type(linked: DataFrame, price_type: str = "double",
+                    keep: Sequence[str] = ()) -> DataFrame:
     """The enriched layout: typed price and date, decoded codes, area (0 when
-    unmatched) and postcode district; other columns unchanged."""
+    unmatched) and postcode district; other columns unchanged. Columns named
+    in ``keep`` follow at the end."""
     return linked.select(
         F.col(SALE_ID),
         price_number("PRICE", price_type).alias("PRICE"),
@@ -78,6 +82,7 @@ def decode_and_type(linked: DataFrame, price_type: str = "double") -> DataFrame:
         *[F.col(c) for c in SALE_COLUMNS[7:]],
         F.coalesce(F.col("matched_area"), F.lit(0)).alias(AREA),
         postcode_district("POSTCODE").alias("PARTIAL_POSTCODE"),
+        *[F.col(c) for c in keep],
     )
 
 
