@@ -7,7 +7,7 @@ all-text so staging again over staged output gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlink.domain import (
@@ -29,13 +29,17 @@ STAGED_CERTIFICATE_SCHEMA = "ADDRESS string, POSTCODE string, TOTAL_FLOOR_AREA s
 STAGED_FILE_ROWS = 1_000_000
 
 
+def in_scope(county: str = DEFAULT_COUNTY, from_date: str = DEFAULT_FROM_DATE) -> Column:
+    """True for sales of ``county`` (exact, case-sensitive) transferred on or
+    after ``from_date`` (text comparison of ISO dates); nulls fail."""
+    return (F.col("COUNTY") == F.lit(county)) & (F.col("DATE_OF_TRANSFER") >= F.lit(from_date))
+
+
 def stage_sales(sales: DataFrame, county: str = DEFAULT_COUNTY,
                 from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
-    """Sales of ``county`` (exact, case-sensitive) transferred on or after
-    ``from_date`` (text comparison of ISO dates); nulls fail. Values unchanged."""
+    """In-scope sales as the 16 text columns, values unchanged."""
     text = sales.select(*[F.col(c).cast("string").alias(c) for c in SALE_COLUMNS])
-    return text.filter((F.col("COUNTY") == F.lit(county))
-                       & (F.col("DATE_OF_TRANSFER") >= F.lit(from_date)))
+    return text.filter(in_scope(county, from_date))
 
 
 def allowed_authorities(authority_codes: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
