@@ -189,18 +189,23 @@ STAGED_CERTIFICATES_SQL = (
     "WHERE LOCAL_AUTHORITY IN (SELECT Code FROM authority_codes WHERE region = 'London')"
 )
 
-AREA_LOOKUP_SQL = f"""
+def area_lookup_sql(certificates_sql: str) -> str:
+    """Largest area per certificate key over the staged certificates query."""
+    return f"""
 SELECT key, max(area) AS TOTAL_FLOOR_AREA FROM (
   SELECT {_sql_key('ADDRESS', 'POSTCODE')} AS key,
          coalesce({SQL_AREA.format(c='TOTAL_FLOOR_AREA')}, 0) AS area
-  FROM ({STAGED_CERTIFICATES_SQL})
+  FROM ({certificates_sql})
 ) GROUP BY key
 """
 
-ENRICHED_SALES_SQL = f"""
-WITH s AS ({STAGED_SALES_SQL}), l AS ({AREA_LOOKUP_SQL})
+
+def enriched_sql(sales_sql: str, certificates_sql: str, price_type: str = "DOUBLE") -> str:
+    """Enrichment of the staged sales query against the staged certificates query."""
+    return f"""
+WITH s AS ({sales_sql}), l AS ({area_lookup_sql(certificates_sql)})
 SELECT s.TRANSACTION_UNIQUE_IDENTIFIER,
-       try_cast(s.PRICE AS DOUBLE) AS PRICE,
+       try_cast(s.PRICE AS {price_type}) AS PRICE,
        CAST(try_strptime(substr(s.DATE_OF_TRANSFER, 1, 10), '%Y-%m-%d') AS DATE) AS DATE_OF_TRANSFER,
        s.POSTCODE,
        CASE s.PROPERTY_TYPE WHEN 'D' THEN 'Detached' WHEN 'S' THEN 'Semi-Detached'
@@ -216,6 +221,30 @@ FROM s LEFT JOIN l
   ON l.key = {_sql_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
 """
 
+
+def staged_sales_sql(source: str) -> str:
+    """In-scope rows of a query or table holding the 16 sale columns."""
+    cols = ", ".join(SALE_COLUMNS)
+    return (f"SELECT {cols} FROM ({source}) "
+            "WHERE COUNTY = 'GREATER LONDON' AND DATE_OF_TRANSFER >= '2010-01-01'")
+
+
+AREA_LOOKUP_SQL = area_lookup_sql(STAGED_CERTIFICATES_SQL)
+ENRICHED_SALES_SQL = enriched_sql(STAGED_SALES_SQL, STAGED_CERTIFICATES_SQL)
+
+# The original load's text conversion: 'nan' for missing values, 'None' for an
+# area column the archive lacks, and a 32-bit float price.
+COMPAT_SALES_SQL = "SELECT " + ", ".join(
+    f"coalesce({c}, 'nan') AS {c}" for c in SALE_COLUMNS) + f" FROM ({STAGED_SALES_SQL})"
+COMPAT_CERTIFICATES_SQL = f"""
+SELECT c.dataset, coalesce(c.ADDRESS, 'nan') AS ADDRESS, coalesce(c.POSTCODE, 'nan') AS POSTCODE,
+       coalesce(c.TOTAL_FLOOR_AREA,
+                CASE WHEN NOT list_contains(string_split(h.header, ','), 'TOTAL_FLOOR_AREA')
+                     THEN 'None' ELSE 'nan' END) AS TOTAL_FLOOR_AREA
+FROM ({STAGED_CERTIFICATES_SQL}) c LEFT JOIN archive_headers h ON h.dataset = c.dataset
+"""
+ENRICHED_SALES_COMPAT_SQL = enriched_sql(COMPAT_SALES_SQL, COMPAT_CERTIFICATES_SQL, "FLOAT")
+
 SALE_ADDRESS_KEYS_SQL = f"""
 SELECT DISTINCT TRANSACTION_UNIQUE_IDENTIFIER, {_sql_key('SAON', 'PAON', 'STREET', 'POSTCODE')} AS key
 FROM price_paid

@@ -1,10 +1,10 @@
 """Loading the warehouse: full rebuilds, monthly appends, upserts and exports.
 
 A load stages its inputs, enriches the staged sales, gives every row a dense
-id, and writes the table in one action. The match metrics and id bounds are
-observed during that write instead of by extra passes over the joined data;
-the rate is then appended to the run log and the bounds recorded for range
-reads.
+id, and writes the table in one action. The match metrics are observed
+during that write instead of by extra passes over the joined data; the rate
+is then appended to the run log and the table's id bounds are recorded for
+range reads.
 """
 
 from __future__ import annotations
@@ -255,3 +255,17 @@ def monthly_upsert_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame
     current = current_sales(read_input(spark, data_dir, "price_paid"), parsed_updates_from_tables(spark, data_dir))
     enriched = enrich_sales(stage_sales(current), staged_certificates_from_tables(spark, data_dir))
     return merge_current(spark, enriched, work_dir(spark, "upserted"))
+
+
+# --- reference SQL (DuckDB) for the tests ------------------------------------
+
+from deedlink.plans.feed import CURRENT_SALES_SQL  # noqa: E402
+from deedlink.plans.linking import ENRICHED_SALES_SQL, STAGED_CERTIFICATES_SQL, enriched_sql, staged_sales_sql  # noqa: E402
+
+ROW_ID_BOUNDS_SQL = f"""
+SELECT CASE WHEN count(*) > 0 THEN 0 END AS MIN_INDEX,
+       CASE WHEN count(*) > 0 THEN count(*) - 1 END AS MAX_INDEX
+FROM ({ENRICHED_SALES_SQL})
+"""
+
+MONTHLY_UPSERT_ENRICHED_SQL = enriched_sql(staged_sales_sql(CURRENT_SALES_SQL), STAGED_CERTIFICATES_SQL)

@@ -12,8 +12,14 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+import deedlink.sources.html as _this
+
+# Worker functions travel by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(_this)
+
 TABLE_ROWS_SCHEMA = ("page_id bigint, row_no int, headers array<string>, "
                      "cells array<string>, row_headers array<string>")
 

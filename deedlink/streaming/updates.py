@@ -174,3 +174,19 @@ def stream_match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     running_match_rate(spark, read_update_stream(spark, data_dir, UPDATES_GLOB),
                        lookup_from_tables(spark, data_dir), paths)
     return read_match_rate(spark, paths)
+
+
+# --- reference SQL (DuckDB) for the tests ------------------------------------
+
+from deedlink.plans.feed import PARSED_UPDATES_SQL  # noqa: E402
+from deedlink.plans.linking import AREA_LOOKUP_SQL, _sql_key  # noqa: E402
+
+STREAM_MATCH_RATE_SQL = f"""
+WITH s AS (SELECT * FROM ({PARSED_UPDATES_SQL})
+           WHERE COUNTY = 'GREATER LONDON' AND DATE_OF_TRANSFER >= '2010-01-01'),
+l AS ({AREA_LOOKUP_SQL})
+SELECT s.release_month, count(l.key) AS matched, count(*) AS total,
+       CAST(count(l.key) AS DOUBLE) / count(*) AS rate
+FROM s LEFT JOIN l ON l.key = {_sql_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
+GROUP BY 1
+"""
