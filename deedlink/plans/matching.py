@@ -40,7 +40,7 @@ from deedlink.plans.staging import (
     staged_certificates_from_tables,
     staged_sales_from_tables,
 )
-from deedlink.session import work_dir
+from deedlink.session import ensure_checkpoint_dir, work_dir
 from deedlink.sinks.files import append_log_lines, read_csv_folder, write_csv_files
 from deedlink.sources.tables import read_table
 
@@ -99,8 +99,11 @@ def inspect_unmatched(unmatched: DataFrame, staged_certificates: DataFrame, look
     The join is on postcode, and one postcode can hold a large share of all
     sales, so hot postcodes are salted (see ``operators.skew``).
     """
+    ensure_checkpoint_dir(unmatched.sparkSession)
+    # The narrow set of unmatched sales is used twice (hot postcodes, then the
+    # join), so it is materialized once in the shared checkpoint folder.
     sales = unmatched.select(SALE_ID, F.col(KEY).alias("sale_key"),
-                             compact_postcode("POSTCODE").alias("_pc")).distinct()
+                             compact_postcode("POSTCODE").alias("_pc")).distinct().checkpoint(eager=True)
     candidates = postcode_candidates(staged_certificates, lookup)
     joined = salted_join(sales, candidates, ["_pc"], "left")
     return joined.select(SALE_ID, "sale_key", "candidate_key", F.col("candidate_area").cast("int"))

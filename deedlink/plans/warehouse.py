@@ -3,8 +3,8 @@
 A load stages its inputs, enriches the staged sales, gives every row a dense
 id, and writes the table in one action. The match metrics are observed
 during that write instead of by extra passes over the joined data; the rate
-is then appended to the run log and the table's id bounds are recorded for
-range reads.
+is then appended to the run log and the table's id bounds (observed in the
+same write) are recorded for range reads.
 """
 
 from __future__ import annotations
@@ -88,14 +88,6 @@ def stage_inputs(spark: SparkSession, sales: DataFrame, certificates: DataFrame,
     return staged_sales, staged_certs
 
 
-def next_row_id(spark: SparkSession, warehouse: Warehouse) -> int:
-    """One more than the largest id in the table; 0 for a new or empty table."""
-    if not table_exists(spark, warehouse):
-        return 0
-    _, current_max = fresh_bounds(spark, warehouse, ROW_ID)
-    return 0 if current_max is None else int(current_max) + 1
-
-
 def load_sales(spark: SparkSession, staged_sales: DataFrame, staged_certificates: DataFrame,
                warehouse: Warehouse, mode: str, paths: LoadPaths,
                run_at: dt.datetime | None = None) -> LoadResult:
@@ -103,7 +95,10 @@ def load_sales(spark: SparkSession, staged_sales: DataFrame, staged_certificates
     'overwrite' (replace) or 'append'; then log the match rate, record the
     table's id bounds and, when ``paths.export`` is set, export the table."""
     run_at = run_at or dt.datetime.now()
-    start = next_row_id(spark, warehouse) if mode == "append" else 0
+    existing_min, start = None, 0
+    if mode == "append" and table_exists(spark, warehouse):
+        existing_min, existing_max = fresh_bounds(spark, warehouse, ROW_ID)
+        start = 0 if existing_max is None else int(existing_max) + 1
 
     linked = link_sales(staged_sales, area_lookup(staged_certificates))
     flagged = linked.withColumn("_is_match", F.col("matched_area").isNotNull())
@@ -112,22 +107,27 @@ def load_sales(spark: SparkSession, staged_sales: DataFrame, staged_certificates
     observed = numbered.observe(
         observation,
         F.count_if(F.col("_is_match")).alias("matched"),
-        F.count(F.lit(1)).alias("total"))
+        F.count(F.lit(1)).alias("total"),
+        F.min(ROW_ID).alias("min_index"),
+        F.max(ROW_ID).alias("max_index"))
     write_table(decode_and_type(observed, keep=[ROW_ID]), warehouse, mode)
 
     metrics = observation.get
     matched, total = int(metrics["matched"] or 0), int(metrics["total"] or 0)
+    lows = [v for v in (existing_min, metrics["min_index"]) if v is not None]
+    min_index = min(lows) if lows else None
+    max_index = metrics["max_index"] if metrics["max_index"] is not None else (
+        start - 1 if existing_min is not None else None)
     rate = matched / total if total else None
     line_row = spark.range(1).select(
         metric_line(F.date_trunc("second", F.lit(run_at)), F.lit(rate).cast("double")).alias("line"))
     append_log_lines(spark, line_row, paths.run_log)
 
-    id_bounds(read_table(spark, warehouse), ROW_ID).write.mode("overwrite").parquet(paths.bounds)
-    bounds = spark.read.parquet(paths.bounds).first()
+    spark.createDataFrame([(min_index, max_index)], "MIN_INDEX bigint, MAX_INDEX bigint").write.mode(
+        "overwrite").parquet(paths.bounds)
     if paths.export:
         export_table(spark, warehouse, paths.export)
-    return LoadResult(matched, total, rate, bounds["MIN_INDEX"], bounds["MAX_INDEX"],
-                      line_row.first()["line"])
+    return LoadResult(matched, total, rate, min_index, max_index, line_row.first()["line"])
 
 
 def export_table(spark: SparkSession, warehouse: Warehouse, out_dir: str,

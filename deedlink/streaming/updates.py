@@ -20,13 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from deedlink.domain import ROW_ID, SALE_COLUMNS, SALE_STATUS
 from deedlink.plans.feed import current_sales
 from deedlink.plans.linking import KEY, decode_and_type, link_sales, lookup_from_tables, with_sale_key
 from deedlink.plans.staging import in_scope
-from deedlink.session import work_dir
+from deedlink.session import path_exists, work_dir
 from deedlink.sources.tables import read_table
 from deedlink.sources.updates import parse_update_lines, quarantine_update_lines
 
@@ -74,11 +73,10 @@ def stored_id_base(spark: SparkSession, paths: StreamPaths, id_base: int) -> int
     """The id offset of a pipeline, fixed when it first starts so a restart
     numbers rows exactly as the first run did."""
     marker = f"{paths.checkpoint}/id-base"
-    try:
+    if path_exists(spark, marker):
         return int(spark.read.json(marker).first()["id_base"])
-    except AnalysisException:
-        spark.createDataFrame([(id_base,)], "id_base bigint").write.mode("errorifexists").json(marker)
-        return id_base
+    spark.createDataFrame([(id_base,)], "id_base bigint").write.mode("errorifexists").json(marker)
+    return id_base
 
 
 def incremental_refresh(spark: SparkSession, lines: DataFrame, lookup: DataFrame,
@@ -115,11 +113,9 @@ def log_sale_changes(spark: SparkSession, lines: DataFrame, paths: StreamPaths)
 
 def read_current_sales(spark: SparkSession, history: DataFrame, paths: StreamPaths) -> DataFrame:
     """The current sale table: the history with the logged changes applied."""
-    try:
-        changes = spark.read.parquet(paths.output)
-    except AnalysisException:
+    if not path_exists(spark, paths.output):
         return current_sales(history, history.limit(0).withColumn("line_id", F.lit(0).cast("bigint")))
-    return current_sales(history, changes)
+    return current_sales(history, spark.read.parquet(paths.output))
 
 
 def running_match_rate(spark: SparkSession, lines: DataFrame, lookup: DataFrame, paths: StreamPaths) -> None:
