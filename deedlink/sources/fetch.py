@@ -57,7 +57,8 @@ def _fetcher(dest_dir: str, headers: dict[str, str], fail: bool, timeout: float)
                     out["bytes"].append(None)
                     out["error"].append(f"{type(exc).__name__}: {exc}")
                 out["url"].append(url)
-            yield pd.DataFrame(out)
+            if out["url"]:
+                yield pd.DataFrame(out)
 
     return fetch
 

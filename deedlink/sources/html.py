@@ -95,7 +95,8 @@ def _table_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["headers"].append(headers)
                 out["cells"].append([text for tag, text in row if tag == "td"])
                 out["row_headers"].append([text for tag, text in row if tag == "th"])
-        yield pd.DataFrame(out)
+        if out["page_id"]:
+            yield pd.DataFrame(out)
 
 
 def html_table_rows(pages: DataFrame) -> DataFrame:
