@@ -114,8 +114,11 @@ def nearest_keys(inspected: DataFrame) -> DataFrame:
     pairs = inspected.filter(F.col("candidate_key").isNotNull()).select(
         SALE_ID, "sale_key", "candidate_key",
         F.levenshtein("sale_key", "candidate_key").alias("distance"))
-    best = F.min("distance").over(Window.partitionBy(SALE_ID))
-    return pairs.withColumn("_best", best).filter(F.col("distance") == F.col("_best")).drop("_best")
+    # rank() keeps every candidate tied at the minimum; filtering on the rank
+    # (not on distance equality) keeps the optimizer from recomputing the
+    # distance inside the filter.
+    ranked = pairs.withColumn("_rank", F.rank().over(Window.partitionBy(SALE_ID).orderBy("distance")))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def town_suffix_lookup(staged_sales: DataFrame, staged_certificates: DataFrame) -> DataFrame:
