@@ -42,8 +42,13 @@ def write_parquet_chunked(df: DataFrame, path: str, max_rows: int, mode: str = "
 def write_parquet_by_dataset(df: DataFrame, path: str, max_rows: int, mode: str = "overwrite",
                              column: str = "dataset") -> None:
     """Write Parquet with one folder per source dataset, so later reads can
-    prune whole archives."""
-    (df.write.mode(mode).option("maxRecordsPerFile", max_rows)
+    prune whole archives.
+
+    Rows are rebalanced by dataset first: each task then writes few datasets
+    instead of one small file per dataset, and adaptive execution splits a
+    dataset too large for one task.
+    """
+    (df.hint("rebalance", column).write.mode(mode).option("maxRecordsPerFile", max_rows)
      .partitionBy(column).parquet(path))
 
 
