@@ -62,7 +62,7 @@ DEFAULT_FROM_DATE = "2010-01-01"
 # Region of authority_codes whose codes form the certificate allow-list.
 DEFAULT_REGION = "London"
 
-# Certificate families in the order their headers are surveyed.
+# Certificate families in the order their headers are listed.
 CERTIFICATE_FAMILIES = ["domestic", "non-domestic", "display"]
 
 # Output layout of the enriched sales table.

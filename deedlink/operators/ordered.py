@@ -26,7 +26,7 @@ def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for a deterministic answer). ``bucket`` must be non-decreasing along
     ``order`` within a key. Rows whose ``value`` is null still receive the
     carried value, which makes this an as-of lookup when ``value`` is set only
-    on reference rows.
+    on the rows that supply it.
     """
     keys, order = list(keys), list(order)
     within_w = (Window.partitionBy(*keys, bucket).orderBy(*order)

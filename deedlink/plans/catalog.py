@@ -209,7 +209,7 @@ def dedupe_certificate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, data_dir, "certificates").distinct()
 
 
-# --- reference SQL (DuckDB) for the tests ------------------------------------
+# --- expected results as DuckDB SQL, for the tests---------------------------------
 
 from deedlink.plans.linking import SQL_AREA, STAGED_CERTIFICATES_SQL  # noqa: E402
 

@@ -147,7 +147,7 @@ def stage_monthly_sales_job(spark: SparkSession, data_dir: str, staged_dir: str
     return spark.read.parquet(staged_dir)
 
 
-# --- reference SQL (DuckDB) for the tests ------------------------------------
+# --- expected results as DuckDB SQL, for the tests---------------------------------
 
 _FIELD_RE = '"([^"]*(?:""[^"]*)*)"'
 _LINE_RE = f'{_FIELD_RE}' + ''.join(f',{_FIELD_RE}' for _ in range(15))

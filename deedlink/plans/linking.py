@@ -166,7 +166,7 @@ def certificate_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return certs.select("LMK_KEY", AREA, parse_area(AREA).alias("area")).distinct()
 
 
-# --- reference SQL (DuckDB) for the tests ------------------------------------
+# --- expected results as DuckDB SQL, for the tests---------------------------------
 
 def _sql_key(*cols: str) -> str:
     parts = [f"replace(replace(lower(coalesce({c}, '')), ' ', ''), ',', '')" for c in cols]

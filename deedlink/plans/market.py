@@ -140,7 +140,7 @@ def preview_sales_job(spark: SparkSession, data_dir: str, n: int = 1000) -> Data
     return sales.orderBy(SALE_ID).limit(n)
 
 
-# --- reference SQL (DuckDB) for the tests ------------------------------------
+# --- expected results as DuckDB SQL, for the tests---------------------------------
 
 from deedlink.plans.linking import ENRICHED_SALES_SQL, _sql_key  # noqa: E402
 

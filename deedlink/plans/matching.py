@@ -325,7 +325,7 @@ def postcode_certificate_snapshot_job(spark: SparkSession, data_dir: str, text:
     return read_csv_folder(spark, out_dir, snapshot.schema)
 
 
-# --- reference SQL (DuckDB) for the tests ------------------------------------
+# --- expected results as DuckDB SQL, for the tests---------------------------------
 
 from deedlink.plans.linking import (  # noqa: E402
     AREA_LOOKUP_SQL,

@@ -257,7 +257,7 @@ def monthly_upsert_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame
     return merge_current(spark, enriched, work_dir(spark, "upserted"))
 
 
-# --- reference SQL (DuckDB) for the tests ------------------------------------
+# --- expected results as DuckDB SQL, for the tests---------------------------------
 
 from deedlink.plans.feed import CURRENT_SALES_SQL  # noqa: E402
 from deedlink.plans.linking import ENRICHED_SALES_SQL, STAGED_CERTIFICATES_SQL, enriched_sql, staged_sales_sql  # noqa: E402

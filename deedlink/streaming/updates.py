@@ -172,7 +172,7 @@ def stream_match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_match_rate(spark, paths)
 
 
-# --- reference SQL (DuckDB) for the tests ------------------------------------
+# --- expected results as DuckDB SQL, for the tests---------------------------------
 
 from deedlink.plans.feed import PARSED_UPDATES_SQL  # noqa: E402
 from deedlink.plans.linking import AREA_LOOKUP_SQL, _sql_key  # noqa: E402

@@ -73,7 +73,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, small_dir, name, job, sql):
+def test_query_matches_expected_sql(spark, small_dir, name, job, sql):
     assert_matches_sql(job(spark, small_dir), sql, small_dir)
 
 
