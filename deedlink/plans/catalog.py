@@ -15,6 +15,7 @@ from deedlink.plans.staging import allowed_authorities, staged_certificates_from
 from deedlink.sources.html import html_table_rows
 from deedlink.sources.manifest import manifest_file_names
 from deedlink.sources.tables import read_table
+from deedlink.plans.linking import SQL_AREA, STAGED_CERTIFICATES_SQL
 
 BOROUGH_PAGE_URL = "https://wiki.example.test/borough-list"
 STAGING_FOLDER = "epc-staging"
@@ -209,9 +210,8 @@ def dedupe_certificate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, data_dir, "certificates").distinct()
 
 
-# --- expected results as DuckDB SQL, for the tests---------------------------------
+# --- expected results as DuckDB SQL, for the tests -------------------------
 
-from deedlink.plans.linking import SQL_AREA, STAGED_CERTIFICATES_SQL  # noqa: E402
 
 MANIFEST_FILES_SQL = """
 WITH f AS (SELECT manifest_id, json_extract(payload, '$.files') AS files FROM archive_manifest)

@@ -168,7 +168,7 @@ def certificate_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- expected results as DuckDB SQL, for the tests---------------------------------
 
-def _sql_key(*cols: str) -> str:
+def sql_address_key(*cols: str) -> str:
     parts = [f"replace(replace(lower(coalesce({c}, '')), ' ', ''), ',', '')" for c in cols]
     return " || ".join(parts)
 
@@ -193,7 +193,7 @@ def area_lookup_sql(certificates_sql: str) -> str:
     """Largest area per certificate key over the staged certificates query."""
     return f"""
 SELECT key, max(area) AS TOTAL_FLOOR_AREA FROM (
-  SELECT {_sql_key('ADDRESS', 'POSTCODE')} AS key,
+  SELECT {sql_address_key('ADDRESS', 'POSTCODE')} AS key,
          coalesce({SQL_AREA.format(c='TOTAL_FLOOR_AREA')}, 0) AS area
   FROM ({certificates_sql})
 ) GROUP BY key
@@ -218,7 +218,7 @@ SELECT s.TRANSACTION_UNIQUE_IDENTIFIER,
        coalesce(l.TOTAL_FLOOR_AREA, 0) AS TOTAL_FLOOR_AREA,
        split_part(s.POSTCODE, ' ', 1) AS PARTIAL_POSTCODE
 FROM s LEFT JOIN l
-  ON l.key = {_sql_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
+  ON l.key = {sql_address_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
 """
 
 
@@ -246,12 +246,12 @@ FROM ({STAGED_CERTIFICATES_SQL}) c LEFT JOIN archive_headers h ON h.dataset = c.
 ENRICHED_SALES_COMPAT_SQL = enriched_sql(COMPAT_SALES_SQL, COMPAT_CERTIFICATES_SQL, "FLOAT")
 
 SALE_ADDRESS_KEYS_SQL = f"""
-SELECT DISTINCT TRANSACTION_UNIQUE_IDENTIFIER, {_sql_key('SAON', 'PAON', 'STREET', 'POSTCODE')} AS key
+SELECT DISTINCT TRANSACTION_UNIQUE_IDENTIFIER, {sql_address_key('SAON', 'PAON', 'STREET', 'POSTCODE')} AS key
 FROM price_paid
 """
 
 CERTIFICATE_ADDRESS_KEYS_SQL = f"""
-SELECT DISTINCT LMK_KEY, {_sql_key('ADDRESS', 'POSTCODE')} AS key FROM certificates
+SELECT DISTINCT LMK_KEY, {sql_address_key('ADDRESS', 'POSTCODE')} AS key FROM certificates
 """
 
 CERTIFICATE_AREAS_SQL = f"""

@@ -18,6 +18,7 @@ from deedlink.operators.ordered import lower_median_stats, previous_in_group
 from deedlink.plans.linking import enrich_sales
 from deedlink.plans.staging import staged_certificates_from_tables, staged_sales_from_tables
 from deedlink.sources.tables import read_table
+from deedlink.plans.linking import ENRICHED_SALES_SQL, sql_address_key
 
 # Rank accuracy of the quantile sketch: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -140,9 +141,8 @@ def preview_sales_job(spark: SparkSession, data_dir: str, n: int = 1000) -> Data
     return sales.orderBy(SALE_ID).limit(n)
 
 
-# --- expected results as DuckDB SQL, for the tests---------------------------------
+# --- expected results as DuckDB SQL, for the tests -------------------------
 
-from deedlink.plans.linking import ENRICHED_SALES_SQL, _sql_key  # noqa: E402
 
 _DATE = "CAST(try_strptime(substr(DATE_OF_TRANSFER, 1, 10), '%Y-%m-%d') AS DATE)"
 
@@ -164,7 +164,7 @@ FROM e GROUP BY 1, 2
 """
 
 REPEAT_SALES_SQL = f"""
-WITH r AS (SELECT {_sql_key('SAON', 'PAON', 'STREET', 'POSTCODE')} AS key, TRANSACTION_UNIQUE_IDENTIFIER,
+WITH r AS (SELECT {sql_address_key('SAON', 'PAON', 'STREET', 'POSTCODE')} AS key, TRANSACTION_UNIQUE_IDENTIFIER,
                   {_DATE} AS sale_date, CAST(PRICE AS BIGINT) AS price
            FROM (SELECT DISTINCT * FROM price_paid)
            WHERE {_DATE} IS NOT NULL AND regexp_full_match(PRICE, '[0-9]+')),
@@ -188,6 +188,6 @@ SELECT * FROM (SELECT DISTINCT * FROM price_paid) ORDER BY TRANSACTION_UNIQUE_ID
 
 # Exact values the sketches estimate; tests compare within the stated error.
 EXACT_DISTINCT_ADDRESS_KEYS_SQL = f"""
-SELECT DISTRICT, count(DISTINCT {_sql_key('SAON', 'PAON', 'STREET', 'POSTCODE')}) AS keys_exact
+SELECT DISTRICT, count(DISTINCT {sql_address_key('SAON', 'PAON', 'STREET', 'POSTCODE')}) AS keys_exact
 FROM price_paid GROUP BY 1
 """

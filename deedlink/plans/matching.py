@@ -43,6 +43,13 @@ from deedlink.plans.staging import (
 from deedlink.session import ensure_checkpoint_dir, work_dir
 from deedlink.sinks.files import append_log_lines, read_csv_folder, write_csv_files
 from deedlink.sources.tables import read_table
+from deedlink.plans.linking import (
+    AREA_LOOKUP_SQL,
+    SQL_AREA,
+    STAGED_CERTIFICATES_SQL,
+    STAGED_SALES_SQL,
+    sql_address_key,
+)
 
 MATCHED = "is_match"
 
@@ -325,24 +332,17 @@ def postcode_certificate_snapshot_job(spark: SparkSession, data_dir: str, text:
     return read_csv_folder(spark, out_dir, snapshot.schema)
 
 
-# --- expected results as DuckDB SQL, for the tests---------------------------------
+# --- expected results as DuckDB SQL, for the tests -------------------------
 
-from deedlink.plans.linking import (  # noqa: E402
-    AREA_LOOKUP_SQL,
-    SQL_AREA,
-    STAGED_CERTIFICATES_SQL,
-    STAGED_SALES_SQL,
-    _sql_key,
-)
 
-_SALE_KEY_SQL = _sql_key("SAON", "PAON", "STREET", "POSTCODE")
-_CERT_KEY_SQL = _sql_key("ADDRESS", "POSTCODE")
+_SALE_KEY_SQL = sql_address_key("SAON", "PAON", "STREET", "POSTCODE")
+_CERT_KEY_SQL = sql_address_key("ADDRESS", "POSTCODE")
 
 LINKED_SALES_SQL = f"""
-SELECT s.*, {_sql_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')} AS key,
+SELECT s.*, {sql_address_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')} AS key,
        l.TOTAL_FLOOR_AREA AS matched_area, l.key IS NOT NULL AS is_match
 FROM ({STAGED_SALES_SQL}) s
-LEFT JOIN ({AREA_LOOKUP_SQL}) l ON l.key = {_sql_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
+LEFT JOIN ({AREA_LOOKUP_SQL}) l ON l.key = {sql_address_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
 """
 
 MATCH_COUNTS_SQL = f"SELECT is_match, count(*) AS count FROM ({LINKED_SALES_SQL}) GROUP BY is_match"
@@ -406,7 +406,7 @@ WITH s AS ({STAGED_SALES_SQL}),
      c AS ({STAGED_CERTIFICATES_SQL}),
      towns AS (SELECT DISTINCT lower(trim(TOWN_CITY)) AS town FROM s),
      second AS (
-       SELECT {_sql_key("regexp_replace(ADDRESS, ',[^,]*$', '')", 'POSTCODE')} AS key,
+       SELECT {sql_address_key("regexp_replace(ADDRESS, ',[^,]*$', '')", 'POSTCODE')} AS key,
               max(coalesce({SQL_AREA.format(c='TOTAL_FLOOR_AREA')}, 0)) AS area
        FROM c WHERE ADDRESS LIKE '%,%'
          AND lower(trim(regexp_extract(ADDRESS, ',([^,]*)$', 1))) IN (SELECT town FROM towns)

@@ -47,6 +47,8 @@ from deedlink.sinks.warehouse import (
     write_table,
 )
 from deedlink.sources.tables import read_table as read_input
+from deedlink.plans.feed import CURRENT_SALES_SQL
+from deedlink.plans.linking import ENRICHED_SALES_SQL, STAGED_CERTIFICATES_SQL, enriched_sql, staged_sales_sql
 
 # Every exported column is text.
 EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ENRICHED_COLUMNS + [ROW_ID]])
@@ -257,10 +259,8 @@ def monthly_upsert_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame
     return merge_current(spark, enriched, work_dir(spark, "upserted"))
 
 
-# --- expected results as DuckDB SQL, for the tests---------------------------------
+# --- expected results as DuckDB SQL, for the tests -------------------------
 
-from deedlink.plans.feed import CURRENT_SALES_SQL  # noqa: E402
-from deedlink.plans.linking import ENRICHED_SALES_SQL, STAGED_CERTIFICATES_SQL, enriched_sql, staged_sales_sql  # noqa: E402
 
 ROW_ID_BOUNDS_SQL = f"""
 SELECT CASE WHEN count(*) > 0 THEN 0 END AS MIN_INDEX,

@@ -28,6 +28,8 @@ from deedlink.plans.staging import in_scope
 from deedlink.session import path_exists, work_dir
 from deedlink.sources.tables import read_table
 from deedlink.sources.updates import parse_update_lines, quarantine_update_lines
+from deedlink.plans.feed import PARSED_UPDATES_SQL
+from deedlink.plans.linking import AREA_LOOKUP_SQL, sql_address_key
 
 UPDATE_LINES_SCHEMA = "line_id bigint, release_month date, line string"
 
@@ -172,10 +174,8 @@ def stream_match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_match_rate(spark, paths)
 
 
-# --- expected results as DuckDB SQL, for the tests---------------------------------
+# --- expected results as DuckDB SQL, for the tests -------------------------
 
-from deedlink.plans.feed import PARSED_UPDATES_SQL  # noqa: E402
-from deedlink.plans.linking import AREA_LOOKUP_SQL, _sql_key  # noqa: E402
 
 STREAM_MATCH_RATE_SQL = f"""
 WITH s AS (SELECT * FROM ({PARSED_UPDATES_SQL})
@@ -183,6 +183,6 @@ WITH s AS (SELECT * FROM ({PARSED_UPDATES_SQL})
 l AS ({AREA_LOOKUP_SQL})
 SELECT s.release_month, count(l.key) AS matched, count(*) AS total,
        CAST(count(l.key) AS DOUBLE) / count(*) AS rate
-FROM s LEFT JOIN l ON l.key = {_sql_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
+FROM s LEFT JOIN l ON l.key = {sql_address_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
 GROUP BY 1
 """
