@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlink.domain import CERTIFICATE_FAMILIES, REQUIRED_CERTIFICATE_COLUMNS
-from deedlink.functions import archive_year, clean_label, dataset_family, dataset_year, parse_area, path_segment, top_folder
+from deedlink.functions import address_key, archive_year, clean_label, dataset_family, dataset_year, parse_area, path_segment, top_folder
 from deedlink.operators.lookup import checked_broadcast, flag_membership
 from deedlink.operators.ordered import with_dense_ids
 from deedlink.plans.staging import allowed_authorities, staged_certificates_from_tables
 from deedlink.sources.html import html_table_rows
 from deedlink.sources.manifest import manifest_file_names
 from deedlink.sources.tables import read_table
-from deedlink.plans.linking import SQL_AREA, STAGED_CERTIFICATES_SQL
+from deedlink.plans.linking import SQL_AREA, STAGED_CERTIFICATES_SQL, sql_address_key
 
 BOROUGH_PAGE_URL = "https://wiki.example.test/borough-list"
 STAGING_FOLDER = "epc-staging"
@@ -126,6 +126,20 @@ def authority_coverage(certificates: DataFrame, authority_codes: DataFrame, regi
                          F.coalesce(F.col("_kept"), F.lit(False)).alias("kept"), "certificates")
 
 
+def lodgement_volume(certificates: DataFrame, authority_codes: DataFrame) -> DataFrame:
+    """Distinct certificates lodged per month, family and authority region (null
+    for codes not in the table), with the number of distinct address keys."""
+    codes = checked_broadcast(authority_codes.select(F.col("Code").alias("LOCAL_AUTHORITY"), "region"))
+    rows = (certificates.distinct()
+            .select(F.trunc(F.try_to_date("LODGEMENT_DATE", "yyyy-MM-dd"), "month").alias("month"),
+                    dataset_family("dataset").alias("family"), "LOCAL_AUTHORITY",
+                    address_key("ADDRESS", "POSTCODE").alias("_key"))
+            .filter(F.col("month").isNotNull()))
+    joined = rows.join(codes, "LOCAL_AUTHORITY", "left")
+    return joined.groupBy("month", "family", "region").agg(
+        F.count(F.lit(1)).alias("certificates"), F.count_distinct("_key").alias("addresses"))
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 def manifest_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,6 +224,11 @@ def dedupe_certificate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, data_dir, "certificates").distinct()
 
 
+def certificate_lodgement_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lodgement_volume(read_table(spark, data_dir, "certificates"),
+                            read_table(spark, data_dir, "authority_codes"))
+
+
 # --- expected results as DuckDB SQL, for the tests -------------------------
 
 
@@ -292,3 +311,13 @@ WHERE ADDRESS IS NOT NULL AND POSTCODE IS NOT NULL AND TOTAL_FLOOR_AREA IS NOT N
 """
 
 DEDUPE_CERTIFICATE_ROWS_SQL = "SELECT DISTINCT * FROM certificates"
+
+CERTIFICATE_LODGEMENT_VOLUME_SQL = """
+WITH c AS (SELECT DISTINCT * FROM certificates),
+r AS (SELECT CAST(date_trunc('month', CAST(try_strptime(LODGEMENT_DATE, '%Y-%m-%d') AS DATE)) AS DATE) AS month,
+             regexp_replace(dataset, '-[0-9]+$', '') AS family, a.region,
+             """ + sql_address_key("c.ADDRESS", "c.POSTCODE") + """ AS key
+      FROM c LEFT JOIN authority_codes a ON a.Code = c.LOCAL_AUTHORITY)
+SELECT month, family, region, count(*) AS certificates, count(DISTINCT key) AS addresses
+FROM r WHERE month IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -30,6 +30,7 @@ from deedlink.plans.linking import (
     AREA,
     KEY,
     area_lookup,
+    decode_and_type,
     link_sales,
     lookup_from_tables,
     with_certificate_key,
@@ -205,6 +206,59 @@ def certificate_area_conflicts(staged_certificates: DataFrame) -> DataFrame:
         .filter(F.col("distinct_areas") >= 2))
 
 
+def second_pass_enrich(staged_sales: DataFrame, staged_certificates: DataFrame,
+                       price_type: str = "double") -> DataFrame:
+    """The enriched layout with the town-suffix second pass applied: a sale the
+    first lookup misses takes the second lookup's area. ``match_pass`` is 1, 2
+    or null. Repeated sales are kept."""
+    first = area_lookup(staged_certificates)
+    second = town_suffix_lookup(staged_sales, staged_certificates)
+    linked = link_sales(staged_sales, first).join(second, KEY, "left")
+    match_pass = (F.when(F.col("matched_area").isNotNull(), F.lit(1))
+                  .when(F.col("_second_area").isNotNull(), F.lit(2)))
+    merged = linked.withColumns({
+        "match_pass": match_pass.cast("int"),
+        "matched_area": F.coalesce("matched_area", "_second_area"),
+    })
+    return decode_and_type(merged, price_type, keep=["match_pass"])
+
+
+def rating_at_sale(staged_sales: DataFrame, certificates: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Each sale (one per id, valid date) with the energy rating of the latest
+    in-scope certificate of its address lodged on or before the transfer date;
+    among certificates lodged that day, the one with the largest LMK_KEY."""
+    sales = (with_sale_key(staged_sales)
+             .select(SALE_ID, KEY, "POSTCODE", transfer_date("DATE_OF_TRANSFER").alias("_date")).distinct()
+             .filter(F.col("_date").isNotNull()))
+    in_scope = semi_allowlist(certificates, allowed, "LOCAL_AUTHORITY", "Code")
+    daily = (with_certificate_key(in_scope)
+             .select(KEY, F.try_to_date("LODGEMENT_DATE", "yyyy-MM-dd").alias("_date"),
+                     "LMK_KEY", "CURRENT_ENERGY_RATING")
+             .filter(F.col("_date").isNotNull())
+             .groupBy(KEY, "_date").agg(F.max_by("CURRENT_ENERGY_RATING", "LMK_KEY").alias("_rating")))
+    stacked = (daily.select(KEY, "_date", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias(SALE_ID),
+                            F.lit(None).cast("string").alias("POSTCODE"),
+                            F.struct(F.col("_rating").alias("rating")).alias("_cert"))
+               .unionByName(sales.select(KEY, "_date", F.lit(1).alias("_kind"), SALE_ID, "POSTCODE",
+                                         F.lit(None).cast("struct<rating:string>").alias("_cert")))
+               .withColumn("_bucket", F.trunc("_date", "month")))
+    scanned = previous_in_group(stacked, [KEY], ["_date", "_kind", SALE_ID], "_bucket", "_cert", "_asof")
+    return scanned.filter(F.col("_kind") == 1).select(
+        SALE_ID, "POSTCODE", F.col("_date").alias("DATE_OF_TRANSFER"), F.col("_asof.rating").alias("rating"))
+
+
+def rating_mix(rated: DataFrame) -> DataFrame:
+    """Sales per district, year and rating, with each rating's share of the
+    district-year (a null rating means no certificate by the sale date)."""
+    groups = rated.groupBy(postcode_district("POSTCODE").alias("PARTIAL_POSTCODE"),
+                           F.year("DATE_OF_TRANSFER").alias("year"), "rating").agg(
+        F.count(F.lit(1)).alias("sales"))
+    # After the aggregation a district-year holds at most one row per rating,
+    # so the window over it is small.
+    total = F.sum("sales").over(Window.partitionBy("PARTIAL_POSTCODE", "year"))
+    return groups.withColumn("share", F.col("sales") / total)
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 def _linked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,6 +386,18 @@ def postcode_certificate_snapshot_job(spark: SparkSession, data_dir: str, text:
     return read_csv_folder(spark, out_dir, snapshot.schema)
 
 
+def second_pass_enrich_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return second_pass_enrich(staged_sales_from_tables(spark, data_dir),
+                              staged_certificates_from_tables(spark, data_dir))
+
+
+def energy_rating_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    allowed = allowed_authorities(read_table(spark, data_dir, "authority_codes"))
+    rated = rating_at_sale(staged_sales_from_tables(spark, data_dir),
+                           read_table(spark, data_dir, "certificates"), allowed)
+    return rating_mix(rated)
+
+
 # --- expected results as DuckDB SQL, for the tests -------------------------
 
 
@@ -469,3 +535,55 @@ SELECT ADDRESS, POSTCODE, coalesce({SQL_AREA.format(c='TOTAL_FLOOR_AREA')}, 0) A
        {_CERT_KEY_SQL} AS key
 FROM ({STAGED_CERTIFICATES_SQL}) WHERE POSTCODE LIKE '%QA1 1AA%'
 """
+
+SECOND_PASS_ENRICH_SALES_SQL = f"""
+WITH s AS ({STAGED_SALES_SQL}),
+     c AS ({STAGED_CERTIFICATES_SQL}),
+     towns AS (SELECT DISTINCT lower(trim(TOWN_CITY)) AS town FROM s),
+     second AS (
+       SELECT {sql_address_key("regexp_replace(ADDRESS, ',[^,]*$', '')", 'POSTCODE')} AS key,
+              max(coalesce({SQL_AREA.format(c='TOTAL_FLOOR_AREA')}, 0)) AS area
+       FROM c WHERE ADDRESS LIKE '%,%'
+         AND lower(trim(regexp_extract(ADDRESS, ',([^,]*)$', 1))) IN (SELECT town FROM towns)
+       GROUP BY 1),
+     first AS ({AREA_LOOKUP_SQL})
+SELECT s.TRANSACTION_UNIQUE_IDENTIFIER,
+       try_cast(s.PRICE AS DOUBLE) AS PRICE,
+       CAST(try_strptime(substr(s.DATE_OF_TRANSFER, 1, 10), '%Y-%m-%d') AS DATE) AS DATE_OF_TRANSFER,
+       s.POSTCODE,
+       CASE s.PROPERTY_TYPE WHEN 'D' THEN 'Detached' WHEN 'S' THEN 'Semi-Detached'
+            WHEN 'T' THEN 'Terraced' WHEN 'F' THEN 'Flats/Maisonettes' WHEN 'O' THEN 'Other'
+            ELSE s.PROPERTY_TYPE END AS PROPERTY_TYPE,
+       CASE s.OLD_NEW WHEN 'Y' THEN 'newly built' WHEN 'N' THEN 'old' ELSE s.OLD_NEW END AS OLD_NEW,
+       CASE s.DURATION WHEN 'F' THEN 'Freehold' WHEN 'L' THEN 'Leasehold' ELSE s.DURATION END AS DURATION,
+       s.PAON, s.SAON, s.STREET, s.LOCALITY, s.TOWN_CITY, s.DISTRICT, s.COUNTY,
+       s.PPD_CATEGORY_TYPE, s.RECORD_STATUS_MONTHLY_FILE_ONLY,
+       coalesce(f.TOTAL_FLOOR_AREA, x.area, 0) AS TOTAL_FLOOR_AREA,
+       split_part(s.POSTCODE, ' ', 1) AS PARTIAL_POSTCODE,
+       CASE WHEN f.key IS NOT NULL THEN 1 WHEN x.key IS NOT NULL THEN 2 END AS match_pass
+FROM s LEFT JOIN first f ON f.key = {sql_address_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
+       LEFT JOIN second x ON x.key = {sql_address_key('s.SAON', 's.PAON', 's.STREET', 's.POSTCODE')}
+"""
+
+ENERGY_RATING_BY_DISTRICT_SQL = f"""
+WITH s AS (SELECT DISTINCT TRANSACTION_UNIQUE_IDENTIFIER, POSTCODE, {_SALE_KEY_SQL} AS key,
+                  CAST(try_strptime(substr(DATE_OF_TRANSFER, 1, 10), '%Y-%m-%d') AS DATE) AS d
+           FROM ({STAGED_SALES_SQL})),
+     c AS (SELECT {_CERT_KEY_SQL} AS key, CAST(try_strptime(LODGEMENT_DATE, '%Y-%m-%d') AS DATE) AS lodged,
+                  LMK_KEY, CURRENT_ENERGY_RATING
+           FROM certificates
+           WHERE LOCAL_AUTHORITY IN (SELECT Code FROM authority_codes WHERE region = 'London')),
+     best AS (SELECT s.TRANSACTION_UNIQUE_IDENTIFIER, max(c.lodged) AS lodged
+              FROM s JOIN c ON c.key = s.key AND c.lodged <= s.d GROUP BY 1),
+     rated AS (
+       SELECT s.POSTCODE, s.d,
+              (SELECT c.CURRENT_ENERGY_RATING FROM c WHERE c.key = s.key AND c.lodged = b.lodged
+               ORDER BY c.LMK_KEY DESC LIMIT 1) AS rating
+       FROM s LEFT JOIN best b ON b.TRANSACTION_UNIQUE_IDENTIFIER = s.TRANSACTION_UNIQUE_IDENTIFIER
+       WHERE s.d IS NOT NULL),
+     g AS (SELECT split_part(POSTCODE, ' ', 1) AS PARTIAL_POSTCODE, CAST(year(d) AS INTEGER) AS year, rating,
+                  count(*) AS sales FROM rated GROUP BY 1, 2, 3)
+SELECT PARTIAL_POSTCODE, year, rating, sales,
+       CAST(sales AS DOUBLE) / sum(sales) OVER (PARTITION BY PARTIAL_POSTCODE, year) AS share
+FROM g
+"""

@@ -69,6 +69,10 @@ CASES = [
     ("row_id_bounds", warehouse.row_id_bounds_job, warehouse.ROW_ID_BOUNDS_SQL),
     ("stream_current_sales", streaming.stream_current_sales_job, feed.CURRENT_SALES_SQL),
     ("stream_match_rate", streaming.stream_match_rate_job, streaming.STREAM_MATCH_RATE_SQL),
+    ("second_pass_enrich_sales", matching.second_pass_enrich_sales_job, matching.SECOND_PASS_ENRICH_SALES_SQL),
+    ("energy_rating_by_district", matching.energy_rating_by_district_job, matching.ENERGY_RATING_BY_DISTRICT_SQL),
+    ("certificate_lodgement_volume", catalog.certificate_lodgement_volume_job,
+     catalog.CERTIFICATE_LODGEMENT_VOLUME_SQL),
 ]
 
 
