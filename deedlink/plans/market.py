@@ -8,6 +8,11 @@ a whole district or address.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,11 @@ from deedlink.plans.staging import staged_certificates_from_tables, staged_sales
 from deedlink.sources.tables import read_table
 from deedlink.plans.linking import ENRICHED_SALES_SQL, sql_address_key
 
+import deedlink.plans.market as _this
+
+# The per-district solve runs on executors without needing this package there.
+cloudpickle.register_pickle_by_value(_this)
+
 # Rank accuracy of the quantile sketch: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
@@ -54,17 +64,18 @@ def price_per_area(enriched: DataFrame) -> DataFrame:
         F.sum(F.col("TOTAL_FLOOR_AREA").cast("bigint")).alias("total_area"))
 
 
-def repeat_sales(sales: DataFrame) -> DataFrame:
+def repeat_sales(sales: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each sale paired with the previous sale of the same address key.
 
     Sales are ordered by date, then id, within a key. The pairing runs per
     (key, month) with a carry from earlier months, so an address sold very
-    often still spreads over many tasks.
+    often still spreads over many tasks. Columns named in ``carry`` come
+    from the later sale and follow at the end.
     """
     rows = sales.distinct().select(
         address_key(*SALE_KEY_PARTS).alias("key"), SALE_ID,
         transfer_date("DATE_OF_TRANSFER").alias("sale_date"),
-        whole_price("PRICE").alias("price"))
+        whole_price("PRICE").alias("price"), *carry)
     rows = rows.filter(F.col("sale_date").isNotNull() & F.col("price").isNotNull())
     rows = rows.withColumns({
         "_bucket": F.trunc("sale_date", "month"),
@@ -80,7 +91,65 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
         F.col("_prev.price").alias("previous_price"),
         "price",
         F.date_diff("sale_date", F.col("_prev.date")).alias("days_held"),
-        (F.col("price") / F.col("_prev.price")).alias("ratio"))
+        (F.col("price") / F.col("_prev.price")).alias("ratio"),
+        *carry)
+
+
+def _solve_index(stats: pd.DataFrame) -> pd.DataFrame:
+    """Least-squares year effects of one district from its normal equations.
+
+    ``stats`` holds the summed entries of X'X (kind 'a', row i, column j) and
+    X'y (kind 'b', row i) over that district's pairs; the earliest year is
+    the base (index 100).
+    """
+    district = stats["DISTRICT"].iloc[0]
+    years = sorted(set(stats["i"]) | set(stats.loc[stats["kind"] == "a", "j"]))
+    pos = {y: k for k, y in enumerate(years)}
+    a = np.zeros((len(years), len(years)))
+    b = np.zeros(len(years))
+    for kind, i, j, v in zip(stats["kind"], stats["i"], stats["j"], stats["v"]):
+        if kind == "a":
+            a[pos[i], pos[j]] += v
+        else:
+            b[pos[i]] += v
+    beta = np.zeros(len(years))
+    if len(years) > 1:
+        beta[1:] = np.linalg.lstsq(a[1:, 1:], b[1:], rcond=None)[0]
+    pairs = stats[(stats["kind"] == "a") & (stats["i"] == stats["j"])].groupby("i")["v"].sum()
+    return pd.DataFrame({
+        "DISTRICT": district,
+        "year": years,
+        "index": 100.0 * np.exp(beta),
+        "pairs": [int(round(pairs.get(y, 0))) for y in years],
+    })
+
+
+def repeat_sales_index(pairs: DataFrame) -> DataFrame:
+    """Annual repeat-sales price index per district (earliest year = 100).
+
+    Each pair of sales of one address in different years says log(price
+    ratio) = effect(later year) - effect(earlier year). The normal equations
+    of that least-squares problem are sums over pairs, so Spark aggregates
+    them per district (at most years x years numbers each); only those small
+    sums reach the per-district solve.
+    """
+    usable = pairs.filter((F.col("previous_price") > 0) & (F.col("price") > 0)).select(
+        "DISTRICT", F.year("previous_date").alias("t0"), F.year("sale_date").alias("t1"),
+        F.log(F.col("price") / F.col("previous_price")).alias("y")).filter(F.col("t0") != F.col("t1"))
+    def entry(kind, i, j, v):
+        return F.struct(F.lit(kind).alias("kind"), i.alias("i"), j.cast("int").alias("j"),
+                        v.cast("double").alias("v"))
+
+    t0, t1, y, none = F.col("t0"), F.col("t1"), F.col("y"), F.lit(None)
+    entries = F.array(
+        entry("a", t0, t0, F.lit(1.0)), entry("a", t1, t1, F.lit(1.0)),
+        entry("a", t0, t1, F.lit(-1.0)), entry("a", t1, t0, F.lit(-1.0)),
+        entry("b", t1, none, y), entry("b", t0, none, -y),
+    )
+    exploded = usable.select("DISTRICT", F.explode(entries).alias("e")).select("DISTRICT", "e.*")
+    sums = exploded.groupBy("DISTRICT", "kind", "i", "j").agg(F.sum("v").alias("v"))
+    return sums.groupBy("DISTRICT").applyInPandas(
+        _solve_index, "DISTRICT string, year int, index double, pairs bigint")
 
 
 def sales_volume(sales: DataFrame) -> DataFrame:
@@ -123,6 +192,11 @@ def repeat_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_sales(read_table(spark, data_dir, "price_paid"))
 
 
+def repeat_sales_price_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = repeat_sales(read_table(spark, data_dir, "price_paid"), carry=["DISTRICT"])
+    return repeat_sales_index(pairs)
+
+
 def sales_volume_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_volume(read_table(spark, data_dir, "price_paid"))
 
