@@ -148,6 +148,14 @@ def read_match_rate(spark: SparkSession, paths: StreamPaths) -> DataFrame:
                          (F.col("_t.matched") / F.col("_t.total")).alias("rate"))
 
 
+def materialized_lookup(spark: SparkSession, lookup: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Write the area lookup once for this run and read it back, so each
+    micro-batch joins a stored table instead of re-aggregating certificates."""
+    path = f"{paths.checkpoint}/lookup"
+    lookup.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 UPDATES_GLOB = "price_paid_updates*"
@@ -157,7 +165,8 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the update lines of ``data_dir`` into an empty target."""
     paths = StreamPaths.fresh(spark, "incremental")
     lines = read_update_stream(spark, data_dir, UPDATES_GLOB)
-    incremental_refresh(spark, lines, lookup_from_tables(spark, data_dir), paths)
+    lookup = materialized_lookup(spark, lookup_from_tables(spark, data_dir), paths)
+    incremental_refresh(spark, lines, lookup, paths)
     return spark.read.parquet(paths.output)
 
 
@@ -169,8 +178,8 @@ def stream_current_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "match-rate")
-    running_match_rate(spark, read_update_stream(spark, data_dir, UPDATES_GLOB),
-                       lookup_from_tables(spark, data_dir), paths)
+    lookup = materialized_lookup(spark, lookup_from_tables(spark, data_dir), paths)
+    running_match_rate(spark, read_update_stream(spark, data_dir, UPDATES_GLOB), lookup, paths)
     return read_match_rate(spark, paths)
 
 
