@@ -16,48 +16,58 @@ from pyspark.sql import functions as F
 
 from deedlink.operators.lookup import checked_broadcast
 
-DEFAULT_SALT_BUCKETS = 32
+# Most tasks a single hot key is split over, and the rows one task should get.
+MAX_SALT_BUCKETS = 4096
+ROWS_PER_BUCKET = 200_000
 
 
 def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.01, min_rows: int = 1_000) -> DataFrame:
-    """Keys holding at least ``max(min_rows, share * total)`` rows.
+    """Keys holding at least ``max(min_rows, share * total)`` rows, with their
+    row count in ``_rows``.
 
     There are at most ``1 / share`` of them, which bounds the table that is
     later broadcast. Null keys are never hot (they never join).
     """
     on = list(on)
-    counts = df.groupBy(*on).count().filter(F.greatest(*[F.col(c).isNotNull() for c in on]) if len(on) > 1
-                                             else F.col(on[0]).isNotNull())
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    not_null = F.lit(True)
+    for c in on:
+        not_null = not_null & F.col(c).isNotNull()
+    counts = df.filter(not_null).groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
     threshold = max(min_rows, int(share * total))
-    return counts.filter(F.col("count") >= threshold).select(*on)
+    return counts.filter(F.col("_rows") >= threshold)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
-                hot: DataFrame | None = None, buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                hot: DataFrame | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+                max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
     """Equi-join of ``left`` and ``right`` on ``on`` with hot keys of ``left`` split.
 
-    ``how`` is 'inner' or 'left'. A left row of a hot key gets a salt from a
-    hash of its own values, so a rerun task assigns the same salt. ``hot``
-    defaults to ``hot_keys(left, on)``.
+    ``how`` is 'inner' or 'left'. A hot key with ``n`` left rows is spread
+    over ``ceil(n / rows_per_bucket)`` salts (at least 2, at most
+    ``max_buckets``), and its right rows are copied once per salt. A left row
+    gets its salt from a hash of its own values, so a rerun task assigns the
+    same salt. ``hot`` (keys plus ``_rows``) defaults to ``hot_keys(left, on)``.
     """
     on = list(on)
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports 'inner' and 'left' joins")
     if hot is None:
         hot = hot_keys(left, on)
-    hot = checked_broadcast(hot.withColumn("_hot", F.lit(True)), max_rows=10_000)
+    buckets = F.least(F.lit(max_buckets), F.greatest(F.lit(2), F.ceil(F.col("_rows") / F.lit(rows_per_bucket))))
+    hot = checked_broadcast(hot.select(*on, buckets.cast("int").alias("_buckets")), max_rows=10_000)
 
     left_marked = left.join(hot, on, "left")
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     left_salted = left_marked.withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
-    ).drop("_hot")
+        "_salt", F.coalesce(F.pmod(row_hash, F.col("_buckets")), F.lit(0)).cast("int")
+    ).drop("_buckets")
 
     right_marked = right.join(hot, on, "left")
     right_salted = right_marked.withColumn(
         "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+        F.explode(F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1))
+                  .otherwise(F.array(F.lit(0)))),
+    ).drop("_buckets")
 
     return left_salted.join(right_salted, on + ["_salt"], how).drop("_salt")

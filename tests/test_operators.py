@@ -24,9 +24,9 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     ldf = spark.createDataFrame(left, "id int, k string")
     rdf = spark.createDataFrame(right, "k string, v int")
     hot = hot_keys(ldf, ["k"], share=0.2, min_rows=10)
-    assert [r["k"] for r in hot.collect()] == ["hot"]
+    assert [(r["k"], r["_rows"]) for r in hot.collect()] == [("hot", 1000)]
     for how in ("inner", "left"):
-        salted = salted_join(ldf, rdf, ["k"], how, hot=hot, buckets=8).select("id", "k", "v")
+        salted = salted_join(ldf, rdf, ["k"], how, hot=hot, rows_per_bucket=100).select("id", "k", "v")
         plain = ldf.join(rdf, "k", how).select("id", "k", "v")
         assert rows_of(salted) == rows_of(plain)
 
