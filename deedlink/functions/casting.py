@@ -45,7 +45,7 @@ def transfer_date(c: ColumnLike) -> Column:
 def price_number(c: ColumnLike, price_type: str = "double") -> Column:
     """Price text as a floating-point number; null if invalid.
 
-    ``price_type='float'`` reproduces the 32-bit price of the original load,
+    ``price_type='float'`` reproduces a 32-bit float price,
     where 16,777,217 becomes 16,777,216.
     """
     return _col(c).try_cast(price_type)
@@ -58,5 +58,5 @@ def whole_price(c: ColumnLike) -> Column:
 
 
 def null_token(c: ColumnLike, token: str) -> Column:
-    """Replace a missing value with a text token (the original load wrote 'nan')."""
+    """Replace a missing value with a text token (pandas text staging writes 'nan')."""
     return F.coalesce(_col(c).cast("string"), F.lit(token))

@@ -92,10 +92,10 @@ def enrich_sales(staged_sales: DataFrame, staged_certificates: DataFrame,
     return decode_and_type(link_sales(staged_sales, area_lookup(staged_certificates)), price_type)
 
 
-# --- compatibility with the original load's text conversion -----------------
+# --- compatibility with pandas-staged text (missing values as 'nan') --------
 
 def sales_with_null_token(staged_sales: DataFrame, token: str = "nan") -> DataFrame:
-    """Every missing sale value as the text token, as the original staging wrote it."""
+    """Every missing sale value as the text token, as text-only pandas staging writes it."""
     return staged_sales.select(*[null_token(c, token).alias(c) for c in SALE_COLUMNS])
 
 
@@ -118,7 +118,7 @@ def certificates_with_null_token(staged_certificates: DataFrame, archive_headers
 
 def enrich_sales_compat(staged_sales: DataFrame, staged_certificates: DataFrame,
                         archive_headers: DataFrame) -> DataFrame:
-    """The original load's exact output: 'nan'/'None' text for missing values
+    """Output of a pandas-staged load: 'nan'/'None' text for missing values
     before keying, and a 32-bit float price."""
     return enrich_sales(sales_with_null_token(staged_sales),
                         certificates_with_null_token(staged_certificates, archive_headers),
@@ -232,7 +232,7 @@ def staged_sales_sql(source: str) -> str:
 AREA_LOOKUP_SQL = area_lookup_sql(STAGED_CERTIFICATES_SQL)
 ENRICHED_SALES_SQL = enriched_sql(STAGED_SALES_SQL, STAGED_CERTIFICATES_SQL)
 
-# The original load's text conversion: 'nan' for missing values, 'None' for an
+# Pandas-staged text: 'nan' for missing values, 'None' for an
 # area column the archive lacks, and a 32-bit float price.
 COMPAT_SALES_SQL = "SELECT " + ", ".join(
     f"coalesce({c}, 'nan') AS {c}" for c in SALE_COLUMNS) + f" FROM ({STAGED_SALES_SQL})"
