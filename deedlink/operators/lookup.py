@@ -23,9 +23,23 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def semi_allowlist(df: DataFrame, allowed: DataFrame, col: str, allowed_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` equals a value of ``allowed_col``; null never matches."""
+# Largest allow-list pushed into the scan as an IN filter.
+MAX_IN_VALUES = 1_000
+
+
+def semi_allowlist(df: DataFrame, allowed: DataFrame, col: str, allowed_col: str,
+                   max_in_values: int = MAX_IN_VALUES) -> DataFrame:
+    """Rows of ``df`` whose ``col`` equals a value of ``allowed_col``; null never matches.
+
+    A short allow-list (checked by reading at most ``max_in_values + 1``
+    values) becomes an IN filter that reaches the Parquet scan, where row
+    group statistics can skip data; a longer one is a semi join against a
+    size-checked broadcast.
+    """
     keys = allowed.select(F.col(allowed_col).alias("_allowed")).distinct()
+    values = [r["_allowed"] for r in keys.limit(max_in_values + 1).collect()]
+    if len(values) <= max_in_values:
+        return df.filter(F.col(col).isin([v for v in values if v is not None]))
     keys = checked_broadcast(keys)
     return df.join(keys, df[col] == keys["_allowed"], "left_semi")
 

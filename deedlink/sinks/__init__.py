@@ -1 +1 @@
-"""sinks"""
+"""Writers: staged Parquet, CSV exports, the run log and the warehouse table."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming pipelines over the monthly update lines."""

@@ -18,11 +18,11 @@ def test_enrichment_plan(spark, small_dir):
     assert "SinglePartition" not in text
     assert "EqualTo(COUNTY,GREATER LONDON)" in text
     assert "GreaterThanOrEqual(DATE_OF_TRANSFER,2010-01-01)" in text
-    assert "EqualTo(region,London)" in text
+    # The short allow-list reaches the certificate scan as an IN filter.
+    assert "In(LOCAL_AUTHORITY," in text
     joins = [line for line in text.splitlines() if "Join" in line and line.strip().startswith(("+-", ":-", "*"))]
-    # The allow-list semi join and the single sales-to-lookup join.
-    assert sum("LeftSemi" in j for j in joins) == 1
-    assert sum("LeftOuter" in j for j in joins) == 1
+    # One join: sales to the area lookup.
+    assert len(joins) == 1 and "LeftOuter" in joins[0]
 
 
 def test_match_rate_reads_only_key_columns(spark, small_dir):
