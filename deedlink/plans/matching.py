@@ -117,16 +117,33 @@ def inspect_unmatched(unmatched: DataFrame, staged_certificates: DataFrame, look
     return joined.select(SALE_ID, "sale_key", "candidate_key", F.col("candidate_area").cast("int"))
 
 
-def nearest_keys(inspected: DataFrame) -> DataFrame:
-    """Per sale, the candidate keys at the smallest Levenshtein distance (ties kept)."""
+# Distance up to which candidates are first measured with the bounded
+# (early-stopping) Levenshtein form.
+NEAR_DISTANCE = 4
+
+
+def nearest_keys(inspected: DataFrame, near: int = NEAR_DISTANCE) -> DataFrame:
+    """Per sale, the candidate keys at the smallest Levenshtein distance (ties kept).
+
+    Distances are first computed with a bound: a sale with any candidate
+    within ``near`` has its exact minimum among those, so only sales with no
+    candidate that close get full distances. The result is exact either way.
+    """
     pairs = inspected.filter(F.col("candidate_key").isNotNull()).select(
         SALE_ID, "sale_key", "candidate_key",
-        F.levenshtein("sale_key", "candidate_key").alias("distance"))
+        F.levenshtein("sale_key", "candidate_key", near).alias("_bounded"))
+    per_sale = Window.partitionBy(SALE_ID)
+    close = F.min(F.when(F.col("_bounded") >= 0, F.col("_bounded"))).over(per_sale)
+    with_close = pairs.withColumn("_close", close)
+    distance = (F.when(F.col("_close").isNotNull(), F.when(F.col("_bounded") >= 0, F.col("_bounded")))
+                .otherwise(F.levenshtein("sale_key", "candidate_key")))
+    measured = with_close.withColumn("distance", distance)
     # rank() keeps every candidate tied at the minimum; filtering on the rank
     # (not on distance equality) keeps the optimizer from recomputing the
     # distance inside the filter.
-    ranked = pairs.withColumn("_rank", F.rank().over(Window.partitionBy(SALE_ID).orderBy("distance")))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    ranked = measured.withColumn("_rank", F.rank().over(per_sale.orderBy(F.col("distance").asc_nulls_last())))
+    return (ranked.filter((F.col("_rank") == 1) & F.col("distance").isNotNull())
+            .select(SALE_ID, "sale_key", "candidate_key", "distance"))
 
 
 def town_suffix_lookup(staged_sales: DataFrame, staged_certificates: DataFrame) -> DataFrame:

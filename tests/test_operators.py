@@ -84,3 +84,28 @@ def test_group_maximum_and_join_back(spark):
     df = spark.createDataFrame([("a", 9), ("a", 60), ("a", 100), ("a", 100), ("b", 1)], "k string, v int")
     assert rows_of(max_by_key(df, "k", "v")) == [("a", 100), ("b", 1)]
     assert rows_of(join_back_on_max(df, "k", "v").distinct()) == [("a", 100), ("b", 1)]
+
+
+def test_nearest_keys_exact_with_and_without_close_candidates(spark):
+    from deedlink.plans.matching import nearest_keys
+    rows = [("s1", "flat1towerqa11aa", "flat2towerqa11aa"), ("s1", "flat1towerqa11aa", "flat3towerqa11aa"),
+            ("s1", "flat1towerqa11aa", "somethingelse"), ("s2", "abc", "xyzxyzxyzxyz"),
+            ("s2", "abc", "qqqqqqqqq"), ("s3", "a", None), ("s4", "kö", "ko")]
+    df = spark.createDataFrame(rows, "TRANSACTION_UNIQUE_IDENTIFIER string, sale_key string, candidate_key string")
+    got = sorted(tuple(r) for r in nearest_keys(df, near=2).collect())
+
+    def lev(a, b):
+        prev = list(range(len(b) + 1))
+        for i, ca in enumerate(a, 1):
+            cur = [i]
+            for j, cb in enumerate(b, 1):
+                cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+            prev = cur
+        return prev[-1]
+
+    expected = []
+    for sale in ("s1", "s2", "s4"):
+        cands = [(r[1], r[2], lev(r[1], r[2])) for r in rows if r[0] == sale and r[2] is not None]
+        best = min(d for _, _, d in cands)
+        expected += [(sale, a, b, d) for a, b, d in cands if d == best]
+    assert got == sorted(expected)
