@@ -144,10 +144,22 @@ def export_table(spark: SparkSession, warehouse: Warehouse, out_dir: str,
         table = read_table(spark, warehouse)
     else:
         table = read_ranges(spark, warehouse, ROW_ID, int(lower), int(upper), partitions)
-    write_csv_parts(table.select(*ENRICHED_COLUMNS, ROW_ID), out_dir)
+    write_csv_parts(export_text(table), out_dir)
     return read_csv_folder(spark, out_dir, EXPORT_SCHEMA)
 
 
+def export_text(table: DataFrame) -> DataFrame:
+    """Every exported column as text: dates as yyyy-MM-dd and numbers in plain
+    positional notation (a large double would otherwise print as 1.6E7)."""
+    price = F.col("PRICE")
+    price_text = F.when(price == F.floor(price), F.format_string("%.1f", price)).otherwise(price.cast("string"))
+    return table.select(*[
+        (price_text if c == "PRICE" else
+         F.date_format(c, "yyyy-MM-dd") if c == "DATE_OF_TRANSFER" else
+         F.col(c).cast("string")).alias(c)
+        for c in ENRICHED_COLUMNS + [ROW_ID]])
+
+
 def compact_export(spark: SparkSession, export_dir: str, out_dir: str, n: int = 1) -> DataFrame:
     """Rewrite an export folder's 'part-' files as exactly ``n`` CSV files."""
     parts = read_csv_folder(spark, export_dir, EXPORT_SCHEMA)
