@@ -26,12 +26,15 @@ def decode(c: ColumnLike, codes: Mapping[str, str]) -> Column:
 
 
 def decode_property_type(c: ColumnLike) -> Column:
+    """D, S, T, F, O as Detached, Semi-Detached, Terraced, Flats/Maisonettes, Other."""
     return decode(c, PROPERTY_TYPE_CODES)
 
 
 def decode_old_new(c: ColumnLike) -> Column:
+    """Y, N as newly built, old."""
     return decode(c, OLD_NEW_CODES)
 
 
 def decode_duration(c: ColumnLike) -> Column:
+    """F, L as Freehold, Leasehold."""
     return decode(c, DURATION_CODES)

@@ -29,6 +29,7 @@ BLANK_PATTERN = r"^\s*\z"
 
 
 def is_well_formed(line: ColumnLike, n: int) -> Column:
+    """True when the line is exactly ``n`` quoted fields."""
     return _col(line).rlike(fields_pattern(n))
 
 

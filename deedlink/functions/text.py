@@ -39,6 +39,7 @@ def trim_white(c: ColumnLike) -> Column:
 
 
 def null_to_empty(c: ColumnLike) -> Column:
+    """A missing value as empty text."""
     return F.coalesce(_col(c), F.lit(""))
 
 

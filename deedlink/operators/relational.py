@@ -34,14 +34,17 @@ def drop_null_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep an ordered list of columns."""
     return df.select(*cols)
 
 
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Remove helper columns."""
     return df.drop(*cols)
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns by an old-to-new mapping."""
     return df.withColumnsRenamed(dict(mapping))
 
 
@@ -83,6 +86,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name and remove duplicate rows."""
     return union_all(tables).distinct()
 
 

@@ -99,6 +99,7 @@ def discover_datasets(objects: DataFrame, folder: str = STAGING_FOLDER) -> DataF
 
 
 def object_summary(objects: DataFrame) -> DataFrame:
+    """Objects, empty objects, bytes and latest change per top-level folder."""
     return objects.groupBy(top_folder("object_name").alias("folder")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.count_if(F.col("size_bytes") == 0).alias("empty_objects"),
@@ -107,6 +108,7 @@ def object_summary(objects: DataFrame) -> DataFrame:
 
 
 def counts_by_dataset(certificates: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Rows, distinct certificates, kept rows and kept rows with a readable area per dataset."""
     flagged = flag_membership(certificates, allowed, "LOCAL_AUTHORITY", "Code", "_kept")
     return flagged.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -143,14 +145,17 @@ def lodgement_volume(certificates: DataFrame, authority_codes: DataFrame) -> Dat
 # --- jobs over a data folder -------------------------------------------------
 
 def manifest_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file name each archive manifest lists."""
     return manifest_file_names(read_table(spark, data_dir, "archive_manifest"))
 
 
 def select_archives_job(spark: SparkSession, data_dir: str, min_year: int = 2010) -> DataFrame:
+    """Dated archives from 2010 on that a full load fetches, with their year."""
     return select_archives(manifest_files_job(spark, data_dir), min_year)
 
 
 def page_table_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the first table of every stored page, with the header texts."""
     return html_table_rows(read_table(spark, data_dir, "web_pages")).drop("row_headers")
 
 
@@ -169,47 +174,58 @@ def _borough_rows(spark: SparkSession, data_dir: str, url: str) -> DataFrame:
 
 
 def build_allowlist_job(spark: SparkSession, data_dir: str, url: str = BOROUGH_PAGE_URL) -> DataFrame:
+    """Authority codes whose names appear, cleaned, on the borough page."""
     return build_allowlist(_borough_rows(spark, data_dir, url), read_table(spark, data_dir, "authority_codes"))
 
 
 def dropped_boroughs_job(spark: SparkSession, data_dir: str, url: str = BOROUGH_PAGE_URL) -> DataFrame:
+    """Borough names on the page that match no authority and would drop out."""
     return dropped_names(_borough_rows(spark, data_dir, url), read_table(spark, data_dir, "authority_codes"))
 
 
 def certificate_columns_by_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names of every certificate archive, by position."""
     return columns_by_file(read_table(spark, data_dir, "archive_headers"))
 
 
 def missing_required_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required columns each certificate archive lacks."""
     return missing_columns(read_table(spark, data_dir, "archive_headers"))
 
 
 def schema_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which certificate families carry each column name."""
     return presence_matrix(read_table(spark, data_dir, "archive_headers"))
 
 
 def certificate_column_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every certificate column name once, numbered by first appearance."""
     return column_union(read_table(spark, data_dir, "archive_headers"))
 
 
 def list_objects_job(spark: SparkSession, data_dir: str, folder: str = STAGING_FOLDER) -> DataFrame:
+    """Staged objects whose path contains the certificate staging folder name."""
     return objects_under(read_table(spark, data_dir, "bucket_objects"), folder)
 
 
 def discover_datasets_job(spark: SparkSession, data_dir: str, folder: str = STAGING_FOLDER) -> DataFrame:
+    """Certificate dataset folders present in the staging store."""
     return discover_datasets(read_table(spark, data_dir, "bucket_objects"), folder)
 
 
 def staged_object_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging store summarised by top-level folder."""
     return object_summary(read_table(spark, data_dir, "bucket_objects"))
 
 
 def certificate_counts_by_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificate counts per source dataset, kept and readable."""
     allowed = allowed_authorities(read_table(spark, data_dir, "authority_codes"))
     return counts_by_dataset(read_table(spark, data_dir, "certificates"), allowed)
 
 
 def authority_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificates per authority code and whether staging keeps them."""
     return authority_coverage(read_table(spark, data_dir, "certificates"),
                               read_table(spark, data_dir, "authority_codes"))
 
@@ -221,10 +237,12 @@ def complete_certificates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_certificate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificate rows with exact repeats removed."""
     return read_table(spark, data_dir, "certificates").distinct()
 
 
 def certificate_lodgement_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificates and addresses lodged per month, family and region."""
     return lodgement_volume(read_table(spark, data_dir, "certificates"),
                             read_table(spark, data_dir, "authority_codes"))
 

@@ -100,10 +100,12 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_updates_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed update lines of a data folder as sale fields."""
     return parse_update_lines(_updates(spark, data_dir))
 
 
 def parse_update_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly update lines parsed into the 16 sale fields; malformed lines left out."""
     return parsed_updates_from_tables(spark, data_dir)
 
 
@@ -115,26 +117,32 @@ def quarantine_update_lines_job(spark: SparkSession, data_dir: str, side_dir: st
 
 
 def validate_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published field rule each distinct sale record breaks."""
     return broken_rules(read_table(spark, data_dir, "price_paid"))
 
 
 def dedupe_sales_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales with exact repeated deliveries removed."""
     return read_table(spark, data_dir, "price_paid").select(*SALE_COLUMNS).distinct()
 
 
 def current_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale history with the monthly additions, changes and deletions applied."""
     return current_sales(read_table(spark, data_dir, "price_paid"), parsed_updates_from_tables(spark, data_dir))
 
 
 def conflicting_transaction_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale ids delivered with more than one version of their record."""
     return conflicting_ids(read_table(spark, data_dir, "price_paid"), parsed_updates_from_tables(spark, data_dir))
 
 
 def update_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and distinct ids per release month and record status."""
     return status_counts(_updates(spark, data_dir))
 
 
 def update_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after transfer each release first carried its additions."""
     return lateness(parsed_updates_from_tables(spark, data_dir))
 
 

@@ -43,10 +43,12 @@ AREA = "TOTAL_FLOOR_AREA"
 
 
 def with_sale_key(sales: DataFrame, name: str = KEY) -> DataFrame:
+    """Add the sale address key (flat, house, street, postcode)."""
     return sales.withColumn(name, address_key(*SALE_KEY_PARTS))
 
 
 def with_certificate_key(certificates: DataFrame, name: str = KEY) -> DataFrame:
+    """Add the certificate address key (address, postcode)."""
     return certificates.withColumn(name, address_key(*CERTIFICATE_KEY_PARTS))
 
 
@@ -128,25 +130,30 @@ def enrich_sales_compat(staged_sales: DataFrame, staged_certificates: DataFrame,
 # --- jobs over a data folder -------------------------------------------------
 
 def lookup_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area lookup built from a data folder's in-scope certificates."""
     return area_lookup(staged_certificates_from_tables(spark, data_dir))
 
 
 def linked_sales_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sales of a data folder with their key and matched area."""
     return link_sales(staged_sales_from_tables(spark, data_dir), lookup_from_tables(spark, data_dir))
 
 
 def enrich_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-scope sales with the largest certified floor area of their address, decoded and typed."""
     return enrich_sales(staged_sales_from_tables(spark, data_dir),
                         staged_certificates_from_tables(spark, data_dir))
 
 
 def enrich_sales_compat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrichment with pandas-style text staging ('nan', 'None') and a float price."""
     return enrich_sales_compat(staged_sales_from_tables(spark, data_dir),
                                staged_certificates_from_tables(spark, data_dir),
                                read_table(spark, data_dir, "archive_headers"))
 
 
 def address_area_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest certified floor area per certificate address key."""
     return lookup_from_tables(spark, data_dir)
 
 
@@ -157,11 +164,13 @@ def sale_address_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def certificate_address_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address key of every certificate."""
     certs = read_table(spark, data_dir, "certificates")
     return certs.select("LMK_KEY", address_key(*CERTIFICATE_KEY_PARTS).alias(KEY)).distinct()
 
 
 def certificate_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every certificate's floor-area text parsed to whole square metres."""
     certs = read_table(spark, data_dir, "certificates")
     return certs.select("LMK_KEY", AREA, parse_area(AREA).alias("area")).distinct()
 
@@ -169,6 +178,7 @@ def certificate_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- expected results as DuckDB SQL, for the tests---------------------------------
 
 def sql_address_key(*cols: str) -> str:
+    """DuckDB expression of the address key over the given columns."""
     parts = [f"replace(replace(lower(coalesce({c}, '')), ' ', ''), ',', '')" for c in cols]
     return " || ".join(parts)
 

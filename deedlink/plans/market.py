@@ -181,31 +181,38 @@ def approx_price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 # --- jobs over a data folder -------------------------------------------------
 
 def price_trends_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count, mean and median price per district and property type."""
     return price_trends(distinct_enriched(spark, data_dir))
 
 
 def price_per_area_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per square metre per district and year, known areas only."""
     return price_per_area(distinct_enriched(spark, data_dir))
 
 
 def repeat_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale of an address paired with its previous sale."""
     return repeat_sales(read_table(spark, data_dir, "price_paid"))
 
 
 def repeat_sales_price_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual repeat-sales price index per district."""
     pairs = repeat_sales(read_table(spark, data_dir, "price_paid"), carry=["DISTRICT"])
     return repeat_sales_index(pairs)
 
 
 def sales_volume_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and total price per month of transfer and county."""
     return sales_volume(read_table(spark, data_dir, "price_paid"))
 
 
 def approx_distinct_address_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sold addresses per district."""
     return approx_distinct_keys(read_table(spark, data_dir, "price_paid"))
 
 
 def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched 10th, 50th and 90th price percentiles per district."""
     return approx_price_quantiles(read_table(spark, data_dir, "price_paid"))
 
 

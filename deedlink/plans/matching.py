@@ -61,6 +61,7 @@ def with_match_flag(linked: DataFrame) -> DataFrame:
 
 
 def match_counts(linked: DataFrame) -> DataFrame:
+    """Staged sales counted by whether their key found a certificate."""
     return with_match_flag(linked).groupBy(MATCHED).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -74,6 +75,7 @@ def match_rate(linked: DataFrame) -> DataFrame:
 
 
 def match_rate_by(linked: DataFrame, *groups) -> DataFrame:
+    """Total, matched and rate of linked sales per group."""
     flagged = with_match_flag(linked)
     return flagged.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("total"),
@@ -160,6 +162,7 @@ def town_suffix_lookup(staged_sales: DataFrame, staged_certificates: DataFrame)
 
 
 def second_pass_match(staged_sales: DataFrame, staged_certificates: DataFrame) -> DataFrame:
+    """Per sale, which pass matched it (1, 2 or none) and the area it got."""
     sales = with_sale_key(staged_sales).select(SALE_ID, KEY).distinct()
     first = area_lookup(staged_certificates).withColumnRenamed(AREA, "_first_area")
     second = town_suffix_lookup(staged_sales, staged_certificates)
@@ -213,6 +216,7 @@ def address_key_collisions(sales: DataFrame) -> DataFrame:
 
 
 def certificate_area_conflicts(staged_certificates: DataFrame) -> DataFrame:
+    """Certificate keys whose certificates disagree on floor area."""
     keyed = staged_certificates.select(address_key("ADDRESS", "POSTCODE").alias(KEY),
                                        parse_area_or_zero(AREA).alias("_area"))
     return (keyed.groupBy(KEY).agg(
@@ -287,10 +291,12 @@ def _unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-scope sales counted by whether their address found a certificate."""
     return match_counts(_linked(spark, data_dir))
 
 
 def match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of in-scope sales whose address found a certificate."""
     return match_rate(_linked(spark, data_dir))
 
 
@@ -307,21 +313,25 @@ def match_rate_log_job(spark: SparkSession, data_dir: str, run_at: dt.datetime |
 
 
 def match_rate_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match rate per postcode district and property type."""
     return match_rate_by(_linked(spark, data_dir),
                          postcode_district("POSTCODE").alias("PARTIAL_POSTCODE"),
                          decode_property_type("PROPERTY_TYPE").alias("PROPERTY_TYPE"))
 
 
 def match_rate_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match rate per year of transfer."""
     return match_rate_by(_linked(spark, data_dir),
                          F.year(transfer_date("DATE_OF_TRANSFER")).alias("year"))
 
 
 def unmatched_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-scope sales whose address key has no in-scope certificate."""
     return _unmatched(spark, data_dir)
 
 
 def unmatched_sample_fraction_job(spark: SparkSession, data_dir: str, target: int = 1000) -> DataFrame:
+    """Sampling fraction expected to draw about a thousand unmatched sales."""
     return sample_fraction(_unmatched(spark, data_dir), target)
 
 
@@ -335,6 +345,7 @@ def sample_unmatched_job(spark: SparkSession, data_dir: str, target: int = 1000,
 
 
 def inspect_unmatched_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unmatched sale beside the certificate keys of its postcode."""
     certs = staged_certificates_from_tables(spark, data_dir)
     lookup = area_lookup(certs)
     unmatched = unmatched_sales(staged_sales_from_tables(spark, data_dir), lookup)
@@ -342,25 +353,30 @@ def inspect_unmatched_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_certificate_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unmatched sale, the same-postcode certificate keys closest by edit distance."""
     return nearest_keys(inspect_unmatched_job(spark, data_dir))
 
 
 def second_pass_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales recovered by matching again without a trailing town name."""
     return second_pass_match(staged_sales_from_tables(spark, data_dir),
                              staged_certificates_from_tables(spark, data_dir))
 
 
 def asof_certificate_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's area from the latest certificate lodged by its transfer date."""
     allowed = allowed_authorities(read_table(spark, data_dir, "authority_codes"))
     return asof_area(staged_sales_from_tables(spark, data_dir),
                      read_table(spark, data_dir, "certificates"), allowed)
 
 
 def address_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address keys shared by more than one distinct address."""
     return address_key_collisions(read_table(spark, data_dir, "price_paid").distinct())
 
 
 def certificate_area_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificate keys whose in-scope certificates disagree on area."""
     return certificate_area_conflicts(staged_certificates_from_tables(spark, data_dir))
 
 
@@ -404,11 +420,13 @@ def postcode_certificate_snapshot_job(spark: SparkSession, data_dir: str, text:
 
 
 def second_pass_enrich_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched sales with the second matching pass applied."""
     return second_pass_enrich(staged_sales_from_tables(spark, data_dir),
                               staged_certificates_from_tables(spark, data_dir))
 
 
 def energy_rating_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per district, year and energy rating at the time of sale."""
     allowed = allowed_authorities(read_table(spark, data_dir, "authority_codes"))
     rated = rating_at_sale(staged_sales_from_tables(spark, data_dir),
                            read_table(spark, data_dir, "certificates"), allowed)

@@ -58,11 +58,13 @@ def stage_certificates(certificates: DataFrame, allowed: DataFrame) -> DataFrame
 
 
 def staged_sales_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-scope sales of a data folder, as text."""
     return stage_sales(read_table(spark, data_dir, "price_paid"))
 
 
 def staged_certificates_from_tables(spark: SparkSession, data_dir: str,
                                     region: str = DEFAULT_REGION) -> DataFrame:
+    """In-scope certificates of a data folder, conformed to four text columns."""
     allowed = allowed_authorities(read_table(spark, data_dir, "authority_codes"), region)
     return stage_certificates(read_table(spark, data_dir, "certificates"), allowed)
 

@@ -238,6 +238,7 @@ def export_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_export_job(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
+    """A full rebuild's CSV export rewritten as ``n`` files."""
     root = work_dir(spark, "warehouse")
     warehouse = Warehouse(path=f"{root}/enriched_sales")
     paths = LoadPaths.fresh(spark)
@@ -254,12 +255,14 @@ def read_warehouse_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_row_ids_job(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
+    """Each enriched sale with a dense id from ``start``."""
     enriched = enrich_sales(staged_sales_from_tables(spark, data_dir),
                             staged_certificates_from_tables(spark, data_dir))
     return with_dense_ids(enriched.select(SALE_ID), "row_id", start)
 
 
 def row_id_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest dense row id of the enriched sales."""
     return id_bounds(assign_row_ids_job(spark, data_dir), "row_id")
 
 

@@ -171,12 +171,14 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_current_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current sale table kept from the update lines read as a stream."""
     paths = StreamPaths.fresh(spark, "current-sales")
     log_sale_changes(spark, read_update_stream(spark, data_dir, UPDATES_GLOB), paths)
     return read_current_sales(spark, read_table(spark, data_dir, "price_paid"), paths)
 
 
 def stream_match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running match rate per release month of the streamed update lines."""
     paths = StreamPaths.fresh(spark, "match-rate")
     lookup = materialized_lookup(spark, lookup_from_tables(spark, data_dir), paths)
     running_match_rate(spark, read_update_stream(spark, data_dir, UPDATES_GLOB), lookup, paths)
