@@ -3,7 +3,9 @@ volumes, and fast approximate counts and quantiles.
 
 Exact medians are computed over (group, price) counts rather than over rows,
 and repeat-sale pairing is split by month, so neither needs one task to hold
-a whole district or address.
+a whole district or address. Repeated deliveries of a sale are copies of one
+record, so repeats are removed over the few columns a job uses (the
+transaction id among them) rather than over whole rows.
 """
 
 from __future__ import annotations
@@ -36,17 +38,22 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
-def distinct_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched sales, one row per transaction id. Repeated rows are copies, so
-    they are removed before the join rather than after it."""
-    return enrich_sales(staged_sales_from_tables(spark, data_dir).distinct(),
+def enriched_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched sales of a data folder, repeated deliveries included."""
+    return enrich_sales(staged_sales_from_tables(spark, data_dir),
                         staged_certificates_from_tables(spark, data_dir))
 
 
 def price_trends(enriched: DataFrame) -> DataFrame:
-    """Monthly count, mean and lower median price per district and property type."""
+    """Monthly count, mean and lower median price per district and property type,
+    one sale per transaction id.
+
+    Rows of one id are copies, so removing repeats over the few columns used
+    (id included) equals removing repeated rows, with a much narrower shuffle.
+    """
     rows = enriched.filter(F.col("DATE_OF_TRANSFER").isNotNull() & F.col("PRICE").isNotNull()).select(
-        F.trunc("DATE_OF_TRANSFER", "month").alias("month"), "PARTIAL_POSTCODE", "PROPERTY_TYPE", "PRICE")
+        SALE_ID, F.trunc("DATE_OF_TRANSFER", "month").alias("month"), "PARTIAL_POSTCODE", "PROPERTY_TYPE",
+        "PRICE").distinct()
     stats = lower_median_stats(rows, ["month", "PARTIAL_POSTCODE", "PROPERTY_TYPE"], "PRICE")
     return stats.select("month", "PARTIAL_POSTCODE", "PROPERTY_TYPE",
                         F.col("n").alias("sales"), F.col("mean").alias("mean_price"),
@@ -54,10 +61,11 @@ def price_trends(enriched: DataFrame) -> DataFrame:
 
 
 def price_per_area(enriched: DataFrame) -> DataFrame:
-    """Mean price per square metre by district and year, known areas only (0
-    means unknown or unmatched and is left out)."""
+    """Mean price per square metre by district and year, one sale per
+    transaction id, known areas only (0 means unknown or unmatched)."""
     rows = enriched.filter((F.col("TOTAL_FLOOR_AREA") > 0) & F.col("PRICE").isNotNull()
-                           & F.col("DATE_OF_TRANSFER").isNotNull())
+                           & F.col("DATE_OF_TRANSFER").isNotNull()).select(
+        SALE_ID, "PARTIAL_POSTCODE", "DATE_OF_TRANSFER", "PRICE", "TOTAL_FLOOR_AREA").distinct()
     return rows.groupBy("PARTIAL_POSTCODE", F.year("DATE_OF_TRANSFER").alias("year")).agg(
         F.count(F.lit(1)).alias("sales"),
         F.avg(F.col("PRICE") / F.col("TOTAL_FLOOR_AREA")).alias("mean_price_per_sqm"),
@@ -72,7 +80,7 @@ def repeat_sales(sales: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     often still spreads over many tasks. Columns named in ``carry`` come
     from the later sale and follow at the end.
     """
-    rows = sales.distinct().select(
+    rows = sales.select(SALE_ID, *SALE_KEY_PARTS, "DATE_OF_TRANSFER", "PRICE", *carry).distinct().select(
         address_key(*SALE_KEY_PARTS).alias("key"), SALE_ID,
         transfer_date("DATE_OF_TRANSFER").alias("sale_date"),
         whole_price("PRICE").alias("price"), *carry)
@@ -154,8 +162,9 @@ def repeat_sales_index(pairs: DataFrame) -> DataFrame:
 
 def sales_volume(sales: DataFrame) -> DataFrame:
     """Sales and total price per month of transfer and county, whole history."""
-    rows = sales.distinct().select(F.trunc(transfer_date("DATE_OF_TRANSFER"), "month").alias("month"),
-                                   "COUNTY", whole_price("PRICE").alias("_price"))
+    rows = sales.select(SALE_ID, "DATE_OF_TRANSFER", "COUNTY", "PRICE").distinct().select(
+        F.trunc(transfer_date("DATE_OF_TRANSFER"), "month").alias("month"),
+        "COUNTY", whole_price("PRICE").alias("_price"))
     return rows.filter(F.col("month").isNotNull()).groupBy("month", "COUNTY").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("_price").alias("total_price"))
 
@@ -170,7 +179,8 @@ def approx_distinct_keys(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFra
 def approx_price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact count and sketched 10th, 50th and 90th price percentiles per district;
     each estimate is a price that occurs in the district."""
-    rows = sales.distinct().select("DISTRICT", whole_price("PRICE").alias("_price"))
+    rows = sales.select(SALE_ID, "DISTRICT", "PRICE").distinct().select(
+        "DISTRICT", whole_price("PRICE").alias("_price"))
     rows = rows.filter(F.col("_price").isNotNull())
     q = F.percentile_approx("_price", [0.1, 0.5, 0.9], accuracy)
     return rows.groupBy("DISTRICT").agg(F.count(F.lit(1)).alias("sales"), q.alias("_q")).select(
@@ -182,12 +192,12 @@ def approx_price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 
 def price_trends_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly count, mean and median price per district and property type."""
-    return price_trends(distinct_enriched(spark, data_dir))
+    return price_trends(enriched_from_tables(spark, data_dir))
 
 
 def price_per_area_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per square metre per district and year, known areas only."""
-    return price_per_area(distinct_enriched(spark, data_dir))
+    return price_per_area(enriched_from_tables(spark, data_dir))
 
 
 def repeat_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,7 +207,8 @@ def asof_area(staged_sales: DataFrame, certificates: DataFrame, allowed: DataFra
 
 
 def address_key_collisions(sales: DataFrame) -> DataFrame:
-    """Keys produced by two or more distinct (SAON, PAON, STREET, POSTCODE) tuples."""
+    """Keys produced by two or more distinct (SAON, PAON, STREET, POSTCODE) tuples,
+    with the number of distinct sales per key (repeats of a sale count once)."""
     parts = ["SAON", "PAON", "STREET", "POSTCODE"]
     rows = with_sale_key(sales).select(KEY, SALE_ID, F.struct(*parts).alias("_address")).distinct()
     return (rows.groupBy(KEY).agg(F.count_distinct("_address").alias("addresses"),
@@ -372,7 +373,7 @@ def asof_certificate_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address keys shared by more than one distinct address."""
-    return address_key_collisions(read_table(spark, data_dir, "price_paid").distinct())
+    return address_key_collisions(read_table(spark, data_dir, "price_paid"))
 
 
 def certificate_area_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
