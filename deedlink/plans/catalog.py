@@ -132,7 +132,9 @@ def lodgement_volume(certificates: DataFrame, authority_codes: DataFrame) -> Dat
     """Distinct certificates lodged per month, family and authority region (null
     for codes not in the table), with the number of distinct address keys."""
     codes = checked_broadcast(authority_codes.select(F.col("Code").alias("LOCAL_AUTHORITY"), "region"))
-    rows = (certificates.distinct()
+    # Rows of one LMK_KEY are copies, so repeats are removed over the used columns.
+    used = certificates.select("LMK_KEY", "LODGEMENT_DATE", "dataset", "LOCAL_AUTHORITY", "ADDRESS", "POSTCODE")
+    rows = (used.distinct()
             .select(F.trunc(F.try_to_date("LODGEMENT_DATE", "yyyy-MM-dd"), "month").alias("month"),
                     dataset_family("dataset").alias("family"), "LOCAL_AUTHORITY",
                     address_key("ADDRESS", "POSTCODE").alias("_key"))

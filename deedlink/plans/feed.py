@@ -41,7 +41,10 @@ def broken_rules(sales: DataFrame) -> DataFrame:
     """One row per distinct record and rule it breaks (a null breaks every rule
     but 'postcode', which is exactly the null test)."""
     checks = [F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in sale_rules().items()]
-    flagged = sales.distinct().select(SALE_ID, F.array_compact(F.array(*checks)).alias("_rules"))
+    # Rows of one id are copies, so repeats are removed over the checked columns.
+    checked = sales.select(SALE_ID, "PRICE", "DATE_OF_TRANSFER", "POSTCODE", "PROPERTY_TYPE", "OLD_NEW",
+                           "DURATION", "PPD_CATEGORY_TYPE").distinct()
+    flagged = checked.select(SALE_ID, F.array_compact(F.array(*checks)).alias("_rules"))
     return flagged.select(SALE_ID, F.explode("_rules").alias("rule"))
 
 
