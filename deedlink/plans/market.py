@@ -227,9 +227,16 @@ def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_sales_job(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """First ``n`` distinct raw sales by transaction id (binary order)."""
-    sales = read_table(spark, data_dir, "price_paid").select(*SALE_COLUMNS).distinct()
-    return sales.orderBy(SALE_ID).limit(n)
+    """First ``n`` distinct raw sales by transaction id (binary order).
+
+    Rows of one id are copies, so the first ``n`` ids come from a top-k over
+    the distinct ids alone (a one-column shuffle); their rows are then picked
+    with a broadcast semi join of at most ``n`` keys and deduplicated.
+    """
+    sales = read_table(spark, data_dir, "price_paid").select(*SALE_COLUMNS)
+    first_ids = sales.select(SALE_ID).distinct().orderBy(SALE_ID).limit(n)
+    picked = sales.join(F.broadcast(first_ids), SALE_ID, "left_semi").distinct()
+    return picked.orderBy(SALE_ID)
 
 
 # --- expected results as DuckDB SQL, for the tests -------------------------
