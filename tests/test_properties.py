@@ -58,3 +58,12 @@ def test_key_is_idempotent_and_never_null(spark, texts):
     again = [r["k"] for r in spark.createDataFrame([(k,) for k in keys], "t string")
              .select(address_key("t").alias("k")).collect()]
     assert again == keys
+
+
+def test_applying_the_same_updates_twice_changes_nothing(spark, small_dir):
+    from deedlink.plans import feed
+    history = spark.read.parquet(f"{small_dir}/price_paid.parquet")
+    updates = feed.parsed_updates_from_tables(spark, small_dir)
+    once = canonical(feed.current_sales(history, updates).toPandas())
+    twice = canonical(feed.current_sales(history, updates.unionByName(updates)).toPandas())
+    assert once == twice
