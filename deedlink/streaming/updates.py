@@ -120,6 +120,31 @@ def read_current_sales(spark: SparkSession, history: DataFrame, paths: StreamPat
     return current_sales(history, spark.read.parquet(paths.output))
 
 
+def compact_current_sales(spark: SparkSession, history: DataFrame, paths: StreamPaths,
+                          snapshot_dir: str) -> DataFrame:
+    """Fold the change log into a snapshot of the current sale table.
+
+    The snapshot is written once to ``snapshot_dir`` together with the highest
+    line id it includes; ``read_compacted_sales`` then applies only log rows
+    after that id, so reads stop growing with the whole log's history.
+    """
+    current = read_current_sales(spark, history, paths)
+    folded = spark.read.parquet(paths.output).agg(F.max("line_id").alias("line_id"))
+    current.write.mode("errorifexists").parquet(f"{snapshot_dir}/sales")
+    folded.write.mode("errorifexists").parquet(f"{snapshot_dir}/folded")
+    return spark.read.parquet(f"{snapshot_dir}/sales")
+
+
+def read_compacted_sales(spark: SparkSession, snapshot_dir: str, paths: StreamPaths) -> DataFrame:
+    """The current sale table from a snapshot plus the log rows logged after it."""
+    snapshot = spark.read.parquet(f"{snapshot_dir}/sales")
+    folded = spark.read.parquet(f"{snapshot_dir}/folded").first()["line_id"]
+    changes = spark.read.parquet(paths.output)
+    if folded is not None:
+        changes = changes.filter(F.col("line_id") > F.lit(folded))
+    return current_sales(snapshot, changes)
+
+
 def running_match_rate(spark: SparkSession, lines: DataFrame, lookup: DataFrame, paths: StreamPaths) -> None:
     """Keep matched and total counts of in-scope records per release month."""
     keys = lookup.select(KEY).withColumn("_hit", F.lit(True))

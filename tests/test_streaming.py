@@ -69,6 +69,22 @@ def test_current_sales_stream_equals_batch_after_restarts(spark, small_dir, scra
     assert_matches_sql(streaming.read_current_sales(spark, history, paths), feed.CURRENT_SALES_SQL, small_dir)
 
 
+def test_compacted_snapshot_plus_later_changes_equals_full_resolution(spark, small_dir, scratch):
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    parts = split_updates(small_dir, source)
+    paths = paths_under(os.path.join(scratch, "run"))
+    history = spark.read.parquet(os.path.join(small_dir, "price_paid.parquet"))
+    half = len(parts) // 2
+    arrive(parts[:half])
+    streaming.log_sale_changes(spark, streaming.read_update_stream(spark, source), paths)
+    snapshot = os.path.join(scratch, "snapshot")
+    streaming.compact_current_sales(spark, history, paths, snapshot)
+    arrive(parts[half:])
+    streaming.log_sale_changes(spark, streaming.read_update_stream(spark, source), paths)
+    assert_matches_sql(streaming.read_compacted_sales(spark, snapshot, paths), feed.CURRENT_SALES_SQL, small_dir)
+
+
 def test_match_rate_stream_counts_each_record_once(spark, small_dir, scratch):
     source = os.path.join(scratch, "source")
     os.makedirs(source)
