@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deedlink.domain import ENRICHED_COLUMNS, ROW_ID, SALE_COLUMNS, SALE_ID
+from deedlink.domain import ENRICHED_COLUMNS, ROW_ID, SALE_ID
 from deedlink.functions import metric_line
 from deedlink.operators.ordered import id_bounds, with_dense_ids
 from deedlink.plans.feed import current_sales, parsed_updates_from_tables

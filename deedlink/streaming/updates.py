@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deedlink.domain import ROW_ID, SALE_COLUMNS, SALE_STATUS
+from deedlink.domain import ROW_ID, SALE_STATUS
 from deedlink.plans.feed import current_sales
 from deedlink.plans.linking import KEY, decode_and_type, link_sales, lookup_from_tables, with_sale_key
 from deedlink.plans.staging import in_scope
