@@ -98,3 +98,18 @@ def test_match_rate_stream_counts_each_record_once(spark, small_dir, scratch):
     streaming.running_match_rate(spark, streaming.read_update_stream(spark, source), lookup, paths)
     assert_matches_sql(streaming.read_match_rate(spark, paths), streaming.STREAM_MATCH_RATE_SQL, small_dir)
     assert streaming.read_match_rate(spark, paths).agg(F.sum("total")).first()[0] > 0
+
+
+def test_id_offset_is_fixed_at_first_start(spark, small_dir, scratch):
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    parts = split_updates(small_dir, source)
+    paths = paths_under(os.path.join(scratch, "run"))
+    lookup = linking.lookup_from_tables(spark, small_dir)
+    arrive(parts[:3])
+    streaming.incremental_refresh(spark, streaming.read_update_stream(spark, source), lookup, paths, id_base=1_000_000)
+    arrive(parts[3:])
+    # A restart asking for another offset keeps the one fixed at first start.
+    streaming.incremental_refresh(spark, streaming.read_update_stream(spark, source), lookup, paths, id_base=5)
+    ids = spark.read.parquet(paths.output).select("__index__", "TRANSACTION_UNIQUE_IDENTIFIER").toPandas()
+    assert ids["__index__"].min() > 1_000_000 and ids["__index__"].is_unique
