@@ -131,9 +131,14 @@ def nearest_keys(inspected: DataFrame, near: int = NEAR_DISTANCE) -> DataFrame:
     within ``near`` has its exact minimum among those, so only sales with no
     candidate that close get full distances. The result is exact either way.
     """
-    pairs = inspected.filter(F.col("candidate_key").isNotNull()).select(
-        SALE_ID, "sale_key", "candidate_key",
-        F.levenshtein("sale_key", "candidate_key", near).alias("_bounded"))
+    # Distances are CPU-heavy per pair, so the pairs are spread by sale over the
+    # session's shuffle partitions (an explicit count that adaptive execution
+    # does not merge); the per-sale windows below reuse that partitioning.
+    spread = int(inspected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (inspected.filter(F.col("candidate_key").isNotNull())
+             .select(SALE_ID, "sale_key", "candidate_key")
+             .repartition(spread, SALE_ID)
+             .withColumn("_bounded", F.levenshtein("sale_key", "candidate_key", near)))
     per_sale = Window.partitionBy(SALE_ID)
     close = F.min(F.when(F.col("_bounded") >= 0, F.col("_bounded"))).over(per_sale)
     with_close = pairs.withColumn("_close", close)
