@@ -170,7 +170,7 @@ def compact_export(spark: SparkSession, export_dir: str, out_dir: str, n: int =
 def merge_current(spark: SparkSession, enriched_current: DataFrame, warehouse_root: str) -> DataFrame:
     """Replace the enriched table by a new version keyed by transaction id.
 
-    Each merge writes a new numbered version folder (copy on write) and then a
+    Each merge writes a new, uniquely named version folder (copy on write), then a
     marker naming it, so readers never see a half-written table and the
     version being read is never overwritten.
     """
