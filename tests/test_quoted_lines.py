@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from deedlink.domain import SALE_COLUMNS
 from deedlink.sources.updates import parse_update_lines, quarantine_update_lines
 
@@ -52,3 +55,14 @@ def test_malformed_lines_get_reasons(spark):
 def test_repeated_lines_are_kept(spark):
     frame = lines_frame(spark, [line(GOOD), line(GOOD)])
     assert parse_update_lines(frame).count() == 2
+
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.text(alphabet=st.sampled_from(list('ab ,"\'x1')), max_size=8),
+                         min_size=16, max_size=16), min_size=1, max_size=20))
+def test_encoded_records_parse_back(spark, records):
+    parsed = {r["line_id"]: r.asDict() for r in parse_update_lines(lines_frame(spark, [line(f) for f in records])).collect()}
+    assert len(parsed) == len(records)
+    for i, fields in enumerate(records, start=1):
+        assert [parsed[i][c] for c in SALE_COLUMNS] == [v if v != "" else None for v in fields]
