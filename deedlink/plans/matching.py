@@ -286,6 +286,28 @@ def rating_mix(rated: DataFrame) -> DataFrame:
     return groups.withColumn("share", F.col("sales") / total)
 
 
+def unmatched_reasons(staged_sales: DataFrame, staged_certificates: DataFrame, near: int = 2) -> DataFrame:
+    """Why each unmatched sale (one per id) found no certificate, first match
+    wins: 'no_postcode'; 'town_suffix' (the second pass recovers it);
+    'no_certificate_in_postcode'; 'near_key' (a same-postcode key within
+    ``near`` edits); else 'other'. ``nearest_distance`` is the smallest edit
+    distance to a same-postcode key, null when there is none.
+    """
+    lookup = area_lookup(staged_certificates)
+    unmatched = unmatched_sales(staged_sales, lookup)
+    sales = unmatched.select(SALE_ID, KEY, "POSTCODE").distinct()
+    second = town_suffix_lookup(staged_sales, staged_certificates).select(KEY, F.lit(True).alias("_second"))
+    nearest = (nearest_keys(inspect_unmatched(unmatched, staged_certificates, lookup))
+               .groupBy(SALE_ID).agg(F.min("distance").alias("nearest_distance")))
+    joined = sales.join(second, KEY, "left").join(nearest, SALE_ID, "left")
+    reason = (F.when(F.col("POSTCODE").isNull(), F.lit("no_postcode"))
+              .when(F.col("_second"), F.lit("town_suffix"))
+              .when(F.col("nearest_distance").isNull(), F.lit("no_certificate_in_postcode"))
+              .when(F.col("nearest_distance") <= near, F.lit("near_key"))
+              .otherwise(F.lit("other")))
+    return joined.select(SALE_ID, "POSTCODE", reason.alias("reason"), "nearest_distance")
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 def _linked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,6 +461,12 @@ def energy_rating_by_district_job(spark: SparkSession, data_dir: str) -> DataFra
     return rating_mix(rated)
 
 
+def unmatched_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each in-scope unmatched sale found no certificate."""
+    return unmatched_reasons(staged_sales_from_tables(spark, data_dir),
+                             staged_certificates_from_tables(spark, data_dir))
+
+
 # --- expected results as DuckDB SQL, for the tests -------------------------
 
 
@@ -628,3 +656,19 @@ SELECT PARTIAL_POSTCODE, year, rating, sales,
        CAST(sales AS DOUBLE) / sum(sales) OVER (PARTITION BY PARTIAL_POSTCODE, year) AS share
 FROM g
 """
+
+UNMATCHED_REASONS_SQL = f"""
+WITH u AS (SELECT DISTINCT TRANSACTION_UNIQUE_IDENTIFIER, key, POSTCODE FROM ({UNMATCHED_SALES_SQL})),
+     sp AS (SELECT TRANSACTION_UNIQUE_IDENTIFIER, match_pass FROM ({SECOND_PASS_MATCH_SQL})),
+     nk AS (SELECT TRANSACTION_UNIQUE_IDENTIFIER, min(distance) AS nearest_distance
+            FROM ({NEAREST_CERTIFICATE_KEY_SQL}) GROUP BY 1)
+SELECT u.TRANSACTION_UNIQUE_IDENTIFIER, u.POSTCODE,
+       CASE WHEN u.POSTCODE IS NULL THEN 'no_postcode'
+            WHEN sp.match_pass = 2 THEN 'town_suffix'
+            WHEN nk.nearest_distance IS NULL THEN 'no_certificate_in_postcode'
+            WHEN nk.nearest_distance <= 2 THEN 'near_key'
+            ELSE 'other' END AS reason,
+       nk.nearest_distance
+FROM u LEFT JOIN sp ON sp.TRANSACTION_UNIQUE_IDENTIFIER = u.TRANSACTION_UNIQUE_IDENTIFIER
+       LEFT JOIN nk ON nk.TRANSACTION_UNIQUE_IDENTIFIER = u.TRANSACTION_UNIQUE_IDENTIFIER
+"""

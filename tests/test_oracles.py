@@ -73,6 +73,7 @@ CASES = [
     ("energy_rating_by_district", matching.energy_rating_by_district_job, matching.ENERGY_RATING_BY_DISTRICT_SQL),
     ("certificate_lodgement_volume", catalog.certificate_lodgement_volume_job,
      catalog.CERTIFICATE_LODGEMENT_VOLUME_SQL),
+    ("unmatched_reasons", matching.unmatched_reasons_job, matching.UNMATCHED_REASONS_SQL),
 ]
 
 
