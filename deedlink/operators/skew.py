@@ -21,7 +21,7 @@ MAX_SALT_BUCKETS = 4096
 ROWS_PER_BUCKET = 200_000
 
 
-def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.01, min_rows: int = 1_000) -> DataFrame:
+def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.001, min_rows: int = 1_000) -> DataFrame:
     """Keys holding at least ``max(min_rows, share * total)`` rows, with their
     row count in ``_rows``.
 
