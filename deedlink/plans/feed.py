@@ -61,13 +61,16 @@ def current_sales(history: DataFrame, parsed_updates: DataFrame) -> DataFrame:
 def conflicting_ids(history: DataFrame, parsed_updates: DataFrame) -> DataFrame:
     """Ids delivered with two or more distinct versions of their record."""
     records = history.select(*SALE_COLUMNS).unionByName(parsed_updates.select(*SALE_COLUMNS))
-    totals = records.groupBy(SALE_ID).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.bool_or(F.coalesce(F.col(SALE_STATUS) == "D", F.lit(False))).alias("deleted"))
-    versions = (records.select(SALE_ID, *VERSION_COLUMNS).distinct()
-                .groupBy(SALE_ID).agg(F.count(F.lit(1)).alias("versions"))
-                .filter(F.col("versions") >= 2))
-    return versions.join(totals, SALE_ID, "inner").select(SALE_ID, "versions", "deliveries", "deleted")
+    # One scan: deliveries per (id, version) first (grouping treats nulls as
+    # equal, and copies collapse before the shuffle), then per id.
+    per_version = records.groupBy(SALE_ID, *VERSION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_deliveries"),
+        F.bool_or(F.coalesce(F.col(SALE_STATUS) == "D", F.lit(False))).alias("_deleted"))
+    per_id = per_version.groupBy(SALE_ID).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("_deliveries").alias("deliveries"),
+        F.bool_or("_deleted").alias("deleted"))
+    return per_id.filter(F.col("versions") >= 2)
 
 
 def status_counts(lines: DataFrame) -> DataFrame:
