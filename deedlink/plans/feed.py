@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlink.domain import SALE_COLUMNS, SALE_ID, SALE_STATUS
-from deedlink.functions import transfer_date
+from deedlink.functions import malformed_reason, quoted_fields, transfer_date
 from deedlink.plans.staging import STAGED_FILE_ROWS, stage_sales
 from deedlink.session import work_dir
 from deedlink.sinks.files import write_parquet_chunked
@@ -76,11 +76,16 @@ def conflicting_ids(history: DataFrame, parsed_updates: DataFrame) -> DataFrame:
 def status_counts(lines: DataFrame) -> DataFrame:
     """Per release month and status: lines and distinct ids; malformed lines
     count under 'malformed' with 0 ids."""
-    parsed = parse_update_lines(lines).select(
-        "release_month", F.col(SALE_STATUS).alias("status"), SALE_ID)
-    malformed = quarantine_update_lines(lines).select(
-        "release_month", F.lit("malformed").alias("status"), F.lit(None).cast("string").alias(SALE_ID))
-    return (parsed.unionByName(malformed).groupBy("release_month", "status")
+    # One pass over the lines: classify each, then read status and id from
+    # the well-formed ones.
+    n = len(SALE_COLUMNS)
+    reason = malformed_reason("line", n)
+    fields = quoted_fields("line")
+    classified = lines.select(
+        "release_month",
+        F.when(reason.isNull(), F.get(fields, n - 1)).otherwise(F.lit("malformed")).alias("status"),
+        F.when(reason.isNull(), F.get(fields, 0)).alias(SALE_ID))
+    return (classified.groupBy("release_month", "status")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(SALE_ID).alias("ids")))
 
 
