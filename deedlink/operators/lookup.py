@@ -45,10 +45,18 @@ def semi_allowlist(df: DataFrame, allowed: DataFrame, col: str, allowed_col: str
 
 
 def flag_membership(df: DataFrame, allowed: DataFrame, col: str, allowed_col: str,
-                    flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``col`` is a value of ``allowed_col`` (false for null)."""
-    keys = allowed.select(F.col(allowed_col).alias("_allowed")).distinct().withColumn("_in", F.lit(True))
-    keys = checked_broadcast(keys)
+                    flag: str, max_in_values: int = MAX_IN_VALUES) -> DataFrame:
+    """Add boolean ``flag``: whether ``col`` is a value of ``allowed_col`` (false for null).
+
+    A short list (checked as in ``semi_allowlist``) becomes an IN expression;
+    a longer one a left join against a size-checked broadcast.
+    """
+    keys = allowed.select(F.col(allowed_col).alias("_allowed")).distinct()
+    values = [r["_allowed"] for r in keys.limit(max_in_values + 1).collect()]
+    if len(values) <= max_in_values:
+        listed = F.col(col).isin([v for v in values if v is not None])
+        return df.withColumn(flag, F.coalesce(listed, F.lit(False)))
+    keys = checked_broadcast(keys.withColumn("_in", F.lit(True)))
     joined = df.join(keys, df[col] == keys["_allowed"], "left")
     return joined.withColumn(flag, F.coalesce(F.col("_in"), F.lit(False))).drop("_allowed", "_in")
 
