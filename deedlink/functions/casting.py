@@ -43,12 +43,13 @@ def transfer_date(c: ColumnLike) -> Column:
 
 
 def price_number(c: ColumnLike, price_type: str = "double") -> Column:
-    """Price text as a floating-point number; null if invalid.
+    """Price text as a floating-point number; null unless it is a plain decimal number.
 
     ``price_type='float'`` reproduces a 32-bit float price,
     where 16,777,217 becomes 16,777,216.
     """
-    return _col(c).try_cast(price_type)
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(price_type))
 
 
 def whole_price(c: ColumnLike) -> Column:

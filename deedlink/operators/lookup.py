@@ -77,25 +77,7 @@ def join_back_on_max(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.join(maxima, [key, value], "left_semi")
 
 
-def left_enrich(left: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Left join to a lookup that is unique on ``on``, so the row count is kept."""
-    return left.join(lookup, on, "left")
-
-
 def anti_unmatched(left: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``left`` with no lookup row on ``on``."""
     keys = lookup.select(*([on] if isinstance(on, str) else on))
     return left.join(keys, on, "left_anti")
-
-
-def presence_flags(tagged: DataFrame, value_col: str, tag_col: str, tags: Sequence[str],
-                   names: Sequence[str]) -> DataFrame:
-    """One row per distinct ``value_col``, one boolean column per tag: true when
-    some row carries that tag, otherwise null (never false)."""
-    aggs = [F.max(F.when(F.col(tag_col) == t, F.lit(True))).alias(n) for t, n in zip(tags, names)]
-    return tagged.groupBy(value_col).agg(*aggs)
-
-
-def join_by_position(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Place two tables side by side on explicit position columns."""
-    return a.join(b, list(on), "full")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deedlink.operators.lookup import checked_broadcast
 from deedlink.session import ensure_checkpoint_dir
+from deedlink.sinks.intermediate import stored
 
 
 def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
@@ -29,6 +30,7 @@ def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     on the rows that supply it.
     """
     keys, order = list(keys), list(order)
+    df = stored(df, "ordered-rows")  # read by both branches below
     within_w = (Window.partitionBy(*keys, bucket).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, -1))
     with_within = df.withColumn("_within", F.last(value, ignorenulls=True).over(within_w))
@@ -94,6 +96,24 @@ def with_dense_ids(df: DataFrame, col: str, start: int = 0) -> DataFrame:
     return with_offset.withColumn(col, F.col("_offset") + F.col("_pos")).drop("_pid", "_pos", "_offset")
 
 
+def with_file_ids(table: DataFrame, col: str, start: int = 0) -> DataFrame:
+    """Append ``col``: ids ``start, start+1, ...`` to a table as read from Parquet.
+
+    A row's id is its position in its file plus the rows of the files before
+    it, so nothing is written or shuffled. ``table`` must be unfiltered.
+    """
+    files = table.groupBy(F.col("_metadata.file_path").alias("_file")).count()
+    offsets, running = [], start
+    for file, rows in sorted((r["_file"], r["count"]) for r in files.collect()):
+        offsets.append((file, running))
+        running += rows
+    offset_df = checked_broadcast(table.sparkSession.createDataFrame(offsets, "_file string, _offset bigint"),
+                                  max_rows=1_000_000)
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed.join(offset_df, "_file").withColumn(col, F.col("_offset") + F.col("_row")).drop(
+        "_file", "_row", "_offset")
+
+
 def id_bounds(df: DataFrame, col: str, min_name: str = "MIN_INDEX", max_name: str = "MAX_INDEX") -> DataFrame:
     """One row with the smallest and largest ``col``; both null on empty input."""
     return df.agg(F.min(col).alias(min_name), F.max(col).alias(max_name))

@@ -1,103 +1,15 @@
-"""Generic row and column operators: filters, projections, unions, samples.
-
-Each is a thin, declarative DataFrame step so Catalyst can push filters and
-column pruning down to the scan.
-"""
+"""Conforming tables to a list of columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows where ``col`` equals ``value`` exactly (a null never matches)."""
-    return df.filter(F.col(col) == F.lit(value))
-
-
-def filter_from(df: DataFrame, col: str, lower) -> DataFrame:
-    """Rows where ``col >= lower`` (inclusive; a null fails). On ISO date text
-    the comparison orders as the dates do."""
-    return df.filter(F.col(col) >= F.lit(lower))
-
-
-def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
-    """Rows whose ``col`` contains ``text`` as a case-sensitive substring."""
-    return df.filter(F.col(col).contains(text))
-
-
-def drop_null_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows holding a null in any of ``cols`` (all columns by default)."""
-    return df.na.drop("any", subset=list(cols) if cols else None)
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep an ordered list of columns."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove helper columns."""
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns by an old-to-new mapping."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def add_missing_columns(df: DataFrame, cols: Sequence[str], fill: str | None = None) -> DataFrame:
     """Add each of ``cols`` that ``df`` lacks, as text ``fill`` (null by default)."""
     present = set(df.columns)
     missing = {c: F.lit(fill).cast("string") for c in cols if c not in present}
     return df.withColumns(missing) if missing else df
-
-
-def add_flag_column(df: DataFrame, name: str) -> DataFrame:
-    """Add a constant true marker column."""
-    return df.withColumn(name, F.lit(True))
-
-
-def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace nulls per column with a default value."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove exact duplicate rows (null equals null). Partial aggregation
-    removes repeats before the shuffle."""
-    return df.distinct()
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One row with the row count, as a DataFrame so it composes lazily."""
-    return df.agg(F.count(F.lit(1)).alias("count"))
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping duplicates; absent columns are null."""
-    tables = list(tables)
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t, allowMissingColumns=True)
-    return out
-
-
-def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name and remove duplicate rows."""
-    return union_all(tables).distinct()
-
-
-def preview_rows(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:
-    """First ``n`` rows. With ``order_by`` the page repeats across runs; the
-    sort is a per-partition top-k followed by a merge, never a full sort."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def sample_rows(df: DataFrame, fraction: float, seed: int, with_replacement: bool = True) -> DataFrame:
-    """Seeded sample; with replacement each row appears a Poisson-distributed
-    number of times with mean ``fraction``. Which rows are drawn depends on
-    the partitioning."""
-    return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)

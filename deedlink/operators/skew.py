@@ -1,10 +1,10 @@
 """Skew handling for equi-joins whose keys can be very uneven.
 
-One postcode can hold a large share of all sales (a block of flats), so a
-plain shuffle join on postcode would send that share to one task. Hot keys
-are found with a partial aggregation; their rows on the split side are spread
-over ``buckets`` salts and the other side's rows for those keys are copied
-once per salt. Keys that are not hot are neither split nor copied.
+One postcode can hold a large share of all sales (a block of flats) and many
+certificates besides, so a plain shuffle join on postcode would give one task
+all their pairs. The rows of such keys are spread over as many parts as their
+pairs fill tasks, and the other side's rows are copied once per part. Other
+keys are neither split nor copied.
 """
 
 from __future__ import annotations
@@ -15,59 +15,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlink.operators.lookup import checked_broadcast
+from deedlink.sinks.intermediate import stored
 
-# Most tasks a single hot key is split over, and the rows one task should get.
-MAX_SALT_BUCKETS = 4096
-ROWS_PER_BUCKET = 200_000
+# The pairs that one task should get.
+PAIRS_PER_TASK = 4_000_000
 
 
-def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.001, min_rows: int = 1_000) -> DataFrame:
-    """Keys holding at least ``max(min_rows, share * total)`` rows, with their
-    row count in ``_rows``.
+def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Keys with more pairs than one task should get, and the ``_parts`` to split them into.
 
-    There are at most ``1 / share`` of them, which bounds the table that is
-    later broadcast. Null keys are never hot (they never join).
+    Null keys are never hot (they never join).
     """
     on = list(on)
-    not_null = F.lit(True)
-    for c in on:
-        not_null = not_null & F.col(c).isNotNull()
-    counts = df.filter(not_null).groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(min_rows, int(share * total))
-    return counts.filter(F.col("_rows") >= threshold)
+    lefts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_left"))
+    rights = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_right"))
+    parts = F.ceil(F.col("_left").cast("double") * F.col("_right") / pairs_per_task).cast("long")
+    return lefts.join(rights, on).select(*on, F.least(parts, F.col("_left")).alias("_parts")).filter("_parts > 1")
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
-                hot: DataFrame | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
-    """Equi-join of ``left`` and ``right`` on ``on`` with hot keys of ``left`` split.
+                pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Equi-join of ``left`` and ``right`` on ``on`` with the rows of hot keys of ``left`` split.
 
-    ``how`` is 'inner' or 'left'. A hot key with ``n`` left rows is spread
-    over ``ceil(n / rows_per_bucket)`` salts (at least 2, at most
-    ``max_buckets``), and its right rows are copied once per salt. A left row
-    gets its salt from a hash of its own values, so a rerun task assigns the
-    same salt. ``hot`` (keys plus ``_rows``) defaults to ``hot_keys(left, on)``.
+    ``how`` is 'inner' or 'left'. A left row gets its part from a hash of its own
+    values, so a rerun task assigns the same part. Both sides are read twice, so
+    they should be stored tables.
     """
     on = list(on)
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports 'inner' and 'left' joins")
-    if hot is None:
-        hot = hot_keys(left, on)
-    buckets = F.least(F.lit(max_buckets), F.greatest(F.lit(2), F.ceil(F.col("_rows") / F.lit(rows_per_bucket))))
-    hot = checked_broadcast(hot.select(*on, buckets.cast("int").alias("_buckets")), max_rows=10_000)
+    hot = checked_broadcast(stored(hot_keys(left, right, on, pairs_per_task), "hot-keys"))
 
-    left_marked = left.join(hot, on, "left")
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    left_salted = left_marked.withColumn(
-        "_salt", F.coalesce(F.pmod(row_hash, F.col("_buckets")), F.lit(0)).cast("int")
-    ).drop("_buckets")
-
-    right_marked = right.join(hot, on, "left")
-    right_salted = right_marked.withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1))
-                  .otherwise(F.array(F.lit(0)))),
-    ).drop("_buckets")
-
-    return left_salted.join(right_salted, on + ["_salt"], how).drop("_salt")
+    left_parts = left.join(hot, on, "left").withColumn(
+        "_part", F.coalesce(F.pmod(row_hash, F.col("_parts")), F.lit(0))).drop("_parts")
+    all_parts = F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1)
+    right_parts = right.join(hot, on, "left").withColumn("_part", F.explode(all_parts)).drop("_parts")
+    return left_parts.join(right_parts, on + ["_part"], how).drop("_part")

@@ -16,6 +16,8 @@ from deedlink.functions import malformed_reason, quoted_fields, transfer_date
 from deedlink.plans.staging import STAGED_FILE_ROWS, stage_sales
 from deedlink.session import work_dir
 from deedlink.sinks.files import write_parquet_chunked
+from deedlink.sinks.intermediate import stored
+from deedlink.sinks.merged import DELETED, MergedTable
 from deedlink.sources.tables import read_table
 from deedlink.sources.updates import parse_update_lines, quarantine_update_lines
 
@@ -115,11 +117,17 @@ def parsed_updates_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_update_lines(_updates(spark, data_dir))
 
 
-def parse_update_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly update lines parsed into the 16 sale fields; malformed lines left out."""
+def accepted_updates(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
+    """Well-formed update lines as sale fields; the others go to the side table ``side_dir`` with their reason."""
+    quarantine_update_lines_job(spark, data_dir, side_dir)
     return parsed_updates_from_tables(spark, data_dir)
 
 
+def parse_update_lines_job(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
+    """Monthly update lines parsed into the 16 sale fields; malformed lines are set aside."""
+    return accepted_updates(spark, data_dir, side_dir)
+
+
 def quarantine_update_lines_job(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
     """Malformed lines with their reason, written to a side table and returned."""
     side_dir = side_dir or work_dir(spark, "quarantine")
@@ -127,9 +135,20 @@ def quarantine_update_lines_job(spark: SparkSession, data_dir: str, side_dir: st
     return spark.read.parquet(side_dir)
 
 
-def validate_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every published field rule each distinct sale record breaks."""
-    return broken_rules(read_table(spark, data_dir, "price_paid"))
+def validate_sales_job(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
+    """Every published field rule each distinct sale record breaks.
+
+    The records themselves go to ``side_dir``/rejected, all others to
+    ``side_dir``/loadable, repeated deliveries once.
+    """
+    side_dir = side_dir or work_dir(spark, "validated-sales")
+    sales = read_table(spark, data_dir, "price_paid").select(*SALE_COLUMNS)
+    broken = stored(broken_rules(sales), "broken-rules")
+    ids = broken.select(SALE_ID).distinct()
+    sales = sales.distinct()
+    sales.join(ids, SALE_ID, "left_semi").write.mode("overwrite").parquet(f"{side_dir}/rejected")
+    sales.join(ids, SALE_ID, "left_anti").write.mode("overwrite").parquet(f"{side_dir}/loadable")
+    return broken
 
 
 def dedupe_sales_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +156,26 @@ def dedupe_sales_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_paid").select(*SALE_COLUMNS).distinct()
 
 
-def current_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale history with the monthly additions, changes and deletions applied."""
-    return current_sales(read_table(spark, data_dir, "price_paid"), parsed_updates_from_tables(spark, data_dir))
+def sale_changes(parsed_updates: DataFrame) -> DataFrame:
+    """The last change of each sale in each release, as ``MergedTable.merge`` takes it."""
+    events = parsed_updates.filter(F.col(SALE_STATUS).isin("A", "C", "D"))
+    last = events.groupBy("release_month", SALE_ID).agg(
+        F.max_by(F.struct(*SALE_COLUMNS), F.col("line_id")).alias("_r"))
+    return last.select("release_month", "_r.*", (F.col("_r")[SALE_STATUS] == "D").alias(DELETED))
+
+
+def current_sales_job(spark: SparkSession, data_dir: str, table: MergedTable | None = None,
+                      side_dir: str | None = None) -> DataFrame:
+    """The sale table after merging the monthly additions, changes and deletions by transaction id.
+
+    A new ``table`` starts from the sale history; releases that it has merged
+    already are skipped. Malformed lines go to ``side_dir``.
+    """
+    if table is None:
+        table = MergedTable(work_dir(spark, "current-sales"), SALE_ID)
+        table.create(read_table(spark, data_dir, "price_paid").select(*SALE_COLUMNS).distinct())
+    table.merge(sale_changes(accepted_updates(spark, data_dir, side_dir)))
+    return table.read(spark)
 
 
 def conflicting_transaction_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +197,7 @@ def stage_monthly_sales_job(spark: SparkSession, data_dir: str, staged_dir: str
     """Parse the monthly lines, keep the in-scope sales and stage them as text
     Parquet, replacing the previous monthly staging at ``staged_dir``."""
     staged_dir = staged_dir or work_dir(spark, "staged-monthly")
-    staged = stage_sales(parsed_updates_from_tables(spark, data_dir))
+    staged = stage_sales(accepted_updates(spark, data_dir))
     write_parquet_chunked(staged, staged_dir, STAGED_FILE_ROWS)
     return spark.read.parquet(staged_dir)
 

@@ -36,6 +36,7 @@ from deedlink.plans.staging import (
     staged_sales_from_tables,
 )
 from deedlink.operators.lookup import checked_broadcast
+from deedlink.sinks.intermediate import stored
 from deedlink.sources.tables import read_table
 
 KEY = "key"
@@ -53,11 +54,15 @@ def with_certificate_key(certificates: DataFrame, name: str = KEY) -> DataFrame:
 
 
 def area_lookup(staged_certificates: DataFrame) -> DataFrame:
-    """One row per certificate key: the largest area (unreadable counts as 0)."""
+    """One row per certificate key: the largest area (unreadable counts as 0).
+
+    The lookup is stored, so that joins to it can be split at a key that very
+    many sales share.
+    """
     keyed = staged_certificates.select(
         address_key(*CERTIFICATE_KEY_PARTS).alias(KEY),
         parse_area_or_zero(F.col(AREA)).alias(AREA))
-    return keyed.groupBy(KEY).agg(F.max(AREA).alias(AREA))
+    return stored(keyed.groupBy(KEY).agg(F.max(AREA).alias(AREA)), "area-lookup")
 
 
 def link_sales(staged_sales: DataFrame, lookup: DataFrame) -> DataFrame:

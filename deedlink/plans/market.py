@@ -99,7 +99,7 @@ def repeat_sales(sales: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.col("_prev.price").alias("previous_price"),
         "price",
         F.date_diff("sale_date", F.col("_prev.date")).alias("days_held"),
-        (F.col("price") / F.col("_prev.price")).alias("ratio"),
+        F.try_divide("price", F.col("_prev.price")).alias("ratio"),
         *carry)
 
 

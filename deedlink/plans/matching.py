@@ -23,7 +23,7 @@ from deedlink.functions import (
     transfer_date,
 )
 from deedlink.functions.text import trim_white
-from deedlink.operators.lookup import anti_unmatched, semi_allowlist
+from deedlink.operators.lookup import anti_unmatched, checked_broadcast, semi_allowlist
 from deedlink.operators.ordered import previous_in_group
 from deedlink.operators.skew import salted_join
 from deedlink.plans.linking import (
@@ -41,8 +41,9 @@ from deedlink.plans.staging import (
     staged_certificates_from_tables,
     staged_sales_from_tables,
 )
-from deedlink.session import ensure_checkpoint_dir, work_dir
+from deedlink.session import work_dir
 from deedlink.sinks.files import append_log_lines, read_csv_folder, write_csv_files
+from deedlink.sinks.intermediate import stored
 from deedlink.sources.tables import read_table
 from deedlink.plans.linking import (
     AREA_LOOKUP_SQL,
@@ -107,14 +108,11 @@ def inspect_unmatched(unmatched: DataFrame, staged_certificates: DataFrame, look
     """Each unmatched sale beside every distinct certificate key of its postcode.
 
     The join is on postcode, and one postcode can hold a large share of all
-    sales, so hot postcodes are salted (see ``operators.skew``).
+    sales and certificates, so hot postcodes are split (see ``operators.skew``).
     """
-    ensure_checkpoint_dir(unmatched.sparkSession)
-    # The narrow set of unmatched sales is used twice (hot postcodes, then the
-    # join), so it is materialized once in the shared checkpoint folder.
-    sales = unmatched.select(SALE_ID, F.col(KEY).alias("sale_key"),
-                             compact_postcode("POSTCODE").alias("_pc")).distinct().checkpoint(eager=True)
-    candidates = postcode_candidates(staged_certificates, lookup)
+    sales = stored(unmatched.select(SALE_ID, F.col(KEY).alias("sale_key"),
+                                    compact_postcode("POSTCODE").alias("_pc")).distinct(), "unmatched-sales")
+    candidates = stored(postcode_candidates(staged_certificates, lookup), "postcode-candidates")
     joined = salted_join(sales, candidates, ["_pc"], "left")
     return joined.select(SALE_ID, "sale_key", "candidate_key", F.col("candidate_area").cast("int"))
 
@@ -124,46 +122,52 @@ def inspect_unmatched(unmatched: DataFrame, staged_certificates: DataFrame, look
 NEAR_DISTANCE = 4
 
 
-def nearest_keys(inspected: DataFrame, near: int = NEAR_DISTANCE) -> DataFrame:
-    """Per sale, the candidate keys at the smallest Levenshtein distance (ties kept).
+def nearest_keys(pairs: DataFrame, near: int = NEAR_DISTANCE) -> DataFrame:
+    """Per address (``sale_key``, ``_pc``), the candidate keys at the smallest Levenshtein distance, ties kept.
 
-    Distances are first computed with a bound: a sale with any candidate
-    within ``near`` has its exact minimum among those, so only sales with no
+    Distances are first computed with a bound: an address with any candidate
+    within ``near`` has its exact minimum among those, so only addresses with no
     candidate that close get full distances. The result is exact either way.
     """
-    # Distances are CPU-heavy per pair, so the pairs are spread by sale over the
-    # session's shuffle partitions (an explicit count that adaptive execution
-    # does not merge); the per-sale windows below reuse that partitioning.
-    spread = int(inspected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (inspected.filter(F.col("candidate_key").isNotNull())
-             .select(SALE_ID, "sale_key", "candidate_key")
-             .repartition(spread, SALE_ID)
-             .withColumn("_bounded", F.levenshtein("sale_key", "candidate_key", near)))
-    per_sale = Window.partitionBy(SALE_ID)
-    close = F.min(F.when(F.col("_bounded") >= 0, F.col("_bounded"))).over(per_sale)
-    with_close = pairs.withColumn("_close", close)
+    measured = pairs.withColumn("_bounded", F.levenshtein("sale_key", "candidate_key", near))
+    per_address = Window.partitionBy("sale_key", "_pc")
+    close = F.min(F.when(F.col("_bounded") >= 0, F.col("_bounded"))).over(per_address)
     distance = (F.when(F.col("_close").isNotNull(), F.when(F.col("_bounded") >= 0, F.col("_bounded")))
                 .otherwise(F.levenshtein("sale_key", "candidate_key")))
-    measured = with_close.withColumn("distance", distance)
+    measured = measured.withColumn("_close", close).withColumn("distance", distance)
     # rank() keeps every candidate tied at the minimum; filtering on the rank
     # (not on distance equality) keeps the optimizer from recomputing the
     # distance inside the filter.
-    ranked = measured.withColumn("_rank", F.rank().over(per_sale.orderBy(F.col("distance").asc_nulls_last())))
+    ranked = measured.withColumn("_rank", F.rank().over(per_address.orderBy(F.col("distance").asc_nulls_last())))
     return (ranked.filter((F.col("_rank") == 1) & F.col("distance").isNotNull())
-            .select(SALE_ID, "sale_key", "candidate_key", "distance"))
+            .select("sale_key", "_pc", "candidate_key", "distance"))
+
+
+def nearest_certificate_keys(unmatched: DataFrame, staged_certificates: DataFrame, lookup: DataFrame) -> DataFrame:
+    """For each unmatched sale, the same-postcode certificate keys closest to its key.
+
+    The distance depends only on the address, so it is computed once for each
+    distinct address, however often that was sold.
+    """
+    sales = stored(unmatched.select(SALE_ID, F.col(KEY).alias("sale_key"),
+                                    compact_postcode("POSTCODE").alias("_pc")).distinct(), "unmatched-sales")
+    addresses = stored(sales.select("sale_key", "_pc").filter("_pc IS NOT NULL").distinct(), "unmatched-addresses")
+    candidates = stored(postcode_candidates(staged_certificates, lookup).select("_pc", "candidate_key"),
+                        "postcode-candidates")
+    nearest = stored(nearest_keys(salted_join(addresses, candidates, ["_pc"])), "nearest-keys")
+    return sales.join(nearest, ["sale_key", "_pc"]).select(SALE_ID, "sale_key", "candidate_key", "distance")
 
 
 def town_suffix_lookup(staged_sales: DataFrame, staged_certificates: DataFrame) -> DataFrame:
     """Second-pass lookup: certificate addresses whose text after the last comma
     is a sale town, keyed without that trailing part; largest area per key."""
-    towns = staged_sales.select(F.lower(trim_white("TOWN_CITY")).alias("_town")).distinct()
+    towns = stored(staged_sales.select(F.lower(trim_white("TOWN_CITY")).alias("_town")).distinct(), "sale-towns")
     with_comma = staged_certificates.filter(F.col("ADDRESS").contains(","))
     tail = F.lower(trim_white(F.substring_index("ADDRESS", ",", -1)))
-    tagged = with_comma.withColumn("_town", tail).join(towns, "_town", "left_semi")
+    tagged = with_comma.withColumn("_town", tail).join(checked_broadcast(towns), "_town", "left_semi")
     trimmed = F.regexp_replace("ADDRESS", ",[^,]*$", "")
-    return (tagged.select(address_key(trimmed, "POSTCODE").alias(KEY),
-                          parse_area_or_zero(AREA).alias(AREA))
-            .groupBy(KEY).agg(F.max(AREA).alias("_second_area")))
+    return stored(tagged.select(address_key(trimmed, "POSTCODE").alias(KEY), parse_area_or_zero(AREA).alias(AREA))
+                  .groupBy(KEY).agg(F.max(AREA).alias("_second_area")), "town-suffix-lookup")
 
 
 def second_pass_match(staged_sales: DataFrame, staged_certificates: DataFrame) -> DataFrame:
@@ -297,7 +301,7 @@ def unmatched_reasons(staged_sales: DataFrame, staged_certificates: DataFrame, n
     unmatched = unmatched_sales(staged_sales, lookup)
     sales = unmatched.select(SALE_ID, KEY, "POSTCODE").distinct()
     second = town_suffix_lookup(staged_sales, staged_certificates).select(KEY, F.lit(True).alias("_second"))
-    nearest = (nearest_keys(inspect_unmatched(unmatched, staged_certificates, lookup))
+    nearest = (nearest_certificate_keys(unmatched, staged_certificates, lookup)
                .groupBy(SALE_ID).agg(F.min("distance").alias("nearest_distance")))
     joined = sales.join(second, KEY, "left").join(nearest, SALE_ID, "left")
     reason = (F.when(F.col("POSTCODE").isNull(), F.lit("no_postcode"))
@@ -333,8 +337,9 @@ def match_rate_log_job(spark: SparkSession, data_dir: str, run_at: dt.datetime |
     """The run-log line for this load; appended to ``log_dir`` (earlier lines kept)."""
     run_at = run_at or dt.datetime.now()
     log_dir = log_dir or work_dir(spark, "run-log")
-    rate = match_rate(_linked(spark, data_dir))
-    row = rate.select(F.date_trunc("second", F.lit(run_at)).alias("run_at"), "rate")
+    rate = match_rate(_linked(spark, data_dir)).first()["rate"]
+    row = spark.range(1).select(F.date_trunc("second", F.lit(run_at)).alias("run_at"),
+                                F.lit(rate).cast("double").alias("rate"))
     row = row.withColumn("line", metric_line("run_at", "rate"))
     append_log_lines(spark, row.select("line"), log_dir)
     return row
@@ -382,7 +387,10 @@ def inspect_unmatched_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_certificate_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unmatched sale, the same-postcode certificate keys closest by edit distance."""
-    return nearest_keys(inspect_unmatched_job(spark, data_dir))
+    certs = staged_certificates_from_tables(spark, data_dir)
+    lookup = area_lookup(certs)
+    unmatched = unmatched_sales(staged_sales_from_tables(spark, data_dir), lookup)
+    return nearest_certificate_keys(unmatched, certs, lookup)
 
 
 def second_pass_match_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ same write) are recorded for range reads.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -19,12 +20,13 @@ from pyspark.sql import types as T
 
 from deedlink.domain import ENRICHED_COLUMNS, ROW_ID, SALE_ID
 from deedlink.functions import metric_line
-from deedlink.operators.ordered import id_bounds, with_dense_ids
-from deedlink.plans.feed import current_sales, parsed_updates_from_tables
+from deedlink.operators.ordered import id_bounds, with_dense_ids, with_file_ids
+from deedlink.plans.feed import accepted_updates, sale_changes
 from deedlink.plans.linking import area_lookup, decode_and_type, enrich_sales, link_sales
 from deedlink.plans.staging import (
     STAGED_CERTIFICATE_SCHEMA,
     STAGED_FILE_ROWS,
+    in_scope,
     stage_sales,
     staged_certificates_from_tables,
     staged_sales_from_tables,
@@ -38,6 +40,7 @@ from deedlink.sinks.files import (
     write_parquet_by_dataset,
     write_parquet_chunked,
 )
+from deedlink.sinks.merged import DELETED, RELEASE, MergedTable
 from deedlink.sinks.warehouse import (
     Warehouse,
     fresh_bounds,
@@ -53,6 +56,7 @@ from deedlink.plans.linking import ENRICHED_SALES_SQL, STAGED_CERTIFICATES_SQL,
 # Every exported column is text.
 EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ENRICHED_COLUMNS + [ROW_ID]])
 RANGE_PARTITIONS = 100
+METRICS_SCHEMA = "run_at timestamp, matched bigint, total bigint, rate double, seconds double"
 
 
 @dataclass
@@ -71,12 +75,13 @@ class LoadPaths:
     staging: str
     run_log: str
     bounds: str
+    metrics: str
     export: str | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, export: bool = True) -> "LoadPaths":
         root = work_dir(spark, "load")
-        return cls(f"{root}/staging", f"{root}/run-log", f"{root}/bounds",
+        return cls(f"{root}/staging", f"{root}/run-log", f"{root}/bounds", f"{root}/metrics",
                    f"{root}/export" if export else None)
 
 
@@ -94,17 +99,19 @@ def load_sales(spark: SparkSession, staged_sales: DataFrame, staged_certificates
                warehouse: Warehouse, mode: str, paths: LoadPaths,
                run_at: dt.datetime | None = None) -> LoadResult:
     """Enrich, number and write the sales to ``warehouse`` with ``mode``
-    'overwrite' (replace) or 'append'; then log the match rate, record the
-    table's id bounds and, when ``paths.export`` is set, export the table."""
+    'overwrite' (replace) or 'append'; then log the match rate, add a row to
+    the run metrics, record the table's id bounds and, when ``paths.export`` is
+    set, export the table. ``staged_sales`` must be read from Parquet as it is,
+    since its rows are numbered by their places in the files."""
     run_at = run_at or dt.datetime.now()
+    started = time.monotonic()
     existing_min, start = None, 0
     if mode == "append" and table_exists(spark, warehouse):
         existing_min, existing_max = fresh_bounds(spark, warehouse, ROW_ID)
         start = 0 if existing_max is None else int(existing_max) + 1
 
-    linked = link_sales(staged_sales, area_lookup(staged_certificates))
-    flagged = linked.withColumn("_is_match", F.col("matched_area").isNotNull())
-    numbered = with_dense_ids(flagged, ROW_ID, start)
+    linked = link_sales(with_file_ids(staged_sales, ROW_ID, start), area_lookup(staged_certificates))
+    numbered = linked.withColumn("_is_match", F.col("matched_area").isNotNull())
     observation = Observation(f"load-{uuid.uuid4().hex[:8]}")
     observed = numbered.observe(
         observation,
@@ -124,6 +131,8 @@ def load_sales(spark: SparkSession, staged_sales: DataFrame, staged_certificates
     line_row = spark.range(1).select(
         metric_line(F.date_trunc("second", F.lit(run_at)), F.lit(rate).cast("double")).alias("line"))
     append_log_lines(spark, line_row, paths.run_log)
+    spark.createDataFrame([(run_at, matched, total, rate, time.monotonic() - started)], METRICS_SCHEMA).coalesce(
+        1).write.mode("append").parquet(paths.metrics)
 
     spark.createDataFrame([(min_index, max_index)], "MIN_INDEX bigint, MAX_INDEX bigint").write.mode(
         "overwrite").parquet(paths.bounds)
@@ -167,21 +176,6 @@ def compact_export(spark: SparkSession, export_dir: str, out_dir: str, n: int =
     return read_csv_folder(spark, out_dir, EXPORT_SCHEMA)
 
 
-def merge_current(spark: SparkSession, enriched_current: DataFrame, warehouse_root: str) -> DataFrame:
-    """Replace the enriched table by a new version keyed by transaction id.
-
-    Each merge writes a new, uniquely named version folder (copy on write), then a
-    marker naming it, so readers never see a half-written table and the
-    version being read is never overwritten.
-    """
-    version = uuid.uuid4().hex[:12]
-    path = f"{warehouse_root}/v-{version}"
-    enriched_current.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(version,)], "version string").write.mode("append").json(
-        f"{warehouse_root}/_versions")
-    return spark.read.parquet(path)
-
-
 # --- jobs over a data folder -------------------------------------------------
 
 def _derby_warehouse(name: str) -> Warehouse:
@@ -203,7 +197,7 @@ def full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse,
 def monthly_append(spark: SparkSession, data_dir: str, warehouse: Warehouse,
                    paths: LoadPaths) -> LoadResult:
     """Append every in-scope record of the monthly lines, status not read."""
-    monthly = stage_sales(parsed_updates_from_tables(spark, data_dir))
+    monthly = stage_sales(accepted_updates(spark, data_dir))
     sales, certs = stage_inputs(spark, monthly, staged_certificates_from_tables(spark, data_dir),
                                 paths.staging)
     return load_sales(spark, sales, certs, warehouse, "append", paths)
@@ -266,12 +260,31 @@ def row_id_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_bounds(assign_row_ids_job(spark, data_dir), "row_id")
 
 
-def monthly_upsert_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table kept equal to the current sales: changed records
-    replaced, deleted ones removed, written as a new table version."""
-    current = current_sales(read_input(spark, data_dir, "price_paid"), parsed_updates_from_tables(spark, data_dir))
-    enriched = enrich_sales(stage_sales(current), staged_certificates_from_tables(spark, data_dir))
-    return merge_current(spark, enriched, work_dir(spark, "upserted"))
+def enriched_changes(parsed_updates: DataFrame, staged_certificates: DataFrame) -> DataFrame:
+    """The last change of each sale in each release, enriched as the warehouse table is.
+
+    A sale that left the staged scope counts as deleted there.
+    """
+    changes = sale_changes(parsed_updates)
+    gone = F.col(DELETED) | ~F.coalesce(in_scope(), F.lit(False))
+    linked = link_sales(changes.withColumn(DELETED, gone), area_lookup(staged_certificates))
+    return decode_and_type(linked, keep=[RELEASE, DELETED])
+
+
+def monthly_upsert_enriched_job(spark: SparkSession, data_dir: str, table: MergedTable | None = None) -> DataFrame:
+    """The enriched table after merging the monthly changes by transaction id.
+
+    A new ``table`` starts from the enriched history. Only changed sales are
+    enriched and written; releases that the table has merged already are
+    skipped, so running a month again changes nothing.
+    """
+    certificates = staged_certificates_from_tables(spark, data_dir)
+    if table is None:
+        table = MergedTable(work_dir(spark, "upserted"), SALE_ID)
+        history = stage_sales(read_input(spark, data_dir, "price_paid")).distinct()
+        table.create(enrich_sales(history, certificates))
+    table.merge(enriched_changes(accepted_updates(spark, data_dir), certificates))
+    return table.read(spark)
 
 
 # --- expected results as DuckDB SQL, for the tests -------------------------

@@ -28,15 +28,20 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # A text no file holds: unquoted nothing is then null, and quoted nothing an empty text.
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "mode": "FAILFAST",
 }
 
 
 def write_parquet_chunked(df: DataFrame, path: str, max_rows: int, mode: str = "overwrite") -> None:
     """Write Parquet files of at most ``max_rows`` rows each; ``mode='overwrite'``
-    replaces what an earlier run staged at ``path``."""
-    df.write.mode(mode).option("maxRecordsPerFile", max_rows).parquet(path)
+    replaces what an earlier run staged at ``path``.
+
+    Rows are rebalanced first, so that no task without rows writes an empty file.
+    """
+    df.hint("rebalance").write.mode(mode).option("maxRecordsPerFile", max_rows).parquet(path)
 
 
 def write_parquet_by_dataset(df: DataFrame, path: str, max_rows: int, mode: str = "overwrite",

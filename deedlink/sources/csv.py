@@ -8,13 +8,10 @@ Spark from splitting a file, so it is off unless asked for.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlink.domain import SALE_SCHEMA
-from deedlink.functions import file_stem
 
 QUOTING = {"quote": '"', "escape": '"'}
 
@@ -57,13 +54,3 @@ def read_csv_datasets(spark: SparkSession, files: DataFrame, multi_line: bool =
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
     return out
-
-
-def dataset_of_file(path_col: str = "path") -> F.Column:
-    """'<family>-<year>' from an archive file path such as .../domestic-2023.zip."""
-    return file_stem(F.element_at(F.split(F.col(path_col), "/"), -1))
-
-
-def required_columns_present(header: Sequence[str], required: Sequence[str]) -> list[str]:
-    """Required column names missing from a header (empty when none are)."""
-    return [c for c in required if c not in header]

@@ -1,19 +1,23 @@
 """Fetching published files to shared storage, many at a time on the executors.
 
 Each task streams its URLs to files in a destination folder in fixed-size
-chunks, so no file is held in memory. The destination must be a folder every
-executor can write (a shared mount); ``file:`` prefixes are accepted.
+chunks, so no file is held in memory. The destination is a folder of any store
+that Arrow can write (``hdfs:``, ``s3:``, ``gs:``, or a mount every executor
+has); a store it does not know is an error, never a local folder. A file gets
+its name only when it is complete.
 """
 
 from __future__ import annotations
 
 import base64
-import os
+import posixpath
 import shutil
 import urllib.request
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -31,24 +35,38 @@ def basic_auth_header(user: str, password: str) -> dict[str, str]:
     return {"Authorization": f"Basic {token}"}
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _inside(folder: str, name: str) -> str:
+    """The path of ``name`` in ``folder``; names that lead out of it are refused."""
+    path = posixpath.normpath(posixpath.join(folder, name))
+    if not path.startswith(posixpath.normpath(folder) + "/"):
+        raise ValueError(f"{name!r} is not a file name inside the target folder")
+    return path
+
+
+def _open_folder(dest_dir: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The store and path of a folder given as a URI or an absolute path."""
+    uri = dest_dir.replace("file:/", "file:///", 1) if dest_dir.startswith("file:/") and not dest_dir.startswith(
+        "file://") else dest_dir
+    return pyarrow.fs.FileSystem.from_uri(uri)
 
 
 def _fetcher(dest_dir: str, headers: dict[str, str], fail: bool, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dest = _local(dest_dir)
-        os.makedirs(dest, exist_ok=True)
+        store, folder = _open_folder(dest_dir)
         for frame in batches:
             out = {"url": [], "path": [], "bytes": [], "error": []}
             for url, name in zip(frame["url"], frame["name"]):
-                target = os.path.join(dest, name)
                 try:
+                    target = _inside(folder, name)
+                    store.create_dir(posixpath.dirname(target))
+                    part = f"{target}.{uuid.uuid4().hex[:8]}.part"
                     request = urllib.request.Request(url, headers=headers)
-                    with urllib.request.urlopen(request, timeout=timeout) as response, open(target, "wb") as fh:
+                    with urllib.request.urlopen(request, timeout=timeout) as response, \
+                            store.open_output_stream(part) as fh:
                         shutil.copyfileobj(response, fh, CHUNK_BYTES)
+                    store.move(part, target)
                     out["path"].append(target)
-                    out["bytes"].append(os.path.getsize(target))
+                    out["bytes"].append(store.get_file_info(target).size)
                     out["error"].append(None)
                 except Exception as exc:
                     if fail:

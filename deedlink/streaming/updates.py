@@ -26,7 +26,7 @@ from deedlink.plans.feed import current_sales
 from deedlink.plans.linking import KEY, decode_and_type, link_sales, lookup_from_tables, with_sale_key
 from deedlink.plans.staging import in_scope
 from deedlink.session import path_exists, work_dir
-from deedlink.sources.tables import read_table
+from deedlink.sources.tables import read_table, table_path
 from deedlink.sources.updates import parse_update_lines, quarantine_update_lines
 from deedlink.plans.feed import PARSED_UPDATES_SQL
 from deedlink.plans.linking import AREA_LOOKUP_SQL, sql_address_key
@@ -128,10 +128,13 @@ def compact_current_sales(spark: SparkSession, history: DataFrame, paths: Stream
     line id it includes; ``read_compacted_sales`` then applies only log rows
     after that id, so reads stop growing with the whole log's history.
     """
-    current = read_current_sales(spark, history, paths)
-    folded = spark.read.parquet(paths.output).agg(F.max("line_id").alias("line_id"))
+    # The id comes first and limits the snapshot, so changes that arrive
+    # meanwhile are left for the next reading of the log.
+    log = spark.read.parquet(paths.output)
+    folded = log.agg(F.max("line_id")).first()[0]
+    current = current_sales(history, log.filter(F.col("line_id") <= F.lit(folded)))
     current.write.mode("errorifexists").parquet(f"{snapshot_dir}/sales")
-    folded.write.mode("errorifexists").parquet(f"{snapshot_dir}/folded")
+    spark.createDataFrame([(folded,)], "line_id bigint").write.mode("errorifexists").parquet(f"{snapshot_dir}/folded")
     return spark.read.parquet(f"{snapshot_dir}/sales")
 
 
@@ -173,24 +176,18 @@ def read_match_rate(spark: SparkSession, paths: StreamPaths) -> DataFrame:
                          (F.col("_t.matched") / F.col("_t.total")).alias("rate"))
 
 
-def materialized_lookup(spark: SparkSession, lookup: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Write the area lookup once for this run and read it back, so each
-    micro-batch joins a stored table instead of re-aggregating certificates."""
-    path = f"{paths.checkpoint}/lookup"
-    lookup.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # --- jobs over a data folder -------------------------------------------------
 
-UPDATES_GLOB = "price_paid_updates*"
+def _update_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update lines of a data folder as a stream; the table may be one file or a folder of files."""
+    return read_update_stream(spark, table_path(data_dir, "price_paid_updates") + "*")
 
 
 def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the update lines of ``data_dir`` into an empty target."""
     paths = StreamPaths.fresh(spark, "incremental")
-    lines = read_update_stream(spark, data_dir, UPDATES_GLOB)
-    lookup = materialized_lookup(spark, lookup_from_tables(spark, data_dir), paths)
+    lines = _update_lines(spark, data_dir)
+    lookup = lookup_from_tables(spark, data_dir)
     incremental_refresh(spark, lines, lookup, paths)
     return spark.read.parquet(paths.output)
 
@@ -198,15 +195,17 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sale table kept from the update lines read as a stream."""
     paths = StreamPaths.fresh(spark, "current-sales")
-    log_sale_changes(spark, read_update_stream(spark, data_dir, UPDATES_GLOB), paths)
-    return read_current_sales(spark, read_table(spark, data_dir, "price_paid"), paths)
+    log_sale_changes(spark, _update_lines(spark, data_dir), paths)
+    snapshot = f"{paths.checkpoint}/snapshot"
+    compact_current_sales(spark, read_table(spark, data_dir, "price_paid"), paths, snapshot)
+    return read_compacted_sales(spark, snapshot, paths)
 
 
 def stream_match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running match rate per release month of the streamed update lines."""
     paths = StreamPaths.fresh(spark, "match-rate")
-    lookup = materialized_lookup(spark, lookup_from_tables(spark, data_dir), paths)
-    running_match_rate(spark, read_update_stream(spark, data_dir, UPDATES_GLOB), lookup, paths)
+    lookup = lookup_from_tables(spark, data_dir)
+    running_match_rate(spark, _update_lines(spark, data_dir), lookup, paths)
     return read_match_rate(spark, paths)
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from deedlink.operators.lookup import checked_broadcast, join_back_on_max, max_by_key
-from deedlink.operators.ordered import lower_median_stats, previous_in_group, with_dense_ids
+from deedlink.operators.ordered import lower_median_stats, previous_in_group, with_dense_ids, with_file_ids
 from deedlink.operators.skew import hot_keys, salted_join
 
 
@@ -23,10 +23,10 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     right = [(f"k{j}", j) for j in range(30)] + [("hot", 100), ("hot", 101), (None, 7)]
     ldf = spark.createDataFrame(left, "id int, k string")
     rdf = spark.createDataFrame(right, "k string, v int")
-    hot = hot_keys(ldf, ["k"], share=0.2, min_rows=10)
-    assert [(r["k"], r["_rows"]) for r in hot.collect()] == [("hot", 1000)]
+    # 1,000 left rows and 2 right rows of the hot key are 2,000 pairs.
+    assert [tuple(r) for r in hot_keys(ldf, rdf, ["k"], 150).collect()] == [("hot", 14)]
     for how in ("inner", "left"):
-        salted = salted_join(ldf, rdf, ["k"], how, hot=hot, rows_per_bucket=100).select("id", "k", "v")
+        salted = salted_join(ldf, rdf, ["k"], how, pairs_per_task=150).select("id", "k", "v")
         plain = ldf.join(rdf, "k", how).select("id", "k", "v")
         assert rows_of(salted) == rows_of(plain)
 
@@ -88,10 +88,10 @@ def test_group_maximum_and_join_back(spark):
 
 def test_nearest_keys_exact_with_and_without_close_candidates(spark):
     from deedlink.plans.matching import nearest_keys
-    rows = [("s1", "flat1towerqa11aa", "flat2towerqa11aa"), ("s1", "flat1towerqa11aa", "flat3towerqa11aa"),
-            ("s1", "flat1towerqa11aa", "somethingelse"), ("s2", "abc", "xyzxyzxyzxyz"),
-            ("s2", "abc", "qqqqqqqqq"), ("s3", "a", None), ("s4", "kö", "ko")]
-    df = spark.createDataFrame(rows, "TRANSACTION_UNIQUE_IDENTIFIER string, sale_key string, candidate_key string")
+    rows = [("flat1towerqa11aa", "p", "flat2towerqa11aa"), ("flat1towerqa11aa", "p", "flat3towerqa11aa"),
+            ("flat1towerqa11aa", "p", "somethingelse"), ("abc", "p", "xyzxyzxyzxyz"), ("abc", "p", "qqqqqqqqq"),
+            ("abc", "q", "abd"), ("a", "p", None), ("kö", "p", "ko")]
+    df = spark.createDataFrame(rows, "sale_key string, _pc string, candidate_key string")
     got = sorted(tuple(r) for r in nearest_keys(df, near=2).collect())
 
     def lev(a, b):
@@ -103,9 +103,17 @@ def test_nearest_keys_exact_with_and_without_close_candidates(spark):
             prev = cur
         return prev[-1]
 
-    expected = []
-    for sale in ("s1", "s2", "s4"):
-        cands = [(r[1], r[2], lev(r[1], r[2])) for r in rows if r[0] == sale and r[2] is not None]
-        best = min(d for _, _, d in cands)
-        expected += [(sale, a, b, d) for a, b, d in cands if d == best]
-    assert got == sorted(expected)
+    measured = [(*r, lev(r[0], r[2])) for r in rows if r[2] is not None]
+    best = {}
+    for key, pc, _, d in measured:
+        best[key, pc] = min(d, best.get((key, pc), d))
+    assert got == sorted(m for m in measured if m[3] == best[m[0], m[1]])
+
+
+def test_file_ids_are_gapless_over_several_files(spark, scratch):
+    spark.range(0, 1000, numPartitions=7).write.parquet(f"{scratch}/rows")
+    numbered = with_file_ids(spark.read.parquet(f"{scratch}/rows"), "rid", 42)
+    assert numbered.columns == ["id", "rid"]
+    assert sorted(r["rid"] for r in numbered.collect()) == list(range(42, 1042))
+    empty = with_file_ids(spark.read.schema("id long").parquet(f"{scratch}/rows").limit(0), "rid")
+    assert empty.count() == 0

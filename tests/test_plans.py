@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from deedlink.plans import linking, market, matching
+from deedlink.domain import SALE_COLUMNS
+from deedlink.plans import linking, market, matching, staging
+from deedlink.sinks.intermediate import stored
 
 
 def formatted(df) -> str:
@@ -18,11 +20,36 @@ def test_enrichment_plan(spark, small_dir):
     assert "SinglePartition" not in text
     assert "EqualTo(COUNTY,GREATER LONDON)" in text
     assert "GreaterThanOrEqual(DATE_OF_TRANSFER,2010-01-01)" in text
-    # The short allow-list reaches the certificate scan as an IN filter.
-    assert "In(LOCAL_AUTHORITY," in text
     joins = [line for line in text.splitlines() if "Join" in line and line.strip().startswith(("+-", ":-", "*"))]
     # One join: sales to the area lookup.
     assert len(joins) == 1 and "LeftOuter" in joins[0]
+    # The short allow-list reaches the certificate scan as an IN filter.
+    assert "In(LOCAL_AUTHORITY," in formatted(staging.staged_certificates_from_tables(spark, small_dir))
+
+
+def test_enrichment_join_is_split_at_a_hot_address(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    number = "CAST(IF(id % 10 = 0, id, 0) AS STRING)"
+    fields = {"TRANSACTION_UNIQUE_IDENTIFIER": "uuid()", "PRICE": "'1'", "DATE_OF_TRANSFER": "'2020-01-01 00:00'",
+              "POSTCODE": "'ZZ1 1AB'", "PAON": number}
+    sales = stored(spark.range(0, 60_000, numPartitions=8).selectExpr(
+        *[f"{fields.get(c, 'CAST(NULL AS STRING)')} AS {c}" for c in SALE_COLUMNS]), "skewed-sales")
+    certificates = spark.range(0, 60_000, 10).selectExpr(
+        "'d' AS dataset", "CAST(id AS STRING) AS ADDRESS", "'ZZ1 1AB' AS POSTCODE", "'50' AS TOTAL_FLOOR_AREA")
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        linked = linking.enrich_sales(sales, certificates)
+        assert linked.filter("TOTAL_FLOOR_AREA = 50").count() == 60_000
+        rows = linked.collect()
+        assert len(rows) == 60_000
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_match_rate_reads_only_key_columns(spark, small_dir):
