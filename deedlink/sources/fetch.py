@@ -43,7 +43,7 @@ def _inside(folder: str, name: str) -> str:
     return path
 
 
-def _open_folder(dest_dir: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def open_folder(dest_dir: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The store and path of a folder given as a URI or an absolute path."""
     uri = dest_dir.replace("file:/", "file:///", 1) if dest_dir.startswith("file:/") and not dest_dir.startswith(
         "file://") else dest_dir
@@ -52,7 +52,7 @@ def _open_folder(dest_dir: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 def _fetcher(dest_dir: str, headers: dict[str, str], fail: bool, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, folder = _open_folder(dest_dir)
+        store, folder = open_folder(dest_dir)
         for frame in batches:
             out = {"url": [], "path": [], "bytes": [], "error": []}
             for url, name in zip(frame["url"], frame["name"]):
