@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from deedlink.plans import catalog, feed, linking, market, matching, staging, warehouse
+from deedlink.plans import catalog, feed, linking, market, matching, register, staging, warehouse
 from deedlink.streaming import updates as streaming
 from helpers import assert_matches_sql
 
 CASES = [
+    ("property_register", register.property_register_job, register.PROPERTY_REGISTER_SQL),
+    ("sale_version_history", register.sale_version_history_job, register.SALE_VERSION_HISTORY_SQL),
+    ("rematch_new_certificates", register.rematch_new_certificates_job, register.REMATCH_NEW_CERTIFICATES_SQL),
     ("enrich_sales", linking.enrich_sales_job, linking.ENRICHED_SALES_SQL),
     ("enrich_sales_compat", linking.enrich_sales_compat_job, linking.ENRICHED_SALES_COMPAT_SQL),
     ("address_area_lookup", linking.address_area_lookup_job, linking.AREA_LOOKUP_SQL),
