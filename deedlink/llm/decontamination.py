@@ -16,8 +16,8 @@ from deedlink.sinks.intermediate import stored
 from deedlink.operators.lookup import checked_broadcast
 from deedlink.sources.tables import read_table
 
-# Words are runs of digits, letters a to z, and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of digits, letters and all characters beyond ASCII; this is what stands between them.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW_WORDS = 10
 BROADCAST_ROWS = 1_000_000
@@ -27,7 +27,7 @@ def words_of(text: Column) -> Column:
     """The words of a text in order, with A-Z (and no other letters) in lower case."""
     ascii_only = F.octet_length(text) == F.char_length(text)
     lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lowered, GAP), "")
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -109,7 +109,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     hits = found.select("key", places).distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n_hit"))
     listed = found.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))
     report = stored(hits.join(listed, "key"), "contaminated-documents")
-    counted = texts.select("key", "id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    counted = texts.select("key", "id", F.size(F.array_remove(F.split("text", GAP), "")).cast("long").alias("n_words"))
     return counted.join(report, "key", "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -7,11 +7,11 @@ import re
 
 from llm.cases import documents, no_documents, sentence, texts
 
-from deedlink.llm.decontamination import WORD, contamination, item_windows, passage_matches
+from deedlink.llm.decontamination import contamination, item_windows, passage_matches
 
 
 def words(text: str | None) -> list[str]:
-    return re.findall(WORD, "".join(c.lower() if c.isascii() else c for c in text or ""))
+    return re.findall("[0-9a-z\x80-\U0010ffff]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
 
 
 def expected(rows: list[str | None], items: list[tuple], size: int) -> list[tuple]:
