@@ -33,8 +33,15 @@ def slots_per_round(weights: Mapping[int, float], slots: int) -> dict[int, int]:
     """Whole slots for each source, at least one each, adding up to ``slots``."""
     if len(weights) > slots or any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be positive, and no more than the slots of a round")
-    total, spare = sum(weights.values()), slots - len(weights)
-    exact = {s: 1 + spare * w / total for s, w in weights.items()}
+    exact: dict[int, float] = {}
+    while True:  # sources below one slot get one, the others share what is left
+        rest = {s: w for s, w in weights.items() if s not in exact}
+        free, total = slots - len(exact), sum(rest.values())
+        small = [s for s, w in rest.items() if free * w / total < 1]
+        exact |= dict.fromkeys(small, 1.0)
+        if not small:
+            break
+    exact |= {s: free * w / total for s, w in rest.items()}
     whole = {s: int(x) for s, x in exact.items()}
     by_remainder = sorted(weights, key=lambda s: (whole[s] - exact[s], s))
     for s in by_remainder[: slots - sum(whole.values())]:
