@@ -79,8 +79,11 @@ def best_notice(block: str, wordings: tuple[tuple[str, str], ...]) -> tuple[str,
         changed = [w for pair in changes for w in " ".join(pair).split()]
         named = any(w in naming or any(c.isdigit() for c in w) or "-" in w for w in changed)
         if len(changed) <= MAY_DIFFER * n and not named:
-            found.append((len(changed) / n, -n, wording.license_id, saved, [f"{a} -> {b}" for a, b in changes]))
-    return min(found)[2:] if found else None
+            found.append((n - len(changed), saved, wording.license_id, [f"{a} -> {b}" for a, b in changes]))
+    if not found:
+        return None
+    _, saved, license_id, changes = max(found)  # the wording of which the block has most
+    return license_id, saved, changes
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

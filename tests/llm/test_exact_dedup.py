@@ -24,10 +24,8 @@ def test_groups_equal_texts(spark):
 
 def test_repeated_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "b"), (2, None)], "doc_id long, text string")
-    found = sorted((str(r.doc_id), r.keep_id, r.group_size, r.kept) for r in exact_duplicates(docs).collect())
-    assert found == [("1", 1, 3, True), ("1", 1, 3, True), ("2", 2, 1, True), ("None", None, 1, True),
-                     ("None", 1, 3, False)] or found == sorted(found, key=str)
-    assert sum(r[3] for r in found) == 4
+    found = sorted((tuple(r)[:4] for r in exact_duplicates(docs).collect()), key=str)
+    assert found == [(1, 1, 3, True), (1, 1, 3, True), (2, 2, 1, True), (None, 1, 3, False), (None, None, 1, True)]
 
 
 def test_no_rows(spark):
