@@ -6,6 +6,7 @@ import pytest
 
 from deedlink.domain import SALE_COLUMNS
 from deedlink.plans.linking import area_lookup, enrich_sales, enrich_sales_compat, link_sales
+from deedlink.plans import matching
 from deedlink.plans.matching import match_rate, second_pass_match
 from deedlink.plans.staging import stage_certificates, stage_sales
 
@@ -91,3 +92,14 @@ def test_staging_requires_the_authority_column(spark):
                                     "dataset string, LOCAL_AUTHORITY string, ADDRESS string, POSTCODE string")
     staged = stage_certificates(no_area, allowed(spark)).first()
     assert staged["TOTAL_FLOOR_AREA"] is None and staged["ADDRESS"] == "7 Mill Road"
+
+
+def test_certificates_for_address_finds_every_spelling(spark, scratch):
+    columns = ["LMK_KEY", "dataset", "LOCAL_AUTHORITY", "ADDRESS", "POSTCODE", "TOTAL_FLOOR_AREA", "LODGEMENT_DATE"]
+    rows = [("1", "d", "X", "Flat 1, Mill Tower", "ZZ1 1AB", "50", "2020-01-01"),
+            ("2", "d", "X", "FLAT 1 MILL  TOWER ", "zz11ab", None, "2021-01-01"),
+            ("2", "d", "X", "FLAT 1 MILL  TOWER ", "zz11ab", None, "2021-01-01"),
+            ("3", "d", "X", "Flat 2, Mill Tower", "ZZ1 1AB", "60", "2020-01-01"), ("4", "d", "X", None, None, None, None)]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.parquet(f"{scratch}/certificates.parquet")
+    found = matching.certificates_for_address_job(spark, scratch, "flat1milltowerzz11ab").collect()
+    assert sorted(r.LMK_KEY for r in found) == ["1", "2", "2"]
