@@ -146,8 +146,8 @@ def validate_sales_job(spark: SparkSession, data_dir: str, side_dir: str | None
     broken = stored(broken_rules(sales), "broken-rules")
     ids = broken.select(SALE_ID).distinct()
     sales = sales.distinct()
-    sales.join(ids, SALE_ID, "left_semi").write.mode("overwrite").parquet(f"{side_dir}/rejected")
-    sales.join(ids, SALE_ID, "left_anti").write.mode("overwrite").parquet(f"{side_dir}/loadable")
+    sales.join(ids, SALE_ID, "left_semi").write.parquet(f"{side_dir}/rejected")
+    sales.join(ids, SALE_ID, "left_anti").write.parquet(f"{side_dir}/loadable")
     return broken
 
 

@@ -105,10 +105,10 @@ def property_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_version_history_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Every version of every sale, stored at ``table_dir``."""
+    """Every version of every sale, stored at the new folder ``table_dir``."""
     table_dir = table_dir or work_dir(spark, "sale-versions")
     versions = sale_versions(read_table(spark, data_dir, "price_paid"), accepted_updates(spark, data_dir))
-    versions.write.mode("overwrite").parquet(table_dir)
+    versions.write.parquet(table_dir)
     return spark.read.parquet(table_dir)
 
 
