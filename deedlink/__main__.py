@@ -25,6 +25,8 @@ JOB_MODULES = [
     "deedlink.plans.market",
     "deedlink.plans.catalog",
     "deedlink.plans.warehouse",
+    "deedlink.plans.register",
+    "deedlink.plans.valuation",
     "deedlink.streaming.updates",
 ]
 

@@ -20,15 +20,20 @@ from deedlink.sinks.files import write_parquet_chunked
 from deedlink.sinks.intermediate import stored
 from deedlink.sinks.warehouse import Warehouse, fresh_bounds
 from deedlink.sources.archives import unpack_archives
-from deedlink.sources.csv import read_headerless_sales
+from deedlink.sources.csv import read_csv_datasets, read_headerless_sales
 from deedlink.sources.updates import parse_update_lines, quarantine_update_lines, read_update_file
 
 
-def load_published_files(spark: SparkSession, sales_file: str, archive_dir: str, authority_codes: DataFrame,
+def delivered_certificates(spark: SparkSession, folder: str, archives: bool = True) -> DataFrame:
+    """Certificates of a folder of ZIP archives, or of unpacked ones: a folder with a CSV file for each dataset."""
+    columns = ["LOCAL_AUTHORITY", *STAGED_CERTIFICATE_COLUMNS]
+    return unpack_archives(spark, folder, columns) if archives else read_csv_datasets(spark, folder, columns)
+
+
+def load_published_files(spark: SparkSession, sales_file: str, certificates: DataFrame, authority_codes: DataFrame,
                          warehouse: Warehouse, paths: LoadPaths) -> LoadResult:
-    """Rebuild the warehouse table from a headerless sales CSV and a folder of certificate archives."""
+    """Rebuild the warehouse table from a headerless sales CSV and ``delivered_certificates``."""
     sales = stage_sales(read_headerless_sales(spark, sales_file, multi_line=True))
-    certificates = unpack_archives(spark, archive_dir, ["LOCAL_AUTHORITY", *STAGED_CERTIFICATE_COLUMNS])
     staged = stage_certificates(certificates, allowed_authorities(authority_codes))
     return load_sales(spark, *stage_inputs(spark, sales, staged, paths.staging), warehouse, "overwrite", paths)
 

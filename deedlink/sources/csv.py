@@ -8,10 +8,14 @@ Spark from splitting a file, so it is off unless asked for.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlink.domain import SALE_SCHEMA
+from deedlink.operators.lookup import checked_broadcast
+from deedlink.sinks.intermediate import stored
 
 QUOTING = {"quote": '"', "escape": '"'}
 
@@ -33,24 +37,25 @@ def read_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(header="true", **QUOTING).option("pathGlobFilter", "part-*").csv(folder)
 
 
-def read_csv_datasets(spark: SparkSession, files: DataFrame, multi_line: bool = False) -> DataFrame:
-    """Stack the CSV files listed in ``files`` (columns ``path`` and ``header``,
-    the file's first line), aligning columns by header name.
+# More columns than any published certificate file has.
+MOST_COLUMNS = 250
+
+
+def read_csv_datasets(spark: SparkSession, root: str, columns: Sequence[str], marker: str = "LOCAL_AUTHORITY",
+                      multi_line: bool = False) -> DataFrame:
+    """Rows of the CSV files below ``root``, one folder per dataset: ``dataset`` and ``columns``, all text.
 
-    One reader runs per distinct header, so files whose columns are ordered
-    differently never mix positions; the parts are then stacked by name with
-    absent columns as null. ``dataset`` is the file's parent folder name.
-    The number of distinct headers (schema versions) is small and bounded,
-    so only that list reaches the driver.
+    Columns are found by the name in each file's own header, so their order may
+    differ; those a file lacks are null. ``marker`` is a column every file has,
+    by which its header line is told from its records.
     """
-    groups = files.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
-    parts = []
-    for group in groups:
-        part = (spark.read.options(header="true", **QUOTING).option("multiLine", str(multi_line).lower())
-                .csv(list(group["paths"]))
-                .withColumn("dataset", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)))
-        parts.append(part)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
+    fields = [f"_c{i}" for i in range(MOST_COLUMNS)]
+    lines = (spark.read.schema(", ".join(f"{c} string" for c in fields)).options(**QUOTING)
+             .option("multiLine", str(multi_line).lower()).option("recursiveFileLookup", "true").csv(root)
+             .select(F.col("_metadata.file_path").alias("file"), F.array(*fields).alias("fields")))
+    is_header = F.array_contains("fields", marker)
+    headers = stored(lines.filter(is_header).select("file", F.col("fields").alias("header")), "csv-headers")
+    rows = lines.filter(~F.coalesce(is_header, F.lit(False))).join(checked_broadcast(headers), "file")
+    return rows.select(
+        F.element_at(F.split("file", "/"), -2).alias("dataset"),
+        *[F.get("fields", (F.array_position("header", c) - 1).cast("int")).alias(c) for c in columns])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deedlink.domain import SALE_COLUMNS
 from deedlink.sources.archives import header_columns, list_files, unpack_archives
-from deedlink.sources.csv import read_csv_datasets, read_csv_parts, read_headerless_sales
+from deedlink.sources.csv import read_csv_datasets, read_csv_parts, read_csv_with_header, read_headerless_sales
 from deedlink.sources.fetch import basic_auth_header, fetch_files
 from deedlink.sources.manifest import manifest_file_names
 
@@ -41,19 +41,18 @@ def test_headerless_sales_keep_quotes_commas_and_nulls(spark, scratch):
 
 
 def test_csv_datasets_align_reordered_headers(spark, scratch):
-    files = []
-    for name, header, row in [("domestic-2020", ["LOCAL_AUTHORITY", "ADDRESS", "TOTAL_FLOOR_AREA"], ["L1", "1 A St", "50"]),
-                              ("display-2020", ["ADDRESS", "LOCAL_AUTHORITY"], ["2 B St", "L2"])]:
-        folder = os.path.join(scratch, name)
-        os.makedirs(folder)
-        path = os.path.join(folder, "certificates.csv")
-        with open(path, "w", newline="") as fh:
-            csv.writer(fh).writerows([header, row])
-        files.append(("file:" + path, ",".join(header)))
-    listing = spark.createDataFrame(files, "path string, header string")
-    rows = {r["dataset"]: r for r in read_csv_datasets(spark, listing).collect()}
-    assert rows["domestic-2020"]["ADDRESS"] == "1 A St" and rows["domestic-2020"]["LOCAL_AUTHORITY"] == "L1"
-    assert rows["display-2020"]["ADDRESS"] == "2 B St" and rows["display-2020"]["TOTAL_FLOOR_AREA"] is None
+    files = {"domestic-2020": [["LOCAL_AUTHORITY", "ADDRESS", "TOTAL_FLOOR_AREA"], ["L1", '1, "A" St', "50"], [None, "x", None]],
+             "display-2020": [["ADDRESS", "LOCAL_AUTHORITY"], ["2 B St", "L2"]], "empty-2020": [["LOCAL_AUTHORITY"]]}
+    for name, rows in files.items():
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "certificates.csv"), "w", newline="") as fh:
+            csv.writer(fh).writerows(rows)
+    found = read_csv_datasets(spark, scratch, ["LOCAL_AUTHORITY", "ADDRESS", "TOTAL_FLOOR_AREA"]).collect()
+    assert sorted((tuple(r) for r in found), key=str) == [
+        ("display-2020", "L2", "2 B St", None), ("domestic-2020", "L1", '1, "A" St', "50"),
+        ("domestic-2020", None, "x", None)]
+    one = read_csv_with_header(spark, os.path.join(scratch, "domestic-2020"))
+    assert one.columns == files["domestic-2020"][0] and one.first()["ADDRESS"] == '1, "A" St'
 
 
 def test_archives_unpack_by_header_name_and_fail_without_authority(spark, scratch):
