@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlink.domain import ROW_ID, STAGED_CERTIFICATE_COLUMNS
+from deedlink.plans.linking import area_lookup
 from deedlink.plans.staging import STAGED_FILE_ROWS, allowed_authorities, stage_certificates, stage_sales
 from deedlink.plans.warehouse import LoadPaths, LoadResult, load_sales, stage_inputs
 from deedlink.sinks.files import write_parquet_chunked
@@ -35,7 +36,8 @@ def load_published_files(spark: SparkSession, sales_file: str, certificates: Dat
     """Rebuild the warehouse table from a headerless sales CSV and ``delivered_certificates``."""
     sales = stage_sales(read_headerless_sales(spark, sales_file, multi_line=True))
     staged = stage_certificates(certificates, allowed_authorities(authority_codes))
-    return load_sales(spark, *stage_inputs(spark, sales, staged, paths.staging), warehouse, "overwrite", paths)
+    staged_sales, staged_certificates = stage_inputs(spark, sales, staged, paths.staging)
+    return load_sales(spark, staged_sales, area_lookup(staged_certificates), warehouse, "overwrite", paths)
 
 
 @dataclass(frozen=True)
@@ -55,9 +57,9 @@ REPORT_SCHEMA = ("release_month date, lines bigint, rejected bigint, out_of_scop
                  "matched bigint, rate double, table_rows bigint")
 
 
-def load_monthly_file(spark: SparkSession, path: str, release_month: dt.date, staged_certificates: DataFrame,
+def load_monthly_file(spark: SparkSession, path: str, release_month: dt.date, lookup: DataFrame,
                       warehouse: Warehouse, paths: LoadPaths, rejected_dir: str) -> MonthlyReport:
-    """Append the in-scope records of one monthly file to the warehouse table.
+    """Append the in-scope records of one monthly file, with areas from ``lookup``, to the warehouse table.
 
     Status is not read, so changes and deletions are appended like additions.
     Lines that are no records are added to ``rejected_dir`` with their reason.
@@ -68,7 +70,7 @@ def load_monthly_file(spark: SparkSession, path: str, release_month: dt.date, st
     rejected = quarantine_update_lines(lines).count()
     write_parquet_chunked(stage_sales(parse_update_lines(lines)), f"{paths.staging}/sales", STAGED_FILE_ROWS)
     staged = spark.read.parquet(f"{paths.staging}/sales")
-    result = load_sales(spark, staged, staged_certificates, warehouse, "append", paths)
+    result = load_sales(spark, staged, lookup, warehouse, "append", paths)
     lowest, highest = fresh_bounds(spark, warehouse, ROW_ID)
     rows = 0 if highest is None else highest - lowest + 1  # ids have no gaps
     return MonthlyReport(release_month, total, rejected, total - rejected - result.total, result.total,

@@ -95,10 +95,10 @@ def stage_inputs(spark: SparkSession, sales: DataFrame, certificates: DataFrame,
     return staged_sales, staged_certs
 
 
-def load_sales(spark: SparkSession, staged_sales: DataFrame, staged_certificates: DataFrame,
+def load_sales(spark: SparkSession, staged_sales: DataFrame, lookup: DataFrame,
                warehouse: Warehouse, mode: str, paths: LoadPaths,
                run_at: dt.datetime | None = None) -> LoadResult:
-    """Enrich, number and write the sales to ``warehouse`` with ``mode``
+    """Enrich from the area ``lookup``, number and write the sales to ``warehouse`` with ``mode``
     'overwrite' (replace) or 'append'; then log the match rate, add a row to
     the run metrics, record the table's id bounds and, when ``paths.export`` is
     set, export the table. ``staged_sales`` must be read from Parquet as it is,
@@ -110,7 +110,7 @@ def load_sales(spark: SparkSession, staged_sales: DataFrame, staged_certificates
         existing_min, existing_max = fresh_bounds(spark, warehouse, ROW_ID)
         start = 0 if existing_max is None else int(existing_max) + 1
 
-    linked = link_sales(with_file_ids(staged_sales, ROW_ID, start), area_lookup(staged_certificates))
+    linked = link_sales(with_file_ids(staged_sales, ROW_ID, start), lookup)
     numbered = linked.withColumn("_is_match", F.col("matched_area").isNotNull())
     observation = Observation(f"load-{uuid.uuid4().hex[:8]}")
     observed = numbered.observe(
@@ -191,7 +191,7 @@ def full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     """Stage the complete inputs and rebuild the warehouse table from them."""
     sales, certs = stage_inputs(spark, stage_sales(read_input(spark, data_dir, "price_paid")),
                                 staged_certificates_from_tables(spark, data_dir), paths.staging)
-    return load_sales(spark, sales, certs, warehouse, "overwrite", paths)
+    return load_sales(spark, sales, area_lookup(certs), warehouse, "overwrite", paths)
 
 
 def monthly_append(spark: SparkSession, data_dir: str, warehouse: Warehouse,
@@ -200,7 +200,7 @@ def monthly_append(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     monthly = stage_sales(accepted_updates(spark, data_dir))
     sales, certs = stage_inputs(spark, monthly, staged_certificates_from_tables(spark, data_dir),
                                 paths.staging)
-    return load_sales(spark, sales, certs, warehouse, "append", paths)
+    return load_sales(spark, sales, area_lookup(certs), warehouse, "append", paths)
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
