@@ -18,6 +18,7 @@ link for each member, not one for each pair.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -80,6 +81,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.where(np.isinf(lowest), EMPTY, (zeros << MANTISSA_BITS) | bits).astype("<u2")
 
 
+@functools.cache
 def chance_agreement() -> float:
     """Probability that registers of unrelated sets agree: the same leading zeros, then the same bits."""
     octaves = np.exp2(np.arange(-40.0, 8.0))
