@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedlink.domain import ROW_ID, STAGED_CERTIFICATE_COLUMNS
+from deedlink.domain import SALE_COLUMNS, STAGED_CERTIFICATE_COLUMNS
+from deedlink.functions.quoted import is_well_formed
 from deedlink.plans.linking import area_lookup
 from deedlink.plans.staging import STAGED_FILE_ROWS, allowed_authorities, stage_certificates, stage_sales
 from deedlink.plans.warehouse import LoadPaths, LoadResult, load_sales, stage_inputs
 from deedlink.sinks.files import write_parquet_chunked
-from deedlink.sinks.intermediate import stored
-from deedlink.sinks.warehouse import Warehouse, fresh_bounds
+from deedlink.sinks.warehouse import Warehouse
 from deedlink.sources.archives import unpack_archives
 from deedlink.sources.csv import read_csv_datasets, read_headerless_sales
 from deedlink.sources.updates import parse_update_lines, quarantine_update_lines, read_update_file
@@ -64,15 +64,14 @@ def load_monthly_file(spark: SparkSession, path: str, release_month: dt.date, lo
     Status is not read, so changes and deletions are appended like additions.
     Lines that are no records are added to ``rejected_dir`` with their reason.
     """
-    lines = stored(read_update_file(spark, path, release_month.isoformat()), "monthly-lines")
+    lines = read_update_file(spark, path, release_month.isoformat())
     quarantine_update_lines(lines).write.mode("append").parquet(rejected_dir)
-    total = lines.count()
-    rejected = quarantine_update_lines(lines).count()
+    total, good = lines.agg(F.count(F.lit(1)), F.count_if(is_well_formed("line", len(SALE_COLUMNS)))).first()
+    rejected = total - good
     write_parquet_chunked(stage_sales(parse_update_lines(lines)), f"{paths.staging}/sales", STAGED_FILE_ROWS)
     staged = spark.read.parquet(f"{paths.staging}/sales")
     result = load_sales(spark, staged, lookup, warehouse, "append", paths)
-    lowest, highest = fresh_bounds(spark, warehouse, ROW_ID)
-    rows = 0 if highest is None else highest - lowest + 1  # ids have no gaps
+    rows = 0 if result.max_index is None else result.max_index - result.min_index + 1  # ids have no gaps
     return MonthlyReport(release_month, total, rejected, total - rejected - result.total, result.total,
                          result.matched, result.rate, rows)
 
