@@ -22,7 +22,7 @@ import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,8 @@ BLOCK_SHINGLES = 1_000_000
 # Standard errors below the threshold at which a pair is still confirmed in full.
 MARGIN = 4.0
 BROADCAST_MEMBERS = 1_000_000
+# Full shingle sets a task holds before it passes them on.
+SETS_AT_ONCE = 256
 
 
 def scrambled(h: np.ndarray) -> np.ndarray:
@@ -119,15 +121,19 @@ def spanning_links(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -
 
 def sketched(docs: DataFrame, words: int) -> DataFrame:
     """(id, n_shingles, digest of the set, registers) for ``docs`` (id, text)."""
-    def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for i, text in zip(frame["id"], frame["text"]):
-                s = shingle_set(text, words)
-                rows.append((i, len(s), xxhash.xxh3_128_digest(s.tobytes()), registers(s).tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "digest", "registers"])
-
-    return docs.mapInPandas(sketch, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, "
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, sketches = [], [], []
+            for text in batch.column("text"):
+                s = shingle_set(text.as_py(), words)
+                sizes.append(len(s))
+                digests.append(xxhash.xxh3_128_digest(s.tobytes()))
+                sketches.append(registers(s).tobytes())
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id"), "n_shingles": pa.array(sizes, pa.int64()),
+                "digest": pa.array(digests, pa.binary()), "registers": pa.array(sketches, pa.binary())})
+
+    return docs.mapInArrow(sketch, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, "
                                     "digest binary, registers binary")
 
 
@@ -168,14 +174,16 @@ def in_blocks(members: DataFrame, group: str, blocks: Column, payload: str) -> D
 
 def linked_members(blocks: DataFrame, links: Callable[[list[bytes]], list[tuple[int, int]]]) -> DataFrame:
     """Links (a, b) between digests that ``links`` finds among the payloads of each row."""
-    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for digests, payloads in zip(frame["digests"], frame["payloads"]):
-                rows.extend((digests[i], digests[j]) for i, j in links(list(payloads)))
-            yield pd.DataFrame(rows, columns=["a", "b"])
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [], []
+            for digests, payloads in zip(batch.column("digests"), batch.column("payloads")):
+                for i, j in links(payloads.as_py()):
+                    a.append(digests[i].as_py())
+                    b.append(digests[j].as_py())
+            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
-    return blocks.mapInPandas(find, "a binary, b binary")
+    return blocks.mapInArrow(find, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -221,14 +229,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clustered = stored(clustered.join(sizes, "component").select(F.col("first").alias("id"), "component", "total"),
                        "cluster-documents")
 
-    def full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame["shingles"] = [shingle_set(t, words).tobytes() for t in frame["text"]]
-            frame["digest"] = frame["shingles"].map(xxhash.xxh3_128_digest)
-            yield frame[["digest", "component", "total", "shingles"]]
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, SETS_AT_ONCE):
+                batch = whole.slice(at, SETS_AT_ONCE)
+                sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text")]
+                yield pa.RecordBatch.from_pydict({
+                    "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+                    "component": batch.column("component"), "total": batch.column("total"),
+                    "shingles": pa.array(sets, pa.binary())})
 
     sets = texts.join(checked_broadcast(clustered, BROADCAST_MEMBERS), "id").select(
-        "text", "component", "total").mapInPandas(
+        "text", "component", "total").mapInArrow(
         full_sets, "digest binary, component binary, total long, shingles binary")
     groups = in_blocks(sets, "component", F.ceil(F.col("total") / BLOCK_SHINGLES), "shingles")
     components = stored(connected_components(linked_members(groups, lambda g: by_full_sets(g, percent))),
