@@ -20,6 +20,7 @@ from deedlink.sinks.intermediate import stored
 from deedlink.operators.lookup import checked_broadcast
 from deedlink.sources.tables import read_table
 
+# Shorter lines are compared as they are, since one character changes much of them.
 MIN_CHARS = 20
 PARTS = 16
 BROADCAST_LINES = 200_000
@@ -84,8 +85,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Adds ``n_lines`` and ``n_lines_dropped``. Earlier means a smaller id, then a
     smaller line number. An edit is one character inserted, deleted or replaced.
-    Lines of fewer than ``min_chars`` characters, such as blanks and list marks,
-    always stay. Null texts stay null with no lines; a text may end up empty.
+    Lines of fewer than ``min_chars`` characters go only if an earlier line is
+    exactly equal; blank lines always stay. Null texts stay null with no lines; a text may end up empty.
     Rows that repeat an id and its text are one document, so both keep the same
     lines; rows with a null id come first. Columns of ``docs`` with the new
     names are replaced. No rows in, no rows out.
@@ -96,11 +97,12 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
     split = F.split("text", "\n", -1)
     lines = (texts.select("id", "key", F.posexplode(split).alias("number", "line"))
-             .filter(F.char_length("line") >= min_chars)
+             .filter(F.col("line").rlike(r"(?U)\S"))
              .select("key", F.struct("id", "number").alias("place"), "line", F.unhex(F.md5("line")).alias("digest")))
     places = stored(lines.select("key", "place", "digest"), "line-places")
     first = stored(places.groupBy("digest").agg(F.min("place").alias("place")), "first-lines")
-    near = stored(earlier_within_one_edit(lines.select("digest", "line"), first), "later-lines")
+    long = lines.filter(F.char_length("line") >= min_chars).select("digest", "line")
+    near = stored(earlier_within_one_edit(long, first), "later-lines")
     fate = stored(first.join(near, "digest", "left").select(
         "digest", F.col("place").alias("first"), F.col("earliest").isNotNull().alias("late")), "line-fates")
     dropped = (places.join(fate, "digest").filter("late OR place <> first")

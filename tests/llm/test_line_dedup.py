@@ -27,10 +27,11 @@ def expected(rows: list[str | None], min_chars: int) -> list[str | None]:
             continue
         kept = []
         for line in text.split("\n"):
-            if len(line) < min_chars:
+            if not line.strip():
                 kept.append(line)
                 continue
-            if not any(within_one_edit(line, other) for other in seen):
+            if line not in seen and not any(
+                    within_one_edit(line, other) for other in seen if min(len(line), len(other)) >= min_chars):
                 kept.append(line)
             seen.append(line)
         out.append("\n".join(kept))
@@ -58,6 +59,12 @@ def test_matches_all_pairs(spark):
         len(t.split("\n")) for t in want if t]
 
 
+def test_short_lines_repeat_exactly(spark):
+    rows = ["Read more\n\n \n今日は晴れです。\nHome", "Read more\n\n \n今日は晴れです。\nHomes", "\u3000\nHome", "\u3000"]
+    found = {r.doc_id: r.text for r in without_repeated_lines(documents(spark, rows)).collect()}
+    assert [found[i] for i in range(4)] == ["Read more\n\n \n今日は晴れです。\nHome", "\n \nHomes", "\u3000", "\u3000"]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(2, "a line to keep", 1), (2, "a line to keep", 1), (None, "a line to keep", 2), (3, None, 3), (4, "", 4)],
