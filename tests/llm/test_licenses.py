@@ -8,7 +8,7 @@ import pytest
 from llm.cases import documents, no_documents, texts
 
 from deedlink.llm.license_texts import WORDINGS
-from deedlink.llm.licenses import CUE, best_notice, license_notices
+from deedlink.llm.licenses import CUE, best_notice, license_notices, notices
 
 PAIRS = tuple((name, text) for name, found in WORDINGS.items() for text in found)
 
@@ -28,6 +28,20 @@ def test_other_licences_are_not_taken_for_known_ones(text):
     assert best_notice(text, PAIRS) is None
 
 
+@pytest.mark.parametrize("text,expected", [
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+     "the following conditions\nare met:", [(0, "BSD-3-Clause")]),
+    ("Copyright (c) 2024 Jane Doe. Licensed under the MIT License.", [(29, "MIT")]),
+    ("This file is licensed under the MIT License. Its pictures are licensed under CC BY 4.0.",
+     [(13, "MIT"), (62, "CC-BY-4.0")]),
+    (" * To the extent possible under\n * law, the author has waived all copyright and related or\n"
+     " * neighboring rights to this work.", [(3, "CC0-1.0")]),
+    ("This file is not licensed under the MIT License.", []),
+])
+def test_notices_may_be_wrapped_or_start_within_a_line(text, expected):
+    assert [(at, name) for at, name, *_ in notices(text, PAIRS)] == expected
+
+
 def test_notices_in_documents(spark):
     apache = WORDINGS["Apache-2.0"][1]
     wrapped = "// " + apache.replace("except in", "except\n// in").replace("obtain a copy", "get a copy")
