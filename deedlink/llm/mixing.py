@@ -5,26 +5,30 @@ its j-th block no earlier than slot (j-1)/w and must have given it by slot j/w.
 Taking, slot by slot, the released block with the earliest deadline keeps every
 source less than one block away from its target in every prefix of the mix.
 
-Weights are whole numbers of slots in a fixed round, so one round's schedule,
-repeated, serves any number of blocks: the driver plans that round, and each
-row finds its slot by a join.
+Weights are whole numbers of slots in a round, so one round's schedule,
+repeated, serves any number of blocks: the driver plans that round, which grows
+with the number of sources only, and each row finds its slot by a join.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlink.llm.numbering import numbered
+from deedlink.operators.lookup import checked_broadcast
 from deedlink.sources.tables import read_table
 
+# A round has this many slots at least, and this many for each source.
 ROUND_SLOTS = 1_000
+SLOTS_PER_SOURCE = 16
 BLOCK_ROWS = 16
-# Sources given a weight of their own; all smaller ones are mixed as one.
-OWN_WEIGHT_SOURCES = 200
+BROADCAST_ROWS = 1_000_000
 TEMPERATURE = 0.5
 NUMBERING_CELLS = 1_024
 
@@ -49,44 +53,43 @@ def slots_per_round(weights: Mapping[int, float], slots: int) -> dict[int, int]:
     return whole
 
 
-def fair_round(shares: Mapping[int, int]) -> list[tuple[int, int, int, int, int]]:
+def fair_round(shares: Mapping[int, int]) -> Iterator[tuple[int, int, int, int, int]]:
     """One round's schedule: (source, block of the round, release, deadline, slot).
 
     With a share of n slots in a round of m, block j (from 0) is released at
     j*m/n, rounded down, and due at (j+1)*m/n, rounded up.
     """
     slots = sum(shares.values())
-    waiting: dict[int, list[tuple[int, int, int]]] = {}
-    for source, n in shares.items():
-        for j in range(n):
-            waiting.setdefault(j * slots // n, []).append((-(-(j + 1) * slots // n), source, j))
-    ready: list[tuple[int, int, int]] = []
-    out = []
+    given = dict.fromkeys(shares, 0)
+    waiting = {0: list(shares)}  # sources by the slot from which their next block may go
+    ready: list[tuple[int, int]] = []
     for slot in range(slots):
-        for block in waiting.get(slot, []):
-            heapq.heappush(ready, block)
-        due, source, j = heapq.heappop(ready)
-        out.append((source, j, j * slots // shares[source], due, slot))
-    return out
-
-
-def tempered_weights(docs: DataFrame, source_col: str = "source", temperature: float = TEMPERATURE,
-                     most: int = OWN_WEIGHT_SOURCES) -> tuple[dict[str, float], float | None]:
+        for source in waiting.pop(slot, ()):
+            heapq.heappush(ready, (-(-(given[source] + 1) * slots // shares[source]), source))
+        due, source = heapq.heappop(ready)
+        j, n = given[source], shares[source]
+        yield source, j, j * slots // n, due, slot
+        given[source] = j + 1
+        if j + 1 < n:
+            waiting.setdefault(max(slot + 1, (j + 1) * slots // n), []).append(source)
+
+
+def tempered_weights(docs: DataFrame, source_col: str = "source",
+                     temperature: float = TEMPERATURE) -> tuple[dict[str, float], float | None]:
     """Target weights proportional to each source's row count to the power ``temperature``.
 
-    Below 1 this lifts small sources. The ``most`` largest sources get a weight
-    each; the second value is that of all other rows together, None without any.
+    Below 1 this lifts small sources. The second value is the weight of the rows
+    without a source, None if there are none.
     """
-    sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
-    listed = sizes.filter("source IS NOT NULL").orderBy(F.desc("count"), "source").limit(most).collect()
-    rest = docs.count() - sum(r["count"] for r in listed)
-    return ({r["source"]: float(r["count"]) ** temperature for r in listed},
-            float(rest) ** temperature if rest else None)
+    sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).count().collect()
+    weights = {r["source"]: float(r["count"]) ** temperature for r in sizes}
+    other = weights.pop(None, None)
+    return weights, other
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float], other_weight: float | None, id_col: str = "doc_id",
                 source_col: str = "source", block_rows: int = BLOCK_ROWS,
-                round_slots: int = ROUND_SLOTS) -> DataFrame:
+                round_slots: int | None = None) -> DataFrame:
     """Add to every row its place in the mix.
 
     ``mix_block`` numbers the blocks of its source, ``mix_release`` and
@@ -97,6 +100,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], other_weight: flo
     appears once: a source that runs out leaves its slots empty and the others
     keep their order, so the target holds up to the end of the first source to
     run out. Within a source, rows are shuffled by a hash of ``id_col``.
+    Weights are rounded to whole slots, at least one, of a round of
+    ``round_slots``, which by default grows with the number of sources.
     Columns of ``docs`` with these names are replaced. No rows in, no rows out.
     """
     spark = docs.sparkSession
@@ -104,17 +109,20 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], other_weight: flo
     # Sources are numbered, so that a real source may have any name; 0 is the rest.
     number = {s: i + 1 for i, s in enumerate(sorted(weights))}
     targets = {number[s]: w for s, w in weights.items()} | ({} if other_weight is None else {0: other_weight})
+    round_slots = round_slots or max(ROUND_SLOTS, SLOTS_PER_SOURCE * len(targets))
     shares = slots_per_round(targets, round_slots) if targets else {}
-    schedule = F.broadcast(spark.createDataFrame(  # one row for each slot of a round
-        fair_round(shares), "part int, nth long, released long, due long, at long"))
-    names = F.broadcast(spark.createDataFrame(  # one row for each weight
-        [(s, n, shares[n]) for s, n in number.items()], "name string, part int, share long"))
+    plan = np.fromiter(((part, nth, at) for part, nth, _, _, at in fair_round(shares)), np.dtype((np.int64, 3)))
+    schedule = checked_broadcast(spark.createDataFrame(  # one row for each slot of a round
+        pa.table({"part": plan[:, 0], "nth": plan[:, 1], "at": plan[:, 2]})), BROADCAST_ROWS)
+    names = checked_broadcast(spark.createDataFrame(pa.table({  # one row for each weight
+        "name": pa.array(number, pa.string()), "part": pa.array(number.values(), pa.int64()),
+        "share": pa.array([shares[n] for n in number.values()], pa.int64())})), BROADCAST_ROWS)
 
     rows = docs.drop(*new).select(F.struct("*").alias("row"), F.col(source_col).cast("string").alias("name"),
                                   F.xxhash64(id_col).alias("hash"), F.col(id_col).alias("id"))
     rest = F.raise_error("a source has no target weight") if other_weight is None else F.lit(0)
     rows = rows.join(names, "name", "left").select(
-        "row", "hash", "id", F.coalesce("part", rest.cast("int")).alias("part"),
+        "row", "hash", "id", F.coalesce("part", rest.cast("long")).alias("part"),
         F.coalesce("share", F.lit(shares.get(0, 1))).alias("share"))
     cell = F.pmod("hash", F.lit(NUMBERING_CELLS)).cast("int")
     rows = numbered(rows, ["part"], cell, ["hash", "id"], "number")
@@ -123,9 +131,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], other_weight: flo
                              "before": F.floor(F.col("block") / F.col("share")) * round_slots})
     placed = rows.join(schedule, ["part", "nth"])
     slot = F.col("before") + F.col("at")
+    release = F.floor(F.col("nth") * round_slots / F.col("share"))
+    deadline = F.ceil((F.col("nth") + 1) * round_slots / F.col("share"))
     return placed.select(
-        "row.*", F.col("block").alias("mix_block"), (F.col("before") + F.col("released")).alias("mix_release"),
-        (F.col("before") + F.col("due")).alias("mix_deadline"), slot.alias("mix_slot"),
+        "row.*", F.col("block").alias("mix_block"), (F.col("before") + release).alias("mix_release"),
+        (F.col("before") + deadline).alias("mix_deadline"), slot.alias("mix_slot"),
         (slot * block_rows + F.col("number") % block_rows).alias("mix_position"))
 
 

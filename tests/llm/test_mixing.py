@@ -42,6 +42,18 @@ def test_mix_of_rows(spark):
         assert all(abs(given[s] - w * t) < 1.0001 for s, w in share.items())
 
 
+def test_each_of_many_sources_has_its_own_weight(spark):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 6_000, "big").otherwise(
+        F.concat(F.lit("site"), F.col("id") % 300)).alias("source"))
+    blocks = {(r.source, r.mix_block): r for r in mixed_documents(docs).collect()}
+    assert sum(block == 0 for _, block in blocks) == 301
+    assert len({r.mix_slot for r in blocks.values()}) == len(blocks)
+    assert all(r.mix_release <= r.mix_slot < r.mix_deadline for r in blocks.values())
+    # All sites have 20 rows, so all are due as often; the big source has sqrt(300) times their weight.
+    due = {s: r.mix_deadline for (s, block), r in blocks.items() if block == 0}
+    assert all(280 < due[s] < 340 for s in due if s != "big") and due["big"] in (18, 19, 20)
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = documents(spark, texts(groups=2))
     docs = docs.union(docs.limit(3))
