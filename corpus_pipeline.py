@@ -22,13 +22,13 @@ from deedlink.operators.lookup import checked_broadcast
 from deedlink.sources.tables import read_table
 
 SHARDS = 16
-BROADCAST_IDS = 1_000_000
+BROADCAST_KEYS = 1_000_000
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``dropped``; rows without an id stay."""
-    ids = stored(dropped.select("doc_id"), "dropped-documents")
-    return docs.join(checked_broadcast(ids, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents in ``rows`` (document, key) whose key is not in ``dropped`` (key); those without a key stay."""
+    keys = stored(dropped.select("key").distinct(), "dropped-documents")
+    return rows.join(checked_broadcast(keys, BROADCAST_KEYS), "key", "left_anti").select("document.*")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +38,25 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    return without(docs, near_duplicates(docs).filter("NOT kept"))
+    """The document with the smallest id of every group of near duplicates, and one of fully repeated rows.
+
+    Ids may be missing or repeated, so rows are told apart by a number.
+    """
+    rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("key")),
+                  "numbered-documents")
+    copies = near_duplicates(rows.select(F.struct("document.doc_id", "key").alias("id"), "document.text"), "id")
+    # Texts without words are near copies of nothing, but their rows may be repeated.
+    wordless = rows.filter(~F.coalesce("document.text", F.lit("")).rlike(r"\S"))
+    first = wordless.groupBy("document").agg(F.min("key").alias("key"))
+    repeated = wordless.select("key").join(first.select("key"), "key", "left_anti")
+    return without(rows, copies.filter("NOT kept").select("id.key").union(repeated))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).filter("contaminated"))
+    """Documents that hold no passage of a benchmark item; the text alone decides, whatever the id."""
+    rows = docs.select(F.struct("*").alias("document"), F.md5("text").alias("key"))
+    found = contamination(rows.select("key", "document.text"), read_table(spark, sf_dir, "benchmark"), "key")
+    return without(rows, found.filter("contaminated"))
 
 
 def mix_in_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

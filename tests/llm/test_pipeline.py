@@ -42,6 +42,19 @@ def test_shards_follow_the_mixed_order(spark, small_dir, scratch):
     assert all(v == sorted(v) for v in by_shard.values())
 
 
+def test_rows_without_an_id_of_their_own(spark, small_dir):
+    leak = read_table(spark, small_dir, "benchmark").filter("text IS NOT NULL").orderBy("item_id").first()["text"]
+    one, other = " ".join(f"one{i}" for i in range(30)), " ".join(f"other{i}" for i in range(30))
+    schema = "doc_id long, text string"
+    leaks = spark.createDataFrame([(None, leak), (1, leak), (1, one), (None, None)], schema)
+    kept = corpus_pipeline.drop_benchmark_text(spark, leaks, small_dir).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (None, None)]))
+    copies = spark.createDataFrame(
+        [(1, one), (1, one), (2, one), (2, other), (None, other), (None, other), (3, None), (3, None), (4, None)], schema)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, copies, small_dir).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (None, other), (3, None), (4, None)]))
+
+
 def test_stages_without_rows(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").limit(0)
     for _, stage in STAGES:
