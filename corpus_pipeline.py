@@ -53,10 +53,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item; the text alone decides, whatever the id."""
+    """Documents that hold no passage of a benchmark item, exactly or nearly; the text alone decides."""
     rows = docs.select(F.struct("*").alias("document"), F.md5("text").alias("key"))
     found = contamination(rows.select("key", "document.text"), read_table(spark, sf_dir, "benchmark"), "key")
-    return without(rows, found.filter("contaminated"))
+    return without(rows, found.filter("nearly_contaminated"))
 
 
 def mix_in_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

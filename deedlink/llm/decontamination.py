@@ -20,6 +20,8 @@ from deedlink.sources.tables import read_table
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW_WORDS = 10
+# How many places a word may be off in a near match.
+SLOP = 1
 BROADCAST_ROWS = 1_000_000
 
 
@@ -41,11 +43,12 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> Dat
 
 
 def passage_matches(docs: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
-    """(key, item, start, n): where windows of test items occur in ``docs`` (key, text).
+    """(key, item, start, n, exact): where windows of test items occur in ``docs`` (key, text).
 
     With ``slop`` 0 these are exact phrases. Otherwise each word may stand up to
     ``slop`` places before or after its own, which finds passages with words
-    inserted, dropped or swapped; one passage may then match at several starts.
+    inserted or swapped, but none that lack a word of the window; one passage may
+    then match at several starts. ``exact`` tells which matches are exact phrases.
     """
     terms = windows.select("window", "n", F.posexplode("terms").alias("offset", "term"))
     vocabulary = checked_broadcast(terms.select("term").distinct(), BROADCAST_ROWS)
@@ -84,18 +87,23 @@ def passage_matches(docs: DataFrame, windows: DataFrame, slop: int = 0) -> DataF
                 .select("key", "window", "item", "start", "n", F.posexplode("terms").alias("offset", "term"))
                 .select("*", shift).withColumn("pos", F.col("start") + F.col("offset") + F.col("shift")))
     seen = F.bit_or(F.expr("shiftleft(1L, offset)"))
+    in_place = F.bit_or(F.expr("if(shift = 0, shiftleft(1L, offset), 0L)"))
     return (expected.join(actual, ["key", "pos"]).filter("actual = term")
-            .groupBy("key", "window", "item", "start", "n").agg(seen.alias("seen"))
-            .filter("bit_count(seen) = n").select("key", "item", "start", "n"))
+            .groupBy("key", "window", "item", "start", "n").agg(seen.alias("seen"), in_place.alias("in_place"))
+            .filter("bit_count(seen) = n")
+            .select("key", "item", "start", "n", F.expr("bit_count(in_place) = n").alias("exact")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_col: str = "item_id", item_text_col: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
-    """One row per row of ``docs``: its id, ``n_words``, ``n_hit``, ``items``, ``contaminated``.
+                  item_col: str = "item_id", item_text_col: str = "text", size: int = WINDOW_WORDS,
+                  slop: int = SLOP) -> DataFrame:
+    """One row per row of ``docs``: its id, ``n_words``, ``n_hit``, ``items``, ``contaminated``, near matches.
 
     ``n_hit`` counts the words inside any exact occurrence of a window of
     ``size`` words (at most 60) of an item; ``items`` lists the items they come
-    from, sorted as text. Null and empty texts have no words and match nothing.
+    from, sorted as text. ``near_items`` and ``nearly_contaminated`` say the same of
+    windows whose words may each be up to ``slop`` places off, exact ones
+    included. Null and empty texts have no words and match nothing.
     Items without an id count as hits but are not listed. Rows that repeat an id
     are judged each by its own text. Other columns are ignored, whatever their
     names. Without items nothing is contaminated; no rows in, no rows out.
@@ -104,20 +112,25 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     windows = stored(item_windows(items, item_col, item_text_col, size), "item-windows")
-    found = stored(passage_matches(texts.select("key", "text"), windows), "occurrences")
+    found = stored(passage_matches(texts.select("key", "text"), windows, slop), "occurrences")
     places = F.explode(F.sequence(F.col("start"), F.col("start") + F.col("n") - 1)).alias("pos")
-    hits = found.select("key", places).distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n_hit"))
-    listed = found.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    report = stored(hits.join(listed, "key"), "contaminated-documents")
+    hits = found.filter("exact").select("key", places).distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n_hit"))
+    listed = found.groupBy("key").agg(
+        F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
+        F.sort_array(F.collect_set("item")).alias("near_items"))
+    report = stored(listed.join(hits, "key", "left"), "contaminated-documents")
     counted = texts.select("key", "id", F.size(F.array_remove(F.split("text", GAP), "")).cast("long").alias("n_words"))
     return counted.join(report, "key", "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        F.col("n_hit").isNotNull().alias("contaminated"))
+        F.col("n_hit").isNotNull().alias("contaminated"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
+        F.col("near_items").isNotNull().alias("nearly_contaminated"))
 
 
 def contaminated_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document comes from the benchmark's items."""
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
+                        F.size("near_items").cast("long").alias("n_near_items"), "nearly_contaminated")

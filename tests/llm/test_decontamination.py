@@ -60,6 +60,16 @@ def test_words_near_their_places_match_with_slop(spark):
     assert {r.key for r in passage_matches(docs, windows, slop=1).collect()} == {1, 2}
 
 
+def test_a_word_inserted_into_a_passage_is_a_near_match(spark):
+    words = [f"w{i}" for i in range(15)]
+    docs = spark.createDataFrame([(1, " ".join(words[:7] + ["new"] + words[7:])), (2, " ".join(words)),
+                                  (3, " ".join(words[:7]))], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: (r.n_hit, r["items"], r.contaminated, r.near_items, r.nearly_contaminated)
+             for r in contamination(docs, items).collect()}
+    assert found == {1: (0, [], False, ["5"], True), 2: (15, ["5"], True, ["5"], True), 3: (0, [], False, [], False)}
+
+
 def test_no_rows(spark):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert contamination(no_documents(spark), items).count() == 0
