@@ -15,7 +15,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +35,8 @@ SIGN = r"[\w@$!|+€]"
 TOKEN = re.compile(f"{SIGN}+")
 # At least three single signs, each parted from the next by one other character.
 SPACED = re.compile(rf"(?<!{SIGN}){SIGN}(?:[ .,*~-]{SIGN}){{2,}}(?!{SIGN})")
+# Two neighbours among such signs, which is quicker to look for.
+SINGLES = re.compile(f"[ .,*~-]{SIGN}[ .,*~-]{SIGN}(?!{SIGN})")
 DECORATION = re.compile(r"([@$!|+€])\1\1+")
 LETTERS = re.compile(r"[^\W\d_]+")
 TRIPLE = re.compile(r"(.)\1\1")
@@ -54,26 +56,29 @@ STEMS = (3, 4, 5, 6)
 # A lexicon entry occurs in this many toxic documents, and is this much likelier there (logarithm).
 MIN_TOXIC, MIN_WEIGHT = 3, 0.5
 WORST = 3
-REMEMBERED = 500_000
 
 
 def words_and_disguises(text: str | None) -> tuple[set[str], set[str]]:
     """The distinct plain words of a text, in lower case, and its distinct runs that may disguise one."""
     text = (text or "").lower().replace("_", " ")
-    words, disguised = set(), {m.group() for m in SPACED.finditer(text)}
-    for token in set(TOKEN.findall(text)):
-        if token.isalpha():
-            words.add(token)
-            if TRIPLE.search(token):
-                disguised.add(token)
+    words, disguised = set(), set()
+    for run in set(text.split()):
+        plain = run.strip(".,;:?\"()")
+        if plain.isalpha():
+            words.add(plain)
             continue
-        for part in DECORATION.sub(" ", token).split():
-            part = part.strip("!|+")
-            words.update(LETTERS.findall(part))
-            if not part.isalpha() or TRIPLE.search(part):
-                disguised.add(part)
-    return words, {d[i:i + PIECE] for d in disguised if LETTERS.search(d)
-                   for i in range(0, max(len(d) - PIECE // 2, 1), PIECE // 2)}
+        for token in TOKEN.findall(run):
+            # Three equal symbols or more are decoration.
+            for part in DECORATION.sub(" ", token).split():
+                found = LETTERS.findall(part)
+                words.update(found)
+                if found and not part.strip("!|+").isalpha():
+                    disguised.add(part.strip("!|+"))
+    if TRIPLE.search(" ".join(words)):
+        disguised.update(w for w in words if TRIPLE.search(w))
+    if SINGLES.search(text):
+        disguised.update(m.group() for m in SPACED.finditer(text) if LETTERS.search(m.group()))
+    return words, {d[i:i + PIECE] for d in disguised for i in range(0, max(len(d) - PIECE // 2, 1), PIECE // 2)}
 
 
 def lattice(disguised: str) -> list[list[tuple[str, float]]]:
@@ -120,20 +125,6 @@ def letter_runs(words: Counter) -> Counter:
     return runs
 
 
-def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Letter runs of plain words (with counts) and disguised words (without) of each batch of texts."""
-    for batch in batches:
-        words, disguises = Counter(), set()
-        for text in batch.column(0):
-            plain, disguised = words_and_disguises(text.as_py())
-            words.update(plain)
-            disguises |= disguised
-        runs = letter_runs(words)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*runs, *disguises], pa.string()), pa.array([*runs.values(), *[None] * len(disguises)], pa.int64())],
-            names=["run", "n"])
-
-
 def letter_counts(runs: DataFrame) -> DataFrame:
     """(run, n) for runs of every length up to the longest, and for each context, marked by a final '#'.
 
@@ -190,23 +181,28 @@ def entries(word: str) -> list[str]:
     return [word + " ", *[word[:k] for k in STEMS if len(word) >= k]]
 
 
-def word_weight(word: str, lexicon: dict[str, float]) -> float:
-    """The largest weight that the lexicon gives the word or a beginning of it."""
-    return max([lexicon.get(e, 0.0) for e in entries(word)])
+def worst_words(words: set[str], lexicon: dict[str, float], heads: set[str]) -> list[tuple[float, str]]:
+    """The words that weigh most, each with the largest weight that the lexicon gives it or its beginnings.
+
+    ``heads`` holds the first letters of all entries, to pass over most words quickly.
+    """
+    known = [w for w in words if w[:STEMS[0]] in heads]
+    weighed = [(max([lexicon.get(e, 0.0) for e in entries(w)]), w) for w in known]
+    return sorted([x for x in weighed if x[0]], reverse=True)[:WORST]
 
 
 def count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each half of the labelled documents: in how many toxic and other ones each lexicon entry occurs."""
     for batch in batches:
-        counts: Counter = Counter()
+        groups: dict[tuple[bool, int], Counter] = defaultdict(Counter)
         for text, toxic, half in zip(*[batch.column(i) for i in range(3)]):
             found = {e for word in words_and_disguises(text.as_py())[0] for e in entries(word)}
-            counts.update(zip(found, itertools.repeat((toxic.as_py(), half.as_py()))))
-        keys = list(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _ in keys], pa.string()), pa.array([g[0] for _, g in keys], pa.bool_()),
-             pa.array([g[1] for _, g in keys], pa.int32()), pa.array(counts.values(), pa.int64())],
-            names=["entry", "toxic", "half", "n"])
+            groups[toxic.as_py(), half.as_py()].update(found)
+        for (toxic, half), counts in groups.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(counts, pa.string()), pa.array([toxic] * len(counts), pa.bool_()),
+                 pa.array([half] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())],
+                names=["entry", "toxic", "half", "n"])
 
 
 def weights(counts: pd.DataFrame, toxic: int, other: int) -> dict[str, float]:
@@ -237,26 +233,27 @@ def fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return out
 
 
-def reader(lexicon: dict[str, float]):
-    """A UDF that gives a text's worst plain words with their weights, its number of words, and its disguised words."""
-    @F.pandas_udf("worst array<struct<weight: double, word: string>>, n_words long, disguised array<string>")
+def reader(lexicon: dict[str, float], count_letters: bool = False):
+    """A UDF that gives a text's worst plain words with their weights, its number of words, and its disguised words.
+
+    With ``count_letters``, how often letters follow each other in the plain words
+    of a whole batch of texts comes along with its last text, as ``runs``.
+    """
+    heads = {entry.strip()[:STEMS[0]] for entry in lexicon}
+
+    @F.pandas_udf("worst array<struct<weight: double, word: string>>, n_words long, disguised array<string>, "
+                  "runs array<struct<run: string, n: long>>")
     def read(texts: pd.Series) -> pd.DataFrame:
-        known: dict[str, float] = {}
-        out = []
+        out, counts = [], Counter()
         for text in texts:
             words, disguised = words_and_disguises(text)
-            bad = []
-            for word in words:
-                weight = known.get(word)
-                if weight is None:
-                    weight = known[word] = word_weight(word, lexicon)
-                if weight:
-                    bad.append((weight, word))
-            if len(known) > REMEMBERED:
-                known.clear()
-            out.append(([{"weight": w, "word": t} for w, t in sorted(bad, reverse=True)[:WORST]], len(words),
-                        list(disguised)))
-        return pd.DataFrame(out, columns=["worst", "n_words", "disguised"])
+            if count_letters:
+                counts.update(words)
+            worst = [{"weight": weight, "word": word} for weight, word in worst_words(words, lexicon, heads)]
+            out.append([worst, len(words), list(disguised), None])
+        if out:
+            out[-1][-1] = [{"run": run, "n": n} for run, n in letter_runs(counts).items()]
+        return pd.DataFrame(out, columns=["worst", "n_words", "disguised", "runs"])
     return read
 
 
@@ -306,15 +303,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     known = labels.select(F.col(id_col).alias("id"), (F.col(toxic_col) == 1).alias("toxic"))
     lexicon, coefficients = learned(texts, known)
 
-    runs = stored(texts.select("text").mapInArrow(read_texts, "run string, n long")
-                  .groupBy("run", F.col("n").isNull().alias("disguised")).agg(F.sum("n").alias("n")), "letter-runs")
-    disguises = runs.filter("disguised").select(F.col("run").alias("disguised"))
-    plain = restored_words(disguises, letter_counts(runs.filter("NOT disguised")))
+    read = stored(texts.select("id", F.xxhash64("id", "text").alias("key"), reader(lexicon, True)("text").alias("r"))
+                  .select("id", "key", "r.*"), "text-signs")
+    runs = read.select(F.explode("runs").alias("r")).groupBy("r.run").agg(F.sum("r.n").alias("n"))
+    disguises = stored(read.select(F.explode("disguised").alias("disguised")).distinct(), "disguised-words")
+    plain = restored_words(disguises, letter_counts(runs))
     judged = plain.select("disguised", reader(lexicon)("plain").alias("r")).select("disguised", "r.worst")
     bad = stored(judged.filter(F.size("worst") > 0), "disguised-insults")
 
-    read = stored(texts.select("id", F.xxhash64("id", "text").alias("key"), reader(lexicon)("text").alias("r"))
-                  .select("id", "key", "r.*"), "text-signs")
     more = (read.select("key", F.explode("disguised").alias("disguised")).distinct().join(bad, "disguised")
             .select("key", F.explode("worst").alias("w")).groupBy("key")
             .agg(F.slice(F.sort_array(F.collect_set("w"), asc=False), 1, WORST).alias("more")))
