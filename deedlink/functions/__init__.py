@@ -17,6 +17,7 @@ from deedlink.functions.formatting import metric_line
 from deedlink.functions.quoted import is_well_formed, malformed_reason, quoted_fields
 from deedlink.functions.text import (
     address_key,
+    address_numbers,
     archive_year,
     clean_label,
     compact_postcode,
@@ -27,12 +28,14 @@ from deedlink.functions.text import (
     postcode_district,
     strip_key_chars,
     top_folder,
+    trim_white,
 )
 
 __all__ = [
-    "address_key", "archive_year", "clean_label", "compact_postcode", "dataset_family",
-    "dataset_year", "decode", "decode_duration", "decode_old_new", "decode_property_type",
+    "address_key", "address_numbers", "archive_year", "clean_label", "compact_postcode",
+    "dataset_family", "dataset_year", "decode", "decode_duration", "decode_old_new", "decode_property_type",
     "file_stem", "is_well_formed", "malformed_reason", "metric_line", "parse_area",
     "parse_area_or_zero", "path_segment", "postcode_district", "price_number",
-    "quoted_fields", "strip_key_chars", "top_folder", "transfer_date", "whole_price",
+    "quoted_fields", "strip_key_chars", "top_folder", "transfer_date", "trim_white",
+    "whole_price",
 ]

@@ -55,7 +55,7 @@ def price_number(c: ColumnLike, price_type: str = "double") -> Column:
 def whole_price(c: ColumnLike) -> Column:
     """Price made only of ASCII digits as a bigint; anything else is null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def null_token(c: ColumnLike, token: str) -> Column:

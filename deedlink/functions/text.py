@@ -32,6 +32,16 @@ def address_key(*parts: ColumnLike) -> Column:
     return F.concat_ws("", *[strip_key_chars(p) for p in parts])
 
 
+def address_numbers(*parts: ColumnLike) -> Column:
+    """House and flat numbers of an address, in order: its words that hold a digit or are a single letter.
+
+    Words are parted by commas and white space (no-break spaces included) and
+    compared in lower case. An address without any gives empty text.
+    """
+    words = F.split(F.concat_ws(" ", *[_col(p) for p in parts]), r"(?U)[\s,]+")
+    return F.lower(F.array_join(F.filter(words, lambda w: w.rlike(r"[0-9]|^[A-Za-z]\z")), " "))
+
+
 def trim_white(c: ColumnLike) -> Column:
     """Remove white space at both ends, Unicode white space (such as a no-break
     space) included."""

@@ -18,10 +18,12 @@ from deedlink.functions.quoted import is_well_formed
 from deedlink.plans.linking import area_lookup
 from deedlink.plans.staging import STAGED_FILE_ROWS, allowed_authorities, stage_certificates, stage_sales
 from deedlink.plans.warehouse import LoadPaths, LoadResult, load_sales, stage_inputs
+from deedlink.sinks.datasets import DatasetTable
 from deedlink.sinks.files import write_parquet_chunked
 from deedlink.sinks.warehouse import Warehouse
 from deedlink.sources.archives import unpack_archives
 from deedlink.sources.csv import read_csv_datasets, read_headerless_sales
+from deedlink.sources.fetch import file_addresses
 from deedlink.sources.updates import parse_update_lines, quarantine_update_lines, read_update_file
 
 
@@ -40,6 +42,23 @@ def load_published_files(spark: SparkSession, sales_file: str, certificates: Dat
     return load_sales(spark, staged_sales, area_lookup(staged_certificates), warehouse, "overwrite", paths)
 
 
+def staged_certificate_table(root: str) -> DatasetTable:
+    """The table of staged certificates below ``root``, which deliveries of folders keep up to date."""
+    return DatasetTable(root, ", ".join(f"{c} string" for c in STAGED_CERTIFICATE_COLUMNS), max_file_rows=STAGED_FILE_ROWS)
+
+
+def restage_certificate_folders(spark: SparkSession, folder: str, authority_codes: DataFrame,
+                                table: DatasetTable) -> None:
+    """Stage the certificates of unpacked archives: ``<dataset>/certificates.csv`` for each dataset in ``folder``.
+
+    Only the datasets found there are replaced, with what their files now hold.
+    A file without LOCAL_AUTHORITY is an error, after which the table is as it was.
+    """
+    rows = read_csv_datasets(spark, folder, ["LOCAL_AUTHORITY", *STAGED_CERTIFICATE_COLUMNS])
+    datasets = sorted({file.rsplit("/", 2)[-2] for file in file_addresses(spark, folder, "*.csv")})
+    table.deliver(stage_certificates(rows, allowed_authorities(authority_codes)), datasets)
+
+
 @dataclass(frozen=True)
 class MonthlyReport:
     """What one monthly file held and what became of it."""

@@ -8,6 +8,9 @@ id), so it needs no ordering pass and no single task ever holds a whole file.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +31,8 @@ def sale_rules() -> dict:
     """Field rules of the published sales data, by name: each condition is true
     when a record breaks the rule."""
     return {
-        "price": ~(F.col("PRICE").rlike(r"^[0-9]{1,9}$") & (F.col("PRICE").try_cast("int") != 0)),
-        "date": ~(F.col("DATE_OF_TRANSFER").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00$")
+        "price": ~(F.col("PRICE").rlike(r"^[0-9]{1,9}\z") & (F.col("PRICE").try_cast("int") != 0)),
+        "date": ~(F.col("DATE_OF_TRANSFER").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00\z")
                   & transfer_date("DATE_OF_TRANSFER").isNotNull()),
         "postcode": F.col("POSTCODE").isNull(),
         "property_type": ~F.col("PROPERTY_TYPE").isin("D", "S", "T", "F", "O"),
@@ -143,12 +146,16 @@ def validate_sales_job(spark: SparkSession, data_dir: str, side_dir: str | None
     """
     side_dir = side_dir or work_dir(spark, "validated-sales")
     sales = read_table(spark, data_dir, "price_paid").select(*SALE_COLUMNS)
-    broken = stored(broken_rules(sales), "broken-rules")
-    ids = broken.select(SALE_ID).distinct()
-    sales = sales.distinct()
-    sales.join(ids, SALE_ID, "left_semi").write.parquet(f"{side_dir}/rejected")
-    sales.join(ids, SALE_ID, "left_anti").write.parquet(f"{side_dir}/loadable")
-    return broken
+    split_by_rules(sales, side_dir)
+    return stored(broken_rules(sales), "broken-rules")
+
+
+def split_by_rules(sales: DataFrame, side_dir: str) -> None:
+    """Write the distinct records that break a rule to ``side_dir``/rejected and all others to ``side_dir``/loadable."""
+    breaks = functools.reduce(operator.or_, [F.coalesce(rule, F.lit(True)) for rule in sale_rules().values()])
+    judged = stored(sales.distinct().withColumn("_breaks", breaks), "judged-sales")
+    judged.filter("_breaks").drop("_breaks").write.parquet(f"{side_dir}/rejected")
+    judged.filter("NOT _breaks").drop("_breaks").write.parquet(f"{side_dir}/loadable")
 
 
 def dedupe_sales_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:

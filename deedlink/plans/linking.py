@@ -36,6 +36,7 @@ from deedlink.plans.staging import (
     staged_sales_from_tables,
 )
 from deedlink.operators.lookup import checked_broadcast
+from deedlink.sinks.datasets import DatasetTable
 from deedlink.sinks.intermediate import stored
 from deedlink.sources.tables import read_table
 
@@ -65,6 +66,27 @@ def area_lookup(staged_certificates: DataFrame) -> DataFrame:
     return stored(keyed.groupBy(KEY).agg(F.max(AREA).alias(AREA)), "area-lookup")
 
 
+def update_area_lookup(table: DatasetTable, staged_certificates: DataFrame, datasets: Sequence[str]) -> None:
+    """Put the certificates of ``datasets``, as delivered now, into a lasting area lookup.
+
+    The table keeps the largest area of each key and dataset, so certificates of
+    other datasets are not read again. ``area_lookup_table`` makes such a table.
+    """
+    keyed = staged_certificates.select("dataset", address_key(*CERTIFICATE_KEY_PARTS).alias(KEY),
+                                       parse_area_or_zero(F.col(AREA)).alias(AREA))
+    table.deliver(keyed.groupBy("dataset", KEY).agg(F.max(AREA).alias(AREA)), datasets)
+
+
+def area_lookup_table(root: str) -> DatasetTable:
+    """A lasting area lookup in the folder ``root``."""
+    return DatasetTable(root, f"{KEY} string, {AREA} int")
+
+
+def read_area_lookup(spark: SparkSession, table: DatasetTable) -> DataFrame:
+    """The lookup over all datasets in ``table``, equal to ``area_lookup`` over their certificates."""
+    return stored(table.read(spark).groupBy(KEY).agg(F.max(AREA).alias(AREA)), "area-lookup")
+
+
 def link_sales(staged_sales: DataFrame, lookup: DataFrame) -> DataFrame:
     """Staged sales with their ``key`` and ``matched_area`` (null when the key has
     no certificate; 0 when it has one with no readable area)."""

@@ -25,6 +25,7 @@ from deedlink.functions import (
 from deedlink.functions.text import trim_white
 from deedlink.operators.lookup import anti_unmatched, checked_broadcast, semi_allowlist
 from deedlink.operators.ordered import previous_in_group
+from deedlink.operators.relational import drawn_with_replacement
 from deedlink.operators.skew import salted_join
 from deedlink.plans.linking import (
     AREA,
@@ -370,11 +371,9 @@ def unmatched_sample_fraction_job(spark: SparkSession, data_dir: str, target: in
 
 def sample_unmatched_job(spark: SparkSession, data_dir: str, target: int = 1000, seed: int = 3) -> DataFrame:
     """A seeded sample with replacement sized to draw about ``target`` misses."""
-    population = _unmatched(spark, data_dir)
+    population = stored(_unmatched(spark, data_dir), "unmatched-sales")
     fraction = sample_fraction(population, target).first()["fraction"]
-    if not fraction:
-        return population.limit(0)
-    return population.sample(withReplacement=True, fraction=float(fraction), seed=seed)
+    return drawn_with_replacement(population, float(fraction or 0), seed)
 
 
 def inspect_unmatched_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedlink.domain import SALE_COLUMNS, SALE_ID
+from deedlink.domain import ROW_ID, SALE_COLUMNS, SALE_ID
 from deedlink.functions import parse_area_or_zero, price_number, transfer_date
+from deedlink.operators.ordered import with_dense_ids
 from deedlink.plans.feed import (
     CURRENT_SALES_SQL,
     PARSED_UPDATES_SQL,
@@ -23,19 +24,27 @@ from deedlink.plans.linking import (
     SQL_AREA,
     STAGED_CERTIFICATES_SQL,
     STAGED_SALES_SQL,
-    area_lookup,
-    enrich_sales,
+    area_lookup_table,
+    decode_and_type,
+    link_sales,
+    read_area_lookup,
     sql_address_key,
+    update_area_lookup,
     with_certificate_key,
     with_sale_key,
 )
 from deedlink.plans.staging import allowed_authorities, stage_certificates, stage_sales
 from deedlink.session import work_dir
+from deedlink.sinks.datasets import DatasetTable
 from deedlink.sinks.intermediate import stored
 from deedlink.sinks.merged import DELETED, RELEASE, MergedTable
 from deedlink.sources.tables import read_table
 
 
+# What a history table calls the state before its first release.
+BEFORE_RELEASES = "start"
+
+
 def property_register(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     """One row per address key of any sale or certificate: its last sale, largest area and last energy rating.
 
@@ -57,16 +66,33 @@ def property_register(sales: DataFrame, certificates: DataFrame) -> DataFrame:
         F.col("_last.lodged").alias("last_lodged"), F.col("_last.rating").alias("energy_rating"))
 
 
-def sale_versions(history: DataFrame, parsed_updates: DataFrame) -> DataFrame:
-    """Every version of every sale, with the releases that brought it and ended it.
+def sale_history_table(root: str) -> DatasetTable:
+    """The table in the folder ``root`` that keeps what each release did to each sale."""
+    return DatasetTable(root, ", ".join([f"{c} string" for c in [SALE_ID, *VERSION_COLUMNS]] + [f"{DELETED} boolean"]),
+                        column="release")
+
+
+def start_history(table: DatasetTable, history: DataFrame) -> None:
+    """Record the sales as they were before the first release."""
+    rows = history.select(SALE_ID, *VERSION_COLUMNS).distinct()
+    table.deliver(rows.select("*", F.lit(False).alias(DELETED), F.lit(BEFORE_RELEASES).alias("release")), [BEFORE_RELEASES])
+
+
+def add_releases(table: DatasetTable, parsed_updates: DataFrame) -> None:
+    """Record the releases in ``parsed_updates``. One that is recorded already is replaced, so repeating it changes nothing."""
+    changes = stored(sale_changes(parsed_updates).select(
+        SALE_ID, *VERSION_COLUMNS, DELETED, F.col(RELEASE).cast("string").alias("release")), "release-changes")
+    table.deliver(changes, [r["release"] for r in changes.select("release").distinct().collect()])
+
+
+def sale_versions(recorded: DataFrame) -> DataFrame:
+    """Every version of every sale in a history table's rows, with the releases that brought it and ended it.
 
     ``valid_from`` is null for versions older than the first release and
     ``valid_to`` for current ones. Only the state after a whole release counts.
     """
-    values = F.struct(*VERSION_COLUMNS).alias("values")
-    before = history.select(SALE_ID, values).distinct().select(
-        SALE_ID, F.lit(None).cast("date").alias(RELEASE), F.lit(False).alias(DELETED), "values")
-    states = before.unionByName(sale_changes(parsed_updates).select(SALE_ID, RELEASE, DELETED, values))
+    states = recorded.select(SALE_ID, F.col("release").try_cast("date").alias(RELEASE), DELETED,
+                             F.struct(*VERSION_COLUMNS).alias("values"))
     state = F.struct(DELETED, F.when(~F.col(DELETED), F.col("values")))
     # A sale has at most one state for each release, so its window is small.
     by_sale = Window.partitionBy(SALE_ID).orderBy(F.col(RELEASE).asc_nulls_first())
@@ -104,23 +130,32 @@ def property_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_register(sales, read_table(spark, data_dir, "certificates"))
 
 
-def sale_version_history_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Every version of every sale, stored at the new folder ``table_dir``."""
-    table_dir = table_dir or work_dir(spark, "sale-versions")
-    versions = sale_versions(read_table(spark, data_dir, "price_paid"), accepted_updates(spark, data_dir))
-    versions.write.parquet(table_dir)
-    return spark.read.parquet(table_dir)
+def sale_version_history_job(spark: SparkSession, data_dir: str, table: DatasetTable | None = None) -> DataFrame:
+    """Every version of every sale after adding all releases to ``table`` (by default a new one)."""
+    if table is None:
+        table = sale_history_table(work_dir(spark, "sale-history"))
+        start_history(table, read_table(spark, data_dir, "price_paid"))
+    add_releases(table, accepted_updates(spark, data_dir))
+    return sale_versions(table.read(spark))
 
 
 def rematch_new_certificates_job(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
-    """The sales that the certificates of ``year`` give another area, updated in a table loaded without them."""
+    """The sales that the certificates of ``year`` give another area, updated in a table loaded without them.
+
+    The new certificates join the lookup of the older ones, which are not read
+    again, and changed rows keep their row ids.
+    """
     sales = stage_sales(read_table(spark, data_dir, "price_paid"))
     allowed = allowed_authorities(read_table(spark, data_dir, "authority_codes"))
     certificates = stage_certificates(read_table(spark, data_dir, "certificates"), allowed)
-    old = certificates.filter(~F.col("dataset").endswith(f"-{year}"))
+    is_new = F.col("dataset").endswith(f"-{year}")
+    known, lookups = area_lookup_table(work_dir(spark, "area-lookup")), []
+    for delivered in (certificates.filter(~is_new), certificates.filter(is_new)):
+        update_area_lookup(known, delivered, [r["dataset"] for r in delivered.select("dataset").distinct().collect()])
+        lookups.append(read_area_lookup(spark, known))
     table = MergedTable(work_dir(spark, "rematched"), SALE_ID)
-    table.create(enrich_sales(sales.distinct(), old))
-    changes = stored(area_changes(sales, area_lookup(old), area_lookup(certificates)), "area-changes")
+    table.create(with_dense_ids(decode_and_type(link_sales(sales.distinct(), lookups[0])), ROW_ID))
+    changes = stored(area_changes(sales, *lookups), "area-changes")
     rows = table.read(spark)
     updated = rows.join(changes.select(SALE_ID, "new_area"), SALE_ID).select(
         *[F.col("new_area").alias(c) if c == AREA else F.col(c) for c in rows.columns],

@@ -17,3 +17,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by_key(df: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Like ``stored``, but divided and sorted by ``key``, for a table that many joins on ``key`` share.
+
+    Such a join shuffles only its other side. There are as many buckets as the
+    session has shuffle partitions, unless told otherwise.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_dir(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return spark.table(table)

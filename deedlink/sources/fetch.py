@@ -12,14 +12,15 @@ from __future__ import annotations
 import base64
 import posixpath
 import shutil
+import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import deedlink.sources.fetch as _this
 
@@ -50,6 +51,24 @@ def open_folder(dest_dir: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri)
 
 
+def open_file(path: str) -> pyarrow.NativeFile:
+    """A file of any store that Arrow can read, given as Spark lists it. Only the parts asked for are read."""
+    store, inner = open_folder(urllib.parse.quote(path, safe=":/") if ":" in path else path)
+    return store.open_input_file(inner)
+
+
+def file_addresses(spark: SparkSession, root: str, glob: str) -> list[str]:
+    """The files below ``root`` whose names match ``glob``, empty ones included."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    return sorted(urllib.parse.unquote(f) for f in listing.load(root).inputFiles())
+
+
+def spread(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The files as a table (column ``file``) with one task for each, as far as there are cores."""
+    table = spark.createDataFrame([(f,) for f in files], "file string")
+    return table.repartitionByRange(max(min(len(files), spark.sparkContext.defaultParallelism), 1), "file")
+
+
 def _fetcher(dest_dir: str, headers: dict[str, str], fail: bool, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = open_folder(dest_dir)

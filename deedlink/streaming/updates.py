@@ -59,7 +59,8 @@ def read_update_stream(spark: SparkSession, source_dir: str, glob: str | None =
     return reader.load(source_dir)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until the query has processed what had arrived; its failure is raised."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -98,8 +99,8 @@ def incremental_refresh(spark: SparkSession, lines: DataFrame, lookup: DataFrame
                .option("checkpointLocation", f"{paths.checkpoint}/appends")
                .trigger(availableNow=True).start(paths.output))
     quarantine = _quarantine(lines, paths, "appends")
-    _run(appends)
-    _run(quarantine)
+    run_to_end(appends)
+    run_to_end(quarantine)
 
 
 def log_sale_changes(spark: SparkSession, lines: DataFrame, paths: StreamPaths) -> None:
@@ -109,8 +110,8 @@ def log_sale_changes(spark: SparkSession, lines: DataFrame, paths: StreamPaths)
                .option("checkpointLocation", f"{paths.checkpoint}/changes")
                .trigger(availableNow=True).start(paths.output))
     quarantine = _quarantine(lines, paths, "changes")
-    _run(changes)
-    _run(quarantine)
+    run_to_end(changes)
+    run_to_end(quarantine)
 
 
 def read_current_sales(spark: SparkSession, history: DataFrame, paths: StreamPaths) -> DataFrame:
@@ -163,7 +164,7 @@ def running_match_rate(spark: SparkSession, lines: DataFrame, lookup: DataFrame,
     query = (counts.writeStream.outputMode("update").foreachBatch(append_totals)
              .option("checkpointLocation", f"{paths.checkpoint}/rate")
              .trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
 
 
 def read_match_rate(spark: SparkSession, paths: StreamPaths) -> DataFrame:

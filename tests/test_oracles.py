@@ -4,8 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from deedlink.plans import catalog, feed, linking, market, matching, register, staging, warehouse
-from deedlink.streaming import updates as streaming
+from deedlink.plans import (
+    addresses,
+    catalog,
+    comparables,
+    feed,
+    linking,
+    market,
+    matching,
+    register,
+    repairs,
+    staging,
+    warehouse,
+)
+from deedlink.streaming import late_certificates, updates as streaming
 from helpers import assert_matches_sql
 
 CASES = [
@@ -76,6 +88,11 @@ CASES = [
     ("energy_rating_by_district", matching.energy_rating_by_district_job, matching.ENERGY_RATING_BY_DISTRICT_SQL),
     ("certificate_lodgement_volume", catalog.certificate_lodgement_volume_job,
      catalog.CERTIFICATE_LODGEMENT_VOLUME_SQL),
+    ("comparable_sales", comparables.comparable_sales_job, comparables.COMPARABLE_SALES_SQL),
+    ("match_beyond_postcode", addresses.match_beyond_postcode_job, addresses.MATCH_BEYOND_POSTCODE_SQL),
+    ("resolve_properties", addresses.resolve_properties_job, addresses.RESOLVE_PROPERTIES_SQL),
+    ("repair_warehouse_table", repairs.repair_warehouse_table_job, repairs.REPAIRED_ROWS_SQL),
+    ("stream_late_certificates", late_certificates.stream_late_certificates_job, late_certificates.LATE_CERTIFICATES_SQL),
     ("unmatched_reasons", matching.unmatched_reasons_job, matching.UNMATCHED_REASONS_SQL),
 ]
 
@@ -86,7 +103,8 @@ def test_query_matches_expected_sql(spark, small_dir, name, job, sql):
 
 
 @pytest.mark.parametrize("name", ["enrich_sales", "inspect_unmatched", "asof_certificate_area",
-                                  "repeat_sales", "current_sales"])
+                                  "repeat_sales", "current_sales", "comparable_sales",
+                                  "match_beyond_postcode", "resolve_properties"])
 def test_core_queries_on_larger_tables(spark, medium_dir, name):
     job, sql = {c[0]: (c[1], c[2]) for c in CASES}[name]
     assert assert_matches_sql(job(spark, medium_dir), sql, medium_dir) > 0

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from deedlink.domain import SALE_COLUMNS
 from deedlink.plans import linking, market, matching, staging
-from deedlink.sinks.intermediate import stored
+from deedlink.sinks.intermediate import stored, stored_by_key
+from deedlink.sinks.warehouse import Warehouse, bounds_query, fresh_bounds
 
 
 def formatted(df) -> str:
@@ -65,3 +66,26 @@ def test_ordered_jobs_split_hot_keys_by_month(spark, small_dir):
     assert "SinglePartition" not in text
     text = formatted(matching.asof_certificate_area_job(spark, small_dir))
     assert "_bucket" in text and "SinglePartition" not in text
+
+
+def test_lookup_stored_by_key_is_not_shuffled_again(spark, small_dir):
+    lookup = stored_by_key(linking.lookup_from_tables(spark, small_dir), "lookup", linking.KEY)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = staging.staged_sales_from_tables(spark, small_dir)
+        linked = linking.link_sales(sales, lookup)
+        assert linked.count() == sales.count()
+        text = linked._jdf.queryExecution().sparkPlan().toString()
+        assert "Bucketed: true" in text
+        assert formatted(linked).count("hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_row_id_bounds_come_from_footers(spark, scratch):
+    table = Warehouse(path=f"{scratch}/table")
+    spark.range(5, 500).toDF("__index__").write.parquet(table.path)
+    text = formatted(bounds_query(spark, table, "__index__"))
+    assert "PushedAggregation: [MIN(__index__), MAX(__index__)]" in text
+    assert fresh_bounds(spark, table, "__index__") == (5, 499)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+from deedlink.operators.relational import drawn_with_replacement
 from deedlink.plans import matching
 from helpers import canonical
 
@@ -18,6 +20,15 @@ def test_sample_size_and_membership(spark, medium_dir):
     assert list(rows.columns) == population.columns
 
 
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(3_000).selectExpr("id % 1000 AS id", "CAST(NULL AS STRING) AS note")
+    samples = [canonical(drawn_with_replacement(rows.repartition(n), 0.7, seed=5).toPandas()) for n in (4, 40)]
+    assert samples[0] == samples[1]
+    assert 1_850 <= len(samples[0]) <= 2_350 and max(Counter(samples[0]).values()) > 3
+    assert drawn_with_replacement(rows, 0.0, seed=5).count() == 0
+    assert abs(drawn_with_replacement(rows, 25.0, seed=5).count() - 75_000) < 1_500
+
+
 def test_run_log_line_matches_the_rate(spark, small_dir, scratch):
     run_at = dt.datetime(2026, 3, 4, 5, 6, 7, 890000)
     row = matching.match_rate_log_job(spark, small_dir, run_at=run_at, log_dir=f"{scratch}/log").first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 import zipfile
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deedlink.domain import SALE_COLUMNS
 from deedlink.sources.archives import header_columns, list_files, unpack_archives
-from deedlink.sources.csv import read_csv_datasets, read_csv_parts, read_csv_with_header, read_headerless_sales
+from deedlink.sources.csv import csv_records, read_csv_datasets, read_csv_parts, read_csv_with_header, read_headerless_sales
 from deedlink.sources.fetch import basic_auth_header, fetch_files
 from deedlink.sources.manifest import manifest_file_names
 
@@ -40,6 +41,46 @@ def test_headerless_sales_keep_quotes_commas_and_nulls(spark, scratch):
     assert list(rows[0].asDict()) == SALE_COLUMNS
 
 
+def test_one_file_with_line_breaks_is_read_in_splits(spark, scratch):
+    # Invented records.
+    rng = random.Random(8)
+    pieces = ["MILL", " ", "\n", "\n\n", '"', ",", "é", "'", ""]
+    rows = [[f"{{{i}}}", *["".join(rng.choices(pieces, k=rng.choice([0, 1, 3]))) for _ in range(15)]] for i in range(400)]
+    rows[200][7] = "\n".join("x" * 40 for _ in range(300))  # over several splits
+    for name, end in (("unix", "\n"), ("windows", "\r\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w", newline="", encoding="utf-8") as fh:
+            csv.writer(fh, lineterminator=end).writerows(rows)
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        try:
+            records = csv_records(spark, os.path.join(scratch, f"{name}.csv"))
+            found = read_headerless_sales(spark, os.path.join(scratch, f"{name}.csv"), multi_line=True).collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert records.filter("first").select("record").first()["record"].startswith("{0}")
+        assert sorted(map(tuple, found)) == sorted(tuple(v or None for v in row) for row in rows)
+
+
+def test_csv_datasets_keep_every_column_and_file(spark, scratch):
+    wide = [f"C{i}" for i in range(300)]
+    files = {"wide-2020": [[*wide, "POSTCODE", "LOCAL_AUTHORITY"], [*map(str, range(300)), "ZZ1 1AB", "L1"]],
+             "late 2021": [["LOCAL_AUTHORITY", "C299"], ["L2", 'a "b"\nc, '], ["L3", ""]], "empty-2020": [["LOCAL_AUTHORITY"]]}
+    for name, rows in files.items():
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "certificates.csv"), "w", newline="") as fh:
+            csv.writer(fh).writerows(rows)
+    columns = ["LOCAL_AUTHORITY", "POSTCODE", "C299"]
+    found = read_csv_datasets(spark, scratch, columns).collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("late 2021", "L2", None, 'a "b"\nc, '), ("late 2021", "L3", None, None), ("wide-2020", "L1", "ZZ1 1AB", "299")]
+    for name, text in (("other", "POSTCODE\nZZ1 1AB\n"), ("void", "")):
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "certificates.csv"), "w") as fh:
+            fh.write(text)
+        with pytest.raises(ValueError, match=f"{name}.*LOCAL_AUTHORITY"):
+            read_csv_datasets(spark, os.path.join(scratch, name), columns)
+
+
 def test_csv_datasets_align_reordered_headers(spark, scratch):
     files = {"domestic-2020": [["LOCAL_AUTHORITY", "ADDRESS", "TOTAL_FLOOR_AREA"], ["L1", '1, "A" St', "50"], [None, "x", None]],
              "display-2020": [["ADDRESS", "LOCAL_AUTHORITY"], ["2 B St", "L2"]], "empty-2020": [["LOCAL_AUTHORITY"]]}
