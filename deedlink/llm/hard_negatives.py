@@ -173,9 +173,9 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
     nothing = F.lit(None).cast("long")
     anywhere = F.array(F.struct(*[nothing.alias(c) for c in ("positive_id", "positive_score", "low", "high")]))
     nearest = stored(best_matches(rows, anchors.withColumn("windows", anywhere), True, positives), "positives")
-    score = F.col("score")
-    window = F.struct(F.col("found_id").alias("positive_id"), score.alias("positive_score"),
-                      F.ceil(score * LOW / 100).alias("low"), F.floor(score * HIGH / 100).alias("high"))
+    score = F.col("score").cast("decimal(20,0)")
+    window = F.struct(F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score"),
+                      F.ceil(score * LOW / 100).cast("long").alias("low"), F.floor(score * HIGH / 100).cast("long").alias("high"))
     windows = nearest.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(window).alias("windows"))
     found = best_matches(rows, anchors.join(windows, "id"), False, negatives)
     return found.select("anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score",
