@@ -23,9 +23,10 @@ from deedlink.llm.license_texts import WORDINGS
 from deedlink.sources.tables import read_table
 
 # Every wording has one of these; no notice starts far from one.
-CUE = r"(?i)licen[cs]e|permission|permitted|free software|mozilla public|\bcc0\b|waived all copyright"
+CUE = (r"(?i)licen[cs]e|permission|permitted|free software|mozilla public|\bcc0\b|waived all copyright|unencumbered"
+       r"|redistribution")
 # Wordings compared word by word, and the share of words that may differ.
-BEST = 4
+BEST = 6
 MAY_DIFFER = 0.15
 LEVEL = 19
 # A word, with the marks inside names and versions.
@@ -55,7 +56,7 @@ def prepared(wordings: tuple[tuple[str, str], ...]) -> tuple[list[Wording], froz
     """The wordings, and the words that tell licences apart: those that not all of a kind share."""
     ready = [Wording(license_id, text) for license_id, text in wordings]
     naming = {w for x in ready for w in words_of(x.license_id.replace("-", " "))}
-    naming |= {"lesser", "general", "apache", "mozilla", "attribution"}
+    naming |= {"lesser", "general", "affero", "library", "apache", "mozilla", "eclipse", "boost", "attribution"}
     return ready, frozenset(naming)
 
 

@@ -5,14 +5,14 @@ its j-th block no earlier than slot (j-1)/w and must have given it by slot j/w.
 Taking, slot by slot, the released block with the earliest deadline keeps every
 source less than one block away from its target in every prefix of the mix.
 
-Weights are whole numbers of slots in a round, so one round's schedule,
-repeated, serves any number of blocks: the driver plans that round, which grows
-with the number of sources only, and each row finds its slot by a join.
+The driver plans the blocks, and each row finds its slot by a join. Blocks grow
+with the data, so that their number, and with it the plan, stays bounded.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -24,54 +24,45 @@ from deedlink.llm.numbering import numbered
 from deedlink.operators.lookup import checked_broadcast
 from deedlink.sources.tables import read_table
 
-# A round has this many slots at least, and this many for each source.
-ROUND_SLOTS = 1_000
-SLOTS_PER_SOURCE = 16
+# Blocks are made larger than BLOCK_ROWS if there were more than this many.
+MOST_BLOCKS = 1 << 18
 BLOCK_ROWS = 16
 BROADCAST_ROWS = 1_000_000
 TEMPERATURE = 0.5
 NUMBERING_CELLS = 1_024
 
 
-def slots_per_round(weights: Mapping[int, float], slots: int) -> dict[int, int]:
-    """Whole slots for each source, at least one each, adding up to ``slots``."""
-    if len(weights) > slots or any(w <= 0 for w in weights.values()):
-        raise ValueError("weights must be positive, and no more than the slots of a round")
-    exact: dict[int, float] = {}
-    while True:  # sources below one slot get one, the others share what is left
-        rest = {s: w for s, w in weights.items() if s not in exact}
-        free, total = slots - len(exact), sum(rest.values())
-        small = [s for s, w in rest.items() if free * w / total < 1]
-        exact |= dict.fromkeys(small, 1.0)
-        if not small:
-            break
-    exact |= {s: free * w / total for s, w in rest.items()}
-    whole = {s: int(x) for s, x in exact.items()}
-    by_remainder = sorted(weights, key=lambda s: (whole[s] - exact[s], s))
-    for s in by_remainder[: slots - sum(whole.values())]:
-        whole[s] += 1
-    return whole
-
-
-def fair_round(shares: Mapping[int, int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """One round's schedule: (source, block of the round, release, deadline, slot).
-
-    With a share of n slots in a round of m, block j (from 0) is released at
-    j*m/n, rounded down, and due at (j+1)*m/n, rounded up.
+def fair_schedule(weights: Mapping[int, float], blocks: Mapping[int, int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """(source, block, release, deadline, slot) for all ``blocks`` of each source, in the order of their slots.
+
+    With a share of w, block j (from 0) is released at slot j/w, rounded down,
+    and due before slot (j+1)/w, rounded up. Slots in which no block is released,
+    because sources have run out, stay empty.
     """
-    slots = sum(shares.values())
-    given = dict.fromkeys(shares, 0)
-    waiting = {0: list(shares)}  # sources by the slot from which their next block may go
-    ready: list[tuple[int, int]] = []
-    for slot in range(slots):
-        for source in waiting.pop(slot, ()):
-            heapq.heappush(ready, (-(-(given[source] + 1) * slots // shares[source]), source))
-        due, source = heapq.heappop(ready)
-        j, n = given[source], shares[source]
-        yield source, j, j * slots // n, due, slot
-        given[source] = j + 1
-        if j + 1 < n:
-            waiting.setdefault(max(slot + 1, (j + 1) * slots // n), []).append(source)
+    if any(w <= 0 for w in weights.values()):
+        raise ValueError("weights must be positive")
+    total = math.fsum(weights.values())
+    every = {s: total / w for s, w in weights.items()}  # slots from one block to the next
+
+    def released(source: int, block: int) -> tuple[int, int, int]:
+        # A place that is whole but for a rounding error counts as whole.
+        return math.floor(block * every[source] * (1 + 1e-12)), source, block
+
+    waiting = [released(s, 0) for s in weights if blocks.get(s)]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (math.ceil((block + 1) * every[source] * (1 - 1e-12)), source, block, release))
+        due, source, block, release = heapq.heappop(ready)
+        yield source, block, release, due, slot
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, released(source, block + 1))
+        slot += 1
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source",
@@ -88,8 +79,7 @@ def tempered_weights(docs: DataFrame, source_col: str = "source",
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float], other_weight: float | None, id_col: str = "doc_id",
-                source_col: str = "source", block_rows: int = BLOCK_ROWS,
-                round_slots: int | None = None) -> DataFrame:
+                source_col: str = "source", block_rows: int = BLOCK_ROWS, most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """Add to every row its place in the mix.
 
     ``mix_block`` numbers the blocks of its source, ``mix_release`` and
@@ -100,8 +90,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], other_weight: flo
     appears once: a source that runs out leaves its slots empty and the others
     keep their order, so the target holds up to the end of the first source to
     run out. Within a source, rows are shuffled by a hash of ``id_col``.
-    Weights are rounded to whole slots, at least one, of a round of
-    ``round_slots``, which by default grows with the number of sources.
+    Blocks have ``block_rows`` rows, or more if there were over ``most_blocks``.
     Columns of ``docs`` with these names are replaced. No rows in, no rows out.
     """
     spark = docs.sparkSession
@@ -109,34 +98,25 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], other_weight: flo
     # Sources are numbered, so that a real source may have any name; 0 is the rest.
     number = {s: i + 1 for i, s in enumerate(sorted(weights))}
     targets = {number[s]: w for s, w in weights.items()} | ({} if other_weight is None else {0: other_weight})
-    round_slots = round_slots or max(ROUND_SLOTS, SLOTS_PER_SOURCE * len(targets))
-    shares = slots_per_round(targets, round_slots) if targets else {}
-    plan = np.fromiter(((part, nth, at) for part, nth, _, _, at in fair_round(shares)), np.dtype((np.int64, 3)))
-    schedule = checked_broadcast(spark.createDataFrame(  # one row for each slot of a round
-        pa.table({"part": plan[:, 0], "nth": plan[:, 1], "at": plan[:, 2]})), BROADCAST_ROWS)
     names = checked_broadcast(spark.createDataFrame(pa.table({  # one row for each weight
-        "name": pa.array(number, pa.string()), "part": pa.array(number.values(), pa.int64()),
-        "share": pa.array([shares[n] for n in number.values()], pa.int64())})), BROADCAST_ROWS)
+        "name": pa.array(number, pa.string()), "part": pa.array(number.values(), pa.int64())})), BROADCAST_ROWS)
+    rest = F.raise_error("a source has no target weight").cast("long") if other_weight is None else F.lit(0).cast("long")
+    part = F.coalesce("part", rest).alias("part")
+    sizes = docs.select(F.col(source_col).cast("string").alias("name")).groupBy("name").count().join(names, "name", "left")
+    sizes = {r["part"]: r["rows"] for r in sizes.groupBy(part).agg(F.sum("count").alias("rows")).collect()}
+    block_rows = max(block_rows, -(-sum(sizes.values()) // most_blocks))
+    blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
+    plan = np.array(list(fair_schedule(targets, blocks)), np.int64).reshape(-1, 5)
+    schedule = checked_broadcast(spark.createDataFrame(pa.table(dict(zip(  # one row for each block
+        ["part", "mix_block", "mix_release", "mix_deadline", "mix_slot"], plan.T)))), BROADCAST_ROWS)
 
     rows = docs.drop(*new).select(F.struct("*").alias("row"), F.col(source_col).cast("string").alias("name"),
                                   F.xxhash64(id_col).alias("hash"), F.col(id_col).alias("id"))
-    rest = F.raise_error("a source has no target weight") if other_weight is None else F.lit(0)
-    rows = rows.join(names, "name", "left").select(
-        "row", "hash", "id", F.coalesce("part", rest.cast("long")).alias("part"),
-        F.coalesce("share", F.lit(shares.get(0, 1))).alias("share"))
+    rows = rows.join(names, "name", "left").select("row", "hash", "id", part)
     cell = F.pmod("hash", F.lit(NUMBERING_CELLS)).cast("int")
     rows = numbered(rows, ["part"], cell, ["hash", "id"], "number")
-    rows = rows.withColumn("block", F.floor(F.col("number") / block_rows))
-    rows = rows.withColumns({"nth": F.col("block") % F.col("share"),
-                             "before": F.floor(F.col("block") / F.col("share")) * round_slots})
-    placed = rows.join(schedule, ["part", "nth"])
-    slot = F.col("before") + F.col("at")
-    release = F.floor(F.col("nth") * round_slots / F.col("share"))
-    deadline = F.ceil((F.col("nth") + 1) * round_slots / F.col("share"))
-    return placed.select(
-        "row.*", F.col("block").alias("mix_block"), (F.col("before") + release).alias("mix_release"),
-        (F.col("before") + deadline).alias("mix_deadline"), slot.alias("mix_slot"),
-        (slot * block_rows + F.col("number") % block_rows).alias("mix_position"))
+    placed = rows.withColumn("mix_block", F.floor(F.col("number") / block_rows)).join(schedule, ["part", "mix_block"])
+    return placed.select("row.*", *new[:-1], (F.col("mix_slot") * block_rows + F.col("number") % block_rows).alias(new[-1]))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

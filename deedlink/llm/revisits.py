@@ -19,7 +19,7 @@ from deedlink.operators.ordered import previous_in_group
 KEPT_HEADERS = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
                 "proxy-authenticate", "proxy-authorization", "te", "trailer", "transfer-encoding", "upgrade")
 # Query parameters that only say where a visitor came from.
-TRACKING = r"(?:utm_[^=&]*|ref|fbclid|gclid)"
+TRACKING = r"(?:utm_[^=&]*|fbclid|gclid)"
 
 
 def canonical_url(url: Column) -> Column:

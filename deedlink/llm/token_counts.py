@@ -10,8 +10,10 @@ sections therefore add up to its token count.
 from __future__ import annotations
 
 import base64
+import dataclasses
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,17 +28,37 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's byte-pair encoding divides text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "most")
+# The pattern cannot take in longer runs of white space, so these are cut out where it would cut them.
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+@dataclasses.dataclass(frozen=True)
+class Encoder:
+    """Encodes texts of any kind: ``words`` divides a text by the pattern, ``piece`` takes it as one piece."""
+    words: tiktoken.Encoding
+    piece: tiktoken.Encoding
+
+    def encode(self, text: str) -> list[int]:
+        """The tokens of ``text``. Of a run of white space, the last character belongs to the word that follows."""
+        ids, at = [], 0
+        for gap in LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.words.encode_ordinary(text[at:gap.start()]) + self.piece.encode_ordinary(text[gap.start():end])
+            at = end
+        return ids + self.words.encode_ordinary(text[at:])
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def encoder(ranks: bytes) -> tuple[Encoder, np.ndarray]:
     """The encoder for a vocabulary file's content, and the byte length of every token."""
     pairs = [line.split() for line in ranks.splitlines() if line.strip()]
     tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
     lengths = np.zeros(max(tokens.values()) + 1, np.int64)
     for token, rank in tokens.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={}), lengths
+    words, piece = (tiktoken.Encoding("vocabulary", pat_str=p, mergeable_ranks=tokens, special_tokens={})
+                    for p in (PATTERN, r"[\s\S]+"))
+    return Encoder(words, piece), lengths
 
 
 def section_ends(text: bytes, separator: bytes) -> np.ndarray:
@@ -90,7 +112,7 @@ def section_token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str
             parts = []
             for text in frame["text"]:
                 ends = section_ends(text.encode(), separator_bytes)
-                ids = np.array(encoding.encode_ordinary(text), np.int64)
+                ids = np.array(encoding.encode(text), np.int64)
                 parts.append((np.diff(ends, prepend=0), tokens_by_section(lengths[ids], ends, rule)))
             sections = np.array([len(p[0]) for p in parts])
             if len(parts):

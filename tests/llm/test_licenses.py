@@ -42,6 +42,30 @@ def test_notices_may_be_wrapped_or_start_within_a_line(text, expected):
     assert [(at, name) for at, name, *_ in notices(text, PAIRS)] == expected
 
 
+BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+       "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of "
+       "conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n"
+       "   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the "
+       "distribution.\n\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+CLAUSE = ("{}Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote "
+          "products derived from\n   this software without specific prior written permission.\n\n")
+
+
+@pytest.mark.parametrize("text,expected", [
+    (BSD.format(""), "BSD-2-Clause"), (BSD.format(CLAUSE.format("3. ")), "BSD-3-Clause"),
+    (BSD.replace("1. ", "* ").replace("2. ", "* ").format(CLAUSE.format("* ")), "BSD-3-Clause"),
+    ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero General Public "
+     "License as\n# published by the Free Software Foundation, either version 3 of the\n# License, or (at your option) any later "
+     "version.", "AGPL-3.0"),
+    ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+     "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later "
+     "version.", "LGPL-2.1"),
+    ("// SPDX-License-Identifier: MIT\nint main;", "MIT"), ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+    ("SPDX-License-Identifier: Own-1.0", None)])
+def test_licences_that_share_most_of_their_words(text, expected):
+    assert [name for _, name, *_ in notices(text, PAIRS)] == ([expected] if expected else [])
+
+
 def test_notices_in_documents(spark):
     apache = WORDINGS["Apache-2.0"][1]
     wrapped = "// " + apache.replace("except in", "except\n// in").replace("obtain a copy", "get a copy")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 
 import pytest
@@ -9,24 +10,32 @@ from llm.cases import documents, no_documents, texts
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from deedlink.llm.mixing import fair_round, mix_sources, mixed_documents, slots_per_round
+from deedlink.llm.mixing import fair_schedule, mix_sources, mixed_documents
 
 
-def test_every_prefix_is_within_one_block_of_the_target():
-    shares = slots_per_round({1: 50, 2: 30, 3: 11.5, 4: 0.01, 5: 8.49}, 1_000)
-    assert sum(shares.values()) == 1_000 and min(shares.values()) >= 1
-    given = Counter()
-    for t, (source, nth, release, due, slot) in enumerate(fair_round(shares), 1):
+@pytest.mark.parametrize("weights", [{1: 1e9, 2: 3e8, 3: 7e6}, {1: 50, 2: 30, 3: 11.5, 4: 0.01, 5: 8.49}, {1: 1, 2: 1, 3: 1}])
+def test_every_prefix_is_within_one_block_of_the_exact_target(weights):
+    shares = {s: w / sum(weights.values()) for s, w in weights.items()}
+    given = dict.fromkeys(weights, 0)
+    plan = fair_schedule(weights, dict.fromkeys(weights, 10**9))
+    for t, (source, nth, release, due, slot) in enumerate(itertools.islice(plan, 1_000_000), 1):
         assert slot == t - 1 and release <= slot < due and nth == given[source]
         given[source] += 1
-        assert all(abs(given[s] - n * t / 1_000) < 1 for s, n in shares.items())
+        assert all(abs(given[s] - share * t) < 1 + 1e-6 for s, share in shares.items())
+
+
+def test_sources_that_run_out_leave_their_slots_empty():
+    plan = list(fair_schedule({1: 3.0, 2: 1.0}, {1: 3, 2: 3, 3: 0}))
+    assert [p[:2] for p in plan] == [(1, 0), (1, 1), (1, 2), (2, 0), (2, 1), (2, 2)]
+    assert [p[4] for p in plan] == [0, 1, 2, 3, 4, 8]
+    assert list(fair_schedule({}, {})) == []
 
 
 def test_mix_of_rows(spark):
     docs = spark.range(3_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "big").when(F.col("id") % 3 == 1, "small")
         .otherwise(None).alias("source"))
-    rows = mix_sources(docs, {"big": 3.0, "small": 1.0}, 1.0, block_rows=5, round_slots=10).collect()
+    rows = mix_sources(docs, {"big": 3.0, "small": 1.0}, 1.0, block_rows=5).collect()
     assert sorted(r.doc_id for r in rows) == list(range(3_000))
     assert len({r.mix_position for r in rows}) == 3_000
     assert all(r.mix_release <= r.mix_slot < r.mix_deadline for r in rows)
@@ -42,6 +51,12 @@ def test_mix_of_rows(spark):
         assert all(abs(given[s] - w * t) < 1.0001 for s, w in share.items())
 
 
+def test_blocks_grow_with_the_data(spark):
+    docs = spark.range(1_000).selectExpr("id AS doc_id", "CAST(id % 3 AS STRING) AS source")
+    rows = mix_sources(docs, {"0": 1.0, "1": 1.0, "2": 1.0}, None, most_blocks=10).collect()
+    assert len({r.mix_slot for r in rows}) == 12 and len({r.mix_position for r in rows}) == 1_000
+
+
 def test_each_of_many_sources_has_its_own_weight(spark):
     docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 6_000, "big").otherwise(
         F.concat(F.lit("site"), F.col("id") % 300)).alias("source"))

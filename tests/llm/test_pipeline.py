@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import corpus_pipeline
 from corpus_pipeline import STAGES
+from pyspark.sql import functions as F
 
 from deedlink.llm.decontamination import contamination
 from deedlink.llm.near_dedup import near_duplicates
@@ -55,6 +56,22 @@ def test_rows_without_an_id_of_their_own(spark, small_dir):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (None, other), (3, None), (4, None)]))
 
 
+def test_short_benchmark_items_remove_nothing(spark, scratch):
+    long = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, "Yes"), (2, long), (3, None)], "item_id long, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "yes it is"), (2, f"before {long} after"), (3, "Yes")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs, scratch).collect()) == [1, 3]
+
+
+def test_columns_of_any_name_survive(spark, small_dir):
+    extra = {c: F.lit(c) for c in ("perplexity", "quality_kept", "mix_block", "mix_position", "document", "key", "id")}
+    docs = read_table(spark, small_dir, "documents").withColumns(extra)
+    for _, stage in STAGES[:-1]:
+        docs = stage(spark, docs, small_dir)
+        assert all(r[c] == c for r in docs.limit(5).collect() for c in extra)
+
+
 def test_stages_without_rows(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").limit(0)
     for _, stage in STAGES:

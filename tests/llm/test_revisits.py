@@ -22,6 +22,11 @@ def test_spellings_of_one_page(spark, url, same):
     assert row.a == row.b
 
 
+def test_parameters_that_choose_content_stay(spark):
+    one, other = (F.lit(f"http://example.com/files?ref={branch}") for branch in ("main", "dev"))
+    assert spark.range(1).select(canonical_url(one) != canonical_url(other)).first()[0]
+
+
 def test_matches_search(spark):
     rng = random.Random(6)
     start = datetime(2025, 1, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -30,7 +31,18 @@ def test_sections_add_up_to_the_document(spark, encoding, rule):
         sections = sorted(found[i])
         assert [s[0] for s in sections] == list(range(len(sections)))
         assert sum(s[1] for s in sections) == len((text or "").encode())
-        assert sum(s[2] for s in sections) == len(encoding.encode_ordinary(text or ""))
+        assert sum(s[2] for s in sections) == len(encoding.words.encode_ordinary(text or ""))
+
+
+def test_long_white_space(spark, encoding, monkeypatch):
+    long = ["a" + c * 1_000_000 + end for c in " \n\t" for end in ("b", "")]
+    found = section_token_counts(documents(spark, long), separator="b").groupBy("doc_id").sum("n_tokens", "n_bytes").collect()
+    assert sorted(r["sum(n_bytes)"] for r in found) == sorted(map(len, long)) and min(r["sum(n_tokens)"] for r in found) > 1_000
+    # Cut runs give the tokens of the whole text.
+    monkeypatch.setattr(token_counts, "LONG_GAP", re.compile(token_counts.LONG_GAP.pattern.replace("10000", "3")))
+    for gap in ("   ", " " * 33, "\n\n\n", " \n \t\t  ", "\r\n\r\n", "\u3000\xa0 \u2003", "\x1c   \x1c"):
+        for text in (f"a{gap}b", f"{gap}1", f"x.{gap}", gap, f"'s{gap}'s{gap}\n.{gap}é"):
+            assert encoding.encode(text) == encoding.words.encode_ordinary(text)
 
 
 def test_boundary_rules():
