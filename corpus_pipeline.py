@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedlink.llm.decontamination import contamination
+from deedlink.llm.decontamination import WINDOW_WORDS, contamination, words_of
 from deedlink.llm.mixing import mixed_documents
 from deedlink.llm.near_dedup import near_duplicates
 from deedlink.llm.quality import judged
@@ -32,9 +32,13 @@ def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like trusted text of their language."""
-    found = judged(docs, read_table(spark, sf_dir, "labels"))
-    return found.filter("quality_kept").select(docs.columns)
+    """Documents that read like trusted text of their language.
+
+    Rows are judged one by one, so repeated ones share their fate; null and empty
+    texts are judged as empty text.
+    """
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", "lang")
+    return judged(rows, read_table(spark, sf_dir, "labels")).filter("quality_kept").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,16 +57,23 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item, exactly or nearly; the text alone decides."""
+    """Documents that hold no passage of a benchmark item, exactly or nearly; the text alone decides.
+
+    Items shorter than a passage say too little: a one-word answer stands in many clean documents.
+    """
+    items = read_table(spark, sf_dir, "benchmark").filter(F.size(words_of(F.col("text"))) >= WINDOW_WORDS)
     rows = docs.select(F.struct("*").alias("document"), F.md5("text").alias("key"))
-    found = contamination(rows.select("key", "document.text"), read_table(spark, sf_dir, "benchmark"), "key")
+    found = contamination(rows.select("key", "document.text"), items, "key")
     return without(rows, found.filter("nearly_contaminated"))
 
 
 def mix_in_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order in which every stretch has the target share of each source."""
-    mixed = mixed_documents(docs)
-    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(docs.columns)
+    """All documents, in an order in which every stretch has the target share of each source.
+
+    Documents without a source are mixed as a source of their own; repeated rows all stay.
+    """
+    mixed = mixed_documents(docs.select(F.struct("*").alias("document"), "doc_id", "source"))
+    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select("document.*")
 
 
 def reading_order(docs: DataFrame) -> Column | None:
@@ -78,7 +89,10 @@ def reading_order(docs: DataFrame) -> Column | None:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their ``shard`` and ``slot``; the slots of a shard follow the mixed order."""
+    """All documents with their ``shard`` and ``slot``; the slots of a shard follow the mixed order.
+
+    Repeated rows get slots of their own. Columns of ``docs`` with these names are replaced.
+    """
     return assign_shards(docs, SHARDS, order=reading_order(docs))
 
 

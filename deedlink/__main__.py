@@ -27,7 +27,12 @@ JOB_MODULES = [
     "deedlink.plans.warehouse",
     "deedlink.plans.register",
     "deedlink.plans.valuation",
+    "deedlink.plans.addresses",
+    "deedlink.plans.comparables",
+    "deedlink.plans.premiums",
+    "deedlink.plans.repairs",
     "deedlink.streaming.updates",
+    "deedlink.streaming.late_certificates",
 ]
 
 
