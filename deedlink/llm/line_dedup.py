@@ -8,7 +8,8 @@ only lines that share a rest with a different line go on. That finds the same
 pairs as hashing every single deletion of every line, from far fewer rows.
 
 Lines that share a single-character deletion are all within one edit of each
-other, so the earliest of them decides for the rest and no pairs are listed.
+other, so the earliest of them decides for the rest: it is compared with each,
+and no other pairs are listed.
 """
 
 from __future__ import annotations
@@ -74,9 +75,14 @@ def earlier_within_one_edit(lines: DataFrame, first: DataFrame) -> DataFrame:
     for more in done[1:]:
         single = single.unionByName(more)
     keys = stored(left_out(single.distinct().join(texts, "digest"), 1).join(first, "digest"), "shared-deletions")
-    earliest = stored(keys.groupBy("rest").agg(F.min("place").alias("earliest")), "earliest-lines")
-    return keys.join(earliest, "rest").filter("earliest < place").groupBy("digest").agg(
-        F.min("earliest").alias("earliest"))
+    earliest = stored(keys.groupBy("rest").agg(F.min(F.struct("place", F.col("digest").alias("other"))).alias("first")),
+                      "earliest-lines")
+    pairs = stored(keys.join(earliest, "rest").filter("first.place < place").select(
+        "digest", "first.other", F.col("first.place").alias("earliest")).distinct(), "line-pairs")
+    # Equal hashes only suggest a pair; the texts decide.
+    others = texts.select(F.col("digest").alias("other"), F.col("line").alias("other_line"))
+    return (pairs.join(texts, "digest").join(others, "other").filter(F.levenshtein("line", "other_line", 1) >= 0)
+            .groupBy("digest").agg(F.min("earliest").alias("earliest")))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
