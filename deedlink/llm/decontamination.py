@@ -33,17 +33,20 @@ def words_of(text: Column) -> Column:
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """(window, item, terms, n): every ``size`` consecutive words; a shorter item is one window."""
+    """(window, terms, n, items): every ``size`` consecutive words, once, with the items that hold them.
+
+    An item with fewer words is one window. Items without an id are not listed.
+    """
     words = items.select(F.col(id_col).cast("string").alias("item"), words_of(F.col(text_col)).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - size + 1))
-    return (words.filter(F.size("words") > 0).select("item", "words", F.explode(starts).alias("from"))
-            .select(F.monotonically_increasing_id().alias("window"), "item",
-                    F.slice("words", F.col("from"), F.lit(size)).alias("terms"))
-            .withColumn("n", F.size("terms")))
+    windows = (words.filter(F.size("words") > 0).select("item", "words", F.explode(starts).alias("from"))
+               .select("item", F.slice("words", F.col("from"), F.lit(size)).alias("terms"))
+               .groupBy("terms").agg(F.collect_set("item").alias("items")))
+    return windows.select(F.monotonically_increasing_id().alias("window"), "terms", F.size("terms").alias("n"), "items")
 
 
 def passage_matches(docs: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
-    """(key, item, start, n, exact): where windows of test items occur in ``docs`` (key, text).
+    """(key, window, start, n, exact): where windows of test items occur in ``docs`` (key, text).
 
     With ``slop`` 0 these are exact phrases. Otherwise each word may stand up to
     ``slop`` places before or after its own, which finds passages with words
@@ -83,15 +86,26 @@ def passage_matches(docs: DataFrame, windows: DataFrame, slop: int = 0) -> DataF
     actual = (docs.join(within, "key", "left_semi")
               .select("key", F.posexplode(words_of(F.col("text"))).alias("pos", "actual"))
               .groupBy("key", "pos").agg(F.first("actual").alias("actual")))
-    expected = (starts.join(checked_broadcast(windows, BROADCAST_ROWS), "window")
-                .select("key", "window", "item", "start", "n", F.posexplode("terms").alias("offset", "term"))
+    expected = (starts.join(checked_broadcast(windows.select("window", "n", "terms"), BROADCAST_ROWS), "window")
+                .select("key", "window", "start", "n", F.posexplode("terms").alias("offset", "term"))
                 .select("*", shift).withColumn("pos", F.col("start") + F.col("offset") + F.col("shift")))
     seen = F.bit_or(F.expr("shiftleft(1L, offset)"))
     in_place = F.bit_or(F.expr("if(shift = 0, shiftleft(1L, offset), 0L)"))
     return (expected.join(actual, ["key", "pos"]).filter("actual = term")
-            .groupBy("key", "window", "item", "start", "n").agg(seen.alias("seen"), in_place.alias("in_place"))
+            .groupBy("key", "window", "start", "n").agg(seen.alias("seen"), in_place.alias("in_place"))
             .filter("bit_count(seen) = n")
-            .select("key", "item", "start", "n", F.expr("bit_count(in_place) = n").alias("exact")))
+            .select("key", "window", "start", "n", F.expr("bit_count(in_place) = n").alias("exact")))
+
+
+def items_of(window_sets: DataFrame, windows: DataFrame) -> DataFrame:
+    """(found, items): the items, sorted as text, that any window of each distinct array ``found`` comes from.
+
+    Many documents hold the same passages, so their items are put together once.
+    """
+    distinct = stored(window_sets.distinct().withColumn("set", F.md5(F.col("found").cast("string"))), "window-sets")
+    names = distinct.select("set", F.explode("found").alias("window")).join(windows.select("window", "items"), "window")
+    names = names.groupBy("set").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return stored(distinct.join(names, "set").drop("set"), "window-set-items")
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,6 +122,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     are judged each by its own text. Other columns are ignored, whatever their
     names. Without items nothing is contaminated; no rows in, no rows out.
     """
+    if size > 60:
+        raise ValueError("a window has at most 60 words")
     # Rows are told apart by id and text, since ids may repeat.
     texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -115,9 +131,12 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     found = stored(passage_matches(texts.select("key", "text"), windows, slop), "occurrences")
     places = F.explode(F.sequence(F.col("start"), F.col("start") + F.col("n") - 1)).alias("pos")
     hits = found.filter("exact").select("key", places).distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n_hit"))
-    listed = found.groupBy("key").agg(
-        F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
-        F.sort_array(F.collect_set("item")).alias("near_items"))
+    listed = stored(found.groupBy("key").agg(
+        F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("window")))).alias("exact"),
+        F.sort_array(F.collect_set("window")).alias("near")), "document-windows")
+    names = items_of(listed.select(F.explode(F.array("exact", "near")).alias("found")), windows)
+    exact, near = (names.select(F.col("found").alias(c), F.col("items").alias(n)) for c, n in (("exact", "items"), ("near", "near_items")))
+    listed = listed.join(exact, "exact", "left").join(near, "near", "left").select("key", "items", "near_items")
     report = stored(listed.join(hits, "key", "left"), "contaminated-documents")
     counted = texts.select("key", "id", F.size(F.array_remove(F.split("text", GAP), "")).cast("long").alias("n_words"))
     return counted.join(report, "key", "left").select(

@@ -70,6 +70,17 @@ def test_a_word_inserted_into_a_passage_is_a_near_match(spark):
     assert found == {1: (0, [], False, ["5"], True), 2: (15, ["5"], True, ["5"], True), 3: (0, [], False, [], False)}
 
 
+def test_items_that_share_wording_are_searched_once(spark):
+    shared = " ".join(f"w{i}" for i in range(15))
+    docs = spark.createDataFrame([(i, f"{i} {shared}") for i in range(20)], "key long, text string")
+    items = spark.range(300).selectExpr("id AS item_id", f"concat('{shared} own', id) AS text")
+    windows = item_windows(items, "item_id", "text", 10)
+    assert windows.count() == 6 + 300
+    assert passage_matches(docs, windows).count() == 20 * 6
+    found = contamination(docs, items, "key").collect()
+    assert all(r["items"] == sorted(map(str, range(300))) for r in found)
+
+
 def test_no_rows(spark):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert contamination(no_documents(spark), items).count() == 0
