@@ -10,10 +10,11 @@
 4. Inside each cluster, full shingle sets confirm the links.
 5. Confirmed links give the connected components.
 
-Groups and clusters of any size are divided into blocks, and every two blocks
-meet in one task, so no task holds more than two blocks. Inside a task, members
-already linked to each other are not compared again, so it returns at most one
-link for each member, not one for each pair.
+Groups and clusters of any size are divided into blocks, so that no task holds
+more than two. Each block first meets one member of its group, and only members
+not linked to it go on to meet the other blocks. Inside a task, members already
+linked to each other are not compared again, so it returns at most one link for
+each member, not one for each pair.
 """
 
 from __future__ import annotations
@@ -157,33 +158,70 @@ def by_full_sets(group: list[bytes], percent: int) -> list[tuple[int, int]]:
     return spanning_links(len(group), linked)
 
 
-def in_blocks(members: DataFrame, group: str, blocks: Column, payload: str) -> DataFrame:
-    """Lists of members that meet in one task: every two blocks of each group.
+def linked_members(met: DataFrame, group: str, links: Callable[[list[bytes]], list[tuple[int, int]]],
+                   centred: bool = False) -> DataFrame:
+    """Links (a, b) between digests that ``links`` finds among the members in each row of ``met``, a list with its group.
 
-    ``blocks`` is the number of blocks of the row's group. The members' digests
-    and their ``payload`` come as two lists in the same order.
+    If ``centred``, each member that no links connect to the first of its row gets
+    a row too, with the group, the member as a, and no b.
     """
-    own = F.pmod(F.xxhash64("digest", F.lit(7)), F.col("_blocks"))
-    met = F.collect_list(F.struct("digest", payload))
-    return (members.withColumn("_blocks", blocks.cast("long")).withColumn("_own", own)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-            .groupBy(group, F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"))
-            .agg(met.alias("met")).filter(F.size("met") > 1)
-            .select(F.col("met.digest").alias("digests"), F.col(f"met.{payload}").alias("payloads")))
-
-
-def linked_members(blocks: DataFrame, links: Callable[[list[bytes]], list[tuple[int, int]]]) -> DataFrame:
-    """Links (a, b) between digests that ``links`` finds among the payloads of each row."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = [], []
-            for digests, payloads in zip(batch.column("digests"), batch.column("payloads")):
-                for i, j in links(payloads.as_py()):
-                    a.append(digests[i].as_py())
-                    b.append(digests[j].as_py())
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+            groups, a, b = [], [], []
+            for name, digests, payloads in zip(*[batch.column(c) for c in (group, "digests", "payloads")]):
+                digests = digests.as_py()
+                pairs = links(payloads.as_py())
+                heads = list(range(len(digests)))
+                for i, j in pairs:  # every member is linked to the first of its component
+                    heads[max(i, j)] = min(i, j)
+                apart = [d for d, head in zip(digests, heads) if head and centred]
+                groups += [None] * len(pairs) + [name.as_py()] * len(apart)
+                a += [digests[i] for i, _ in pairs] + apart
+                b += [digests[j] for _, j in pairs] + [None] * len(apart)
+            yield pa.RecordBatch.from_pydict({
+                group: pa.array(groups, batch.column(group).type), "a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    return met.select(group, F.col("met.digest").alias("digests"), F.col("met.payload").alias("payloads")).mapInArrow(
+        find, f"{group} {met.schema[group].dataType.simpleString()}, a binary, b binary")
 
-    return blocks.mapInArrow(find, "a binary, b binary")
+
+def linked_within(members: DataFrame, group: str, links: Callable[[list[bytes]], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) that connect the members (digest, payload) of each group as ``links`` links them.
+
+    ``blocks`` says into how many blocks a row's group is to be divided. A group of
+    one block is one task. In larger ones, each block first meets one member of
+    the group, its centre. Copies of one text are mostly linked to it and done.
+    Only the others go on to meet every block, so the work grows with the size of
+    a group of copies, not with its square.
+    """
+    one = F.struct("digest", "payload")
+    small = members.filter("blocks = 1").groupBy(group).agg(F.collect_list(one).alias("met")).filter(F.size("met") > 1)
+    found = stored(linked_members(small, group, links).select("a", "b"), "links")
+    large = stored(members.filter("blocks > 1").withColumn("own", F.pmod(F.xxhash64("digest", F.lit(7)), F.col("blocks"))),
+                   "large-groups")
+    centres = stored(large.groupBy(group).agg(F.min_by(one, "digest").alias("centre"), F.count(F.lit(1)).alias("size")),
+                     "centres")
+    met = large.groupBy(group, "own").agg(F.collect_list(one).alias("met")).join(centres, group)
+    near = stored(linked_members(met.withColumn("met", F.concat(F.array("centre"), "met")), group, links, centred=True),
+                  "centre-links")
+
+    apart = near.filter("b IS NULL").select(group, F.col("a").alias("digest")).distinct()
+    apart = stored(large.join(apart, [group, "digest"], "left_semi"), "members-apart")
+    sizes = apart.groupBy(group).agg(F.count(F.lit(1)).alias("apart"))
+    sizes = stored(sizes.join(centres.select(group, "size"), group), "sizes-apart")
+    parts = F.ceil(F.col("blocks") * F.col("apart") / F.col("size"))
+
+    def every(blocks: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1))
+
+    again = apart.join(sizes, group).withColumn("part", F.pmod(F.xxhash64("digest", F.lit(11)), parts)).withColumn(
+        "own", every(F.col("blocks")))
+    others = large.join(sizes, group).withColumn("part", every(parts))
+    columns = [group, "own", "part", "digest", "payload"]
+    met = again.select(columns).unionByName(others.select(columns)).groupBy(group, "own", "part").agg(
+        F.collect_list(one).alias("met"))
+    rest = stored(linked_members(met, group, links).select("a", "b"), "links")
+    return found.unionByName(near.filter("b IS NOT NULL").select("a", "b")).unionByName(rest)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -214,13 +252,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("digest", F.xxhash64("band", "part").alias("key")))
     shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "shared-bands")
     members = stored(keys.join(shared, "key"), "band-members").join(classes.select("digest", "registers"), "digest")
-    groups = in_blocks(members, "key", F.ceil(F.col("size") / BLOCK_SKETCHES), "registers")
+    members = members.select("key", "digest", F.col("registers").alias("payload"),
+                             F.ceil(F.col("size") / BLOCK_SKETCHES).alias("blocks"))
 
     def by_sketch(group: list) -> list[tuple[int, int]]:
         table = np.frombuffer(b"".join(group), "<u2").reshape(len(group), REGISTERS)
         return spanning_links(len(group), lambda i, rest: may_reach(threshold, table[i], table[rest]))
 
-    clusters = stored(connected_components(linked_members(groups, by_sketch)), "clusters")
+    clusters = stored(connected_components(linked_within(members, "key", by_sketch)), "clusters")
 
     # Full sets, only of classes in a cluster.
     clustered = stored(classes.select("digest", "first", "n_shingles").join(
@@ -242,9 +281,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = texts.join(checked_broadcast(clustered, BROADCAST_MEMBERS), "id").select(
         "text", "component", "total").mapInArrow(
         full_sets, "digest binary, component binary, total long, shingles binary")
-    groups = in_blocks(sets, "component", F.ceil(F.col("total") / BLOCK_SHINGLES), "shingles")
-    components = stored(connected_components(linked_members(groups, lambda g: by_full_sets(g, percent))),
-                        "components")
+    sets = stored(sets.select("component", "digest", F.col("shingles").alias("payload"),
+                              F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks")), "full-sets")
+    links = linked_within(sets, "component", lambda g: by_full_sets(g, percent))
+    components = stored(connected_components(links), "components")
 
     linked = classes.join(components, F.col("digest") == F.col("id"), "left").select(
         "digest", "first", F.coalesce("component", "digest").alias("component"))
