@@ -1,0 +1,115 @@
+"""Whether a text's words follow each other as in trusted text.
+
+An interpolated modified Kneser-Ney model of word pairs tells how much likelier
+each word gets once the word before it is known. The mean of these gains, in
+bits, depends on the words as well as on their order. So the mean gain of words
+that stand further apart is taken off: little remains if the words are shuffled.
+Pairs are counted in Spark and joined with the totals of their words; tasks then
+look up the pairs of a document where it lies.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deedlink.sinks.intermediate import stored
+
+# Word pairs that tasks hold in memory; with more, the rarest are left out, as single ones always are.
+MOST_PAIRS = 4_000_000
+# Distances, in words, at which order no longer matters.
+APART = (5, 7, 11, 13)
+# Every text is scored as if it had this many more pairs with this gain, so that a few words alone do not condemn it.
+PRIOR_PAIRS, PRIOR_GAIN = 20, 0.6
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of the words of a text, in lower case, as white space parts them."""
+    words = (text or "").lower().split()
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words)).view(np.int64)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of words."""
+    return (first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)).view(np.int64)
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """(first, second, count) over neighbouring words in the column ``text``; each batch sends a pair once."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [word_hashes(text.as_py()) for text in batch.column("text")]
+            first = np.concatenate([w[:-1] for w in words] + [np.empty(0, np.int64)])
+            second = np.concatenate([w[1:] for w in words] + [np.empty(0, np.int64)])
+            _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"first": first[at], "second": second[at], "count": n})
+
+    return texts.select("text").mapInArrow(count, "first long, second long, count long").groupBy("first", "second").agg(
+        F.sum("count").alias("count"))
+
+
+def gain_table(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the words or word pairs in ``df`` (first, perhaps second, gain) in order, and their gains."""
+    table = df.toPandas()
+    first, gain = table["first"].to_numpy(np.int64), table["gain"].to_numpy(np.float32)
+    keys = pair_keys(first, table["second"].to_numpy(np.int64)) if "second" in table else first
+    order = np.argsort(keys)
+    return keys[order], gain[order]
+
+
+def looked_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray], missing: np.ndarray) -> np.ndarray:
+    """The gain of each key, or what ``missing`` has in its place."""
+    known, gains = table
+    if not len(known):
+        return missing
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, gains[at], missing)
+
+
+def order_model(texts: DataFrame, discounts: Callable[[DataFrame], list[float]], most_pairs: int = MOST_PAIRS):
+    """A column function that gives the gain from the order of a text's words, learned from the column ``text``.
+
+    ``discounts`` gives what is taken off counts of 1, 2 and more. Pairs whose first
+    word the model does not know have no say. Null texts count as empty.
+    """
+    pairs = stored(pair_counts(texts), "word-pairs")
+    one, two, more = discounts(pairs)
+    off = F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
+    firsts = stored(pairs.groupBy("first").agg(F.sum("count").alias("total"), F.sum(off).alias("freed")), "first-words")
+    seconds = stored(pairs.groupBy("second").agg(F.count(F.lit(1)).alias("before")), "second-words")
+    different = max(pairs.count(), 1)
+    # The lowest count from which on the pairs fit.
+    fits, least = 0, 2
+    for row in pairs.filter("count > 1").groupBy("count").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("count")).collect():
+        fits += row["n"]
+        if fits > most_pairs:
+            least = row["count"] + 1
+            break
+    unseen = F.log2(F.greatest(F.col("freed") / F.col("total"), F.lit(1e-6)))
+    words = gain_table(firsts.filter(F.col("total") >= least).select("first", unseen.cast("float").alias("gain")))
+    seen = (F.col("count") - off) / F.col("total") / (F.col("before") / different) + F.col("freed") / F.col("total")
+    kept = pairs.filter(F.col("count") >= least).join(firsts, "first").join(seconds, "second")
+    table = gain_table(kept.select("first", "second", F.log2(seen).cast("float").alias("gain")))
+
+    def mean_gain(found: np.ndarray, distance: int) -> tuple[float, int]:
+        first, second = found[:-distance], found[distance:]
+        base = looked_up(first, words, np.full(len(first), np.nan))
+        gain = looked_up(pair_keys(first, second), table, base)[~np.isnan(base)]
+        return (float(gain.mean()) if len(gain) else 0.0), len(gain)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in texts:
+            found = word_hashes(text.as_py())
+            near, n = mean_gain(found, 1)
+            far = sum(mean_gain(found, distance)[0] for distance in APART) / len(APART)
+            out.append(((near - far) * n + PRIOR_GAIN * PRIOR_PAIRS) / (n + PRIOR_PAIRS))
+        return pa.array(out, pa.float64())
+
+    return score
