@@ -5,7 +5,8 @@
     python -m deedlink --list
 
 A job name is any ``<name>_job`` function of the plans and streaming modules.
-The result is written as Parquet to ``--out`` (replacing it) or printed.
+The result is written as Parquet to ``--out`` (replacing it) or printed. Then
+the intermediate tables of the run are removed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import inspect
 import sys
 
 from deedlink.session import build_session
+from deedlink.sinks.intermediate import remove_stored
 
 JOB_MODULES = [
     "deedlink.plans.staging",
@@ -74,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    remove_stored(spark)
     return 0
 
 

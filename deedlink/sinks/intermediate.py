@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deedlink.session import work_dir
 
 
+# Folders of the intermediate tables that this process has made and not removed.
+_made: list[str] = []
+
+
+def remove_stored(spark: SparkSession) -> int:
+    """Remove the intermediate tables that this process made, and return how many.
+
+    Call it once every result that was computed from them is saved: tables read
+    from them cannot be read any more.
+    """
+    removed = 0
+    while _made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True))
+    return removed
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -15,6 +32,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     scan, adaptive execution can split its hot keys in a join.
     """
     path = work_dir(df.sparkSession, name)
+    _made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -28,6 +46,7 @@ def stored_by_key(df: DataFrame, name: str, key: str, buckets: int | None = None
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_dir(spark, name)
+    _made.append(path)
     table = path.rsplit("/", 1)[-1].replace("-", "_")
     df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
     return spark.table(table)
