@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlink.domain import ENRICHED_COLUMNS, ROW_ID, SALE_ID
+from deedlink.operators.lookup import checked_broadcast
 from deedlink.plans.feed import PARSED_UPDATES_SQL
 from deedlink.plans.linking import ENRICHED_SALES_SQL, STAGED_CERTIFICATES_SQL, enriched_sql, staged_sales_sql
 from deedlink.plans.warehouse import (
@@ -19,6 +20,9 @@ from deedlink.session import work_dir
 from deedlink.sinks.intermediate import stored
 from deedlink.sinks.warehouse import Warehouse, read_table, write_table
 
+# Sales with rows to remove that are sent to every task; more are joined by a shuffle.
+BROADCAST_SALES = 1_000_000
+
 
 def repair_table(spark: SparkSession, warehouse: Warehouse, right_rows: DataFrame) -> DataFrame:
     """Make the warehouse table equal to ``right_rows`` (one per sale) by removing rows; returns what went.
@@ -29,21 +33,22 @@ def repair_table(spark: SparkSession, warehouse: Warehouse, right_rows: DataFram
     says that none is left. Rows that stay keep their ids. If nothing has to go,
     the table is not written.
     """
-    columns = [c for c in ENRICHED_COLUMNS if c != SALE_ID]
-    right = right_rows.select(SALE_ID, F.struct(*columns).alias("right"))
+    # Rows are compared by the SHA-256 of all their other columns, so that the join moves 32 bytes a row instead of its text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[c for c in ENRICHED_COLUMNS if c != SALE_ID])), 256))
     table = read_table(spark, warehouse)
-    judged = table.select(SALE_ID, ROW_ID, F.struct(*columns).alias("row")).join(right, SALE_ID, "left").select(
+    judged = table.select(SALE_ID, ROW_ID, digest.alias("row")).join(
+        right_rows.select(SALE_ID, digest.alias("right")), SALE_ID, "left").select(
         SALE_ID, ROW_ID, F.col("row").eqNullSafe(F.col("right")).alias("is_right"))
-    sales = stored(judged.groupBy(SALE_ID).agg(
-        F.count_if(~F.col("is_right")).alias("stale"), F.count_if("is_right").alias("equal"),
-        F.min(F.when(F.col("is_right"), F.col(ROW_ID))).alias("kept")), "judged-sales")
-    report = stored(sales.select(SALE_ID, "stale", F.greatest(F.col("equal") - 1, F.lit(0)).alias("repeated"),
-                                 F.col("kept").isNull().alias("deleted")).filter("stale + repeated > 0"), "removed-rows")
-    if not report.isEmpty():
-        # The kept rows are stored before they take the place of the table they come from.
-        kept = sales.filter("kept IS NOT NULL").select(F.col("kept").alias(ROW_ID))
-        write_table(stored(table.join(kept, ROW_ID, "left_semi").select(table.columns), "kept-rows"), warehouse, "overwrite")
-    return report
+    losing = stored(judged.groupBy(SALE_ID).agg(
+        F.count_if(~F.col("is_right")).alias("stale"), F.greatest(F.count_if("is_right") - 1, F.lit(0)).alias("repeated"),
+        F.min(F.when(F.col("is_right"), F.col(ROW_ID))).alias("kept")).filter("stale + repeated > 0"), "sales-losing-rows")
+    if not losing.isEmpty():
+        # Few sales lose rows, so the table is read past them, not shuffled. The rest is stored before it takes the
+        # place of the table it comes from.
+        gone = checked_broadcast(losing.select(F.col(SALE_ID).alias("sale"), "kept"), BROADCAST_SALES)
+        rest = table.join(gone, F.col(SALE_ID).eqNullSafe(F.col("sale")) & ~F.col(ROW_ID).eqNullSafe(F.col("kept")), "left_anti")
+        write_table(stored(rest, "kept-rows"), warehouse, "overwrite")
+    return losing.select(SALE_ID, "stale", "repeated", F.col("kept").isNull().alias("deleted"))
 
 
 def appended_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -260,14 +260,14 @@ def row_id_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_bounds(assign_row_ids_job(spark, data_dir), "row_id")
 
 
-def enriched_changes(parsed_updates: DataFrame, staged_certificates: DataFrame) -> DataFrame:
-    """The last change of each sale in each release, enriched as the warehouse table is.
+def enriched_changes(parsed_updates: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The last change of each sale in each release, enriched from the area ``lookup`` as the warehouse table is.
 
     A sale that left the staged scope counts as deleted there.
     """
     changes = sale_changes(parsed_updates)
     gone = F.col(DELETED) | ~F.coalesce(in_scope(), F.lit(False))
-    linked = link_sales(changes.withColumn(DELETED, gone), area_lookup(staged_certificates))
+    linked = link_sales(changes.withColumn(DELETED, gone), lookup)
     return decode_and_type(linked, keep=[RELEASE, DELETED])
 
 
@@ -278,12 +278,12 @@ def monthly_upsert_enriched_job(spark: SparkSession, data_dir: str, table: Merge
     enriched and written; releases that the table has merged already are
     skipped, so running a month again changes nothing.
     """
-    certificates = staged_certificates_from_tables(spark, data_dir)
+    lookup = area_lookup(staged_certificates_from_tables(spark, data_dir))
     if table is None:
         table = MergedTable(work_dir(spark, "upserted"), SALE_ID)
         history = stage_sales(read_input(spark, data_dir, "price_paid")).distinct()
-        table.create(enrich_sales(history, certificates))
-    table.merge(enriched_changes(accepted_updates(spark, data_dir), certificates))
+        table.create(decode_and_type(link_sales(history, lookup)))
+    table.merge(enriched_changes(accepted_updates(spark, data_dir), lookup))
     return table.read(spark)
 
 

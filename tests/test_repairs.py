@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from deedlink.domain import ROW_ID, SALE_COLUMNS
+from pyspark.sql import functions as F
+
+from deedlink.domain import ENRICHED_COLUMNS, ROW_ID, SALE_COLUMNS, SALE_ID
 from deedlink.plans import feed, linking, register, repairs, staging, warehouse
-from deedlink.sinks.warehouse import read_table as read_warehouse
+from deedlink.sinks import intermediate
+from deedlink.sinks.warehouse import Warehouse, read_table as read_warehouse, write_table
 from deedlink.sources.tables import read_table
 
 
@@ -23,6 +26,20 @@ def test_repaired_table_equals_the_current_sales(spark, small_dir):
     assert repairs.repair_table(spark, table, right).count() == 0
 
 
+def test_repair_stores_only_sales_that_lose_rows(spark, scratch):
+    # Invented rows: sale 7 has an outdated row, sale 8 a repeated one, and one row has no id.
+    right = spark.range(100).select(*[F.col("id").cast("string").alias(c) for c in ENRICHED_COLUMNS])
+    extra = right.filter(f"{SALE_ID} = 7").withColumn("PAON", F.lit(None).cast("string")).union(
+        right.filter(f"{SALE_ID} = 8")).union(right.filter(f"{SALE_ID} = 9").withColumn(SALE_ID, F.lit(None).cast("string")))
+    table = Warehouse(path=f"{scratch}/table")
+    write_table(right.union(extra).coalesce(1).withColumn(ROW_ID, F.monotonically_increasing_id()), table, "overwrite")
+    before = len(intermediate._made)
+    report = repairs.repair_table(spark, table, right)
+    assert sorted(map(tuple, report.collect()), key=str) == [("7", 1, 0, False), ("8", 0, 1, False), (None, 1, 0, True)]
+    assert same_rows(read_warehouse(spark, table).drop(ROW_ID), right)
+    assert sum(spark.read.parquet(path).count() for path in intermediate._made[before:]) == 3 + 100
+
+
 def test_lookup_learns_new_certificates_only(spark, small_dir, scratch):
     certificates = staging.staged_certificates_from_tables(spark, small_dir).cache()
     datasets = sorted(r.dataset for r in certificates.select("dataset").distinct().collect())
