@@ -43,7 +43,7 @@ from deedlink.plans.staging import (
     staged_sales_from_tables,
 )
 from deedlink.session import work_dir
-from deedlink.sinks.files import append_log_lines, read_csv_folder, write_csv_files
+from deedlink.sinks.files import append_log_lines, read_csv_files, write_csv_files
 from deedlink.sinks.intermediate import stored
 from deedlink.sources.tables import read_table
 from deedlink.plans.linking import (
@@ -439,7 +439,7 @@ def postcode_sales_snapshot_job(spark: SparkSession, data_dir: str, postcode: st
     linked = link_sales(sales, area_lookup(certs))
     snapshot = linked.select(KEY, *SALE_COLUMNS, F.col("matched_area").alias(AREA))
     write_csv_files(snapshot, out_dir, 1)
-    return read_csv_folder(spark, out_dir, snapshot.schema)
+    return read_csv_files(spark, out_dir, snapshot.schema)
 
 
 def postcode_certificate_snapshot_job(spark: SparkSession, data_dir: str, text: str = "QA1 1AA",
@@ -451,7 +451,7 @@ def postcode_certificate_snapshot_job(spark: SparkSession, data_dir: str, text:
     snapshot = certs.select("ADDRESS", "POSTCODE", parse_area_or_zero(AREA).alias(AREA),
                             address_key("ADDRESS", "POSTCODE").alias(KEY))
     write_csv_files(snapshot, out_dir, 1)
-    return read_csv_folder(spark, out_dir, snapshot.schema)
+    return read_csv_files(spark, out_dir, snapshot.schema)
 
 
 def second_pass_enrich_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
