@@ -34,6 +34,7 @@ from deedlink.plans.staging import (
 from deedlink.session import work_dir
 from deedlink.sinks.files import (
     append_log_lines,
+    read_csv_files,
     read_csv_folder,
     write_csv_files,
     write_csv_parts,
@@ -173,7 +174,7 @@ def compact_export(spark: SparkSession, export_dir: str, out_dir: str, n: int =
     """Rewrite an export folder's 'part-' files as exactly ``n`` CSV files."""
     parts = read_csv_folder(spark, export_dir, EXPORT_SCHEMA)
     write_csv_files(parts, out_dir, n)
-    return read_csv_folder(spark, out_dir, EXPORT_SCHEMA)
+    return read_csv_files(spark, out_dir, EXPORT_SCHEMA)
 
 
 # --- jobs over a data folder -------------------------------------------------

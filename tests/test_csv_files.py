@@ -5,9 +5,11 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
+from deedlink.plans.warehouse import EXPORT_SCHEMA, compact_export
 from deedlink.sinks import files
-from deedlink.sinks.files import CSV_READ_OPTIONS, read_csv_files, read_csv_folder, write_csv_files
+from deedlink.sinks.files import CSV_READ_OPTIONS, read_csv_files, read_csv_folder, write_csv_files, write_csv_parts
 
 # Invented records with text that needs quotes.
 ROWS = [(f"{i}", [None, "", 'a "b", c', "two\nlines", " edge ", "end\r", "é", "\\"][i % 8], i) for i in range(400)]
@@ -62,3 +64,17 @@ def test_no_rows_give_files_with_headers_only(spark, scratch):
     write_csv_files(df, f"{scratch}/out", 2)
     assert len(glob.glob(f"{scratch}/out/part-*")) == 2
     assert read_csv_files(spark, f"{scratch}/out", df.schema).count() == 0
+
+
+def test_compacted_export_is_read_by_many_tasks(spark, scratch):
+    names = EXPORT_SCHEMA.names
+    rows = spark.range(300).select(*[F.concat_ws("\n", F.lit(c), "id").alias(c) for c in names])
+    write_csv_parts(rows, f"{scratch}/export")
+    splits = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = compact_export(spark, f"{scratch}/export", f"{scratch}/compact")
+        assert found.rdd.getNumPartitions() > len(glob.glob(f"{scratch}/compact/part-*")) == 1
+        assert found.exceptAll(rows).count() == 0 and found.count() == 300
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", splits)
