@@ -78,3 +78,13 @@ def test_compacted_export_is_read_by_many_tasks(spark, scratch):
         assert found.exceptAll(rows).count() == 0 and found.count() == 300
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", splits)
+
+
+def test_a_file_without_header_holds_the_rows_of_all_parts(spark, scratch):
+    df = spark.createDataFrame(ROWS, "id string, text string, n int").repartition(5)
+    write_csv_files(df, f"{scratch}/out", 1, header=False)
+    assert len(glob.glob(f"{scratch}/out/part-*")) == 1
+    # Without a header line, the reader could take the "\r" of a first record for the end of a line.
+    options = CSV_READ_OPTIONS | {"header": "false", "lineSep": "\n"}
+    found = spark.read.schema(df.schema).options(**options).csv(f"{scratch}/out")
+    assert sorted(map(tuple, found.collect())) == sorted(ROWS, key=lambda r: r[0])
