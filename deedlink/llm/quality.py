@@ -1,34 +1,37 @@
 """Text quality by an n-gram language model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney model of four characters,
-after mapping all characters to 40 symbols. Its counts come from every trusted
-document and are joined with the totals of their contexts in Spark. With 40
-symbols there are at most 40^4 sequences, so the finished model is a table of
-10 MB at any corpus size, which every task holds; a document is scored where
-it lies, without moving its text.
+The model is an interpolated modified Kneser-Ney model of five characters. It
+grows with the text: its counts come from every trusted document and stay in
+tables, divided among the tasks. Each different sequence of the documents is
+joined with the counts of all orders once, which gives its surprise. A document
+is scored where it lies, without moving its text: the surprises are stored by
+block of documents, and a task reads those of the block it is at.
 
 A fifth of the trusted documents is left out of the training and sets the
-limits: a document is kept if its perplexity, compared with the median of its
-language, is no higher than that of nearly all of these.
+limits: a document is kept if its perplexity is no higher than that of nearly all
+of these in its language.
 """
 
 from __future__ import annotations
 
-import functools
 import operator
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedlink.sinks.intermediate import stored
+from deedlink.sinks.intermediate import stored, stored_in_folders
 from deedlink.operators.lookup import checked_broadcast
+from deedlink.sources.fetch import open_folder
 from deedlink.sources.tables import read_table
 
-SYMBOLS = 40
-ORDER = 4
+ORDER = 5
 # The share of trusted documents that the limits keep, and one in how many of them sets the limits.
 KEPT_QUANTILE = 0.999
 HELD_OUT = 5
@@ -40,38 +43,10 @@ FEW_HELD_OUT = 3.0
 PRIOR_CHARS = 20
 BROADCAST_LABELS = 1_000_000
 REPEAT = "\x01"
-
-
-@functools.cache
-def symbol_table() -> np.ndarray:
-    """The symbol of every character up to U+FFFF.
-
-    a to z are 0 to 25; then capitals, digits, line ends, other white space,
-    full stops, commas, other common punctuation and all other signs; letters
-    beyond a to z share the next five symbols, and the last stands for the space
-    before a word that repeats the one before it.
-    """
-    table = np.empty(1 << 16, np.uint8)
-    for code in range(1 << 16):
-        c = chr(code)
-        if "a" <= c <= "z":
-            table[code] = code - ord("a")
-        elif c.isupper():
-            table[code] = 26
-        elif c.isdigit():
-            table[code] = 27
-        elif c == "\n":
-            table[code] = 28
-        elif c.isspace():
-            table[code] = 29
-        elif c in ".,":
-            table[code] = 30 + ".,".index(c)
-        elif c in ";:!?'\"-()":
-            table[code] = 32
-        else:
-            table[code] = 34 + code % 5 if c.isalpha() else 33
-    table[ord(REPEAT)] = 39
-    return table
+# Documents of a file that share one table of surprises, and characters that a task handles at a time.
+BLOCK_ROWS = 1 << 15
+PIECE_CHARS = 2_000_000
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def with_repeats_marked(text: str) -> str:
@@ -83,28 +58,60 @@ def with_repeats_marked(text: str) -> str:
     return "".join(part for pair in zip(words, [*marks, ""]) for part in pair)
 
 
-def sequences(text: str | None) -> np.ndarray:
-    """The number of every four-symbol sequence that ends at a character of ``text``."""
-    codes = np.frombuffer(("\n" * (ORDER - 1) + with_repeats_marked(text or "")).encode("utf-32-le", "surrogatepass"), "<u4")
-    symbols = symbol_table()[np.minimum(codes, 0xFFFF)].astype(np.int32)
-    out = symbols[:len(symbols) - ORDER + 1]
-    for i in range(1, ORDER):
-        out = out * SYMBOLS + symbols[i:len(symbols) - ORDER + 1 + i]
-    return out
+def numbers(characters: Sequence[np.ndarray]) -> np.ndarray:
+    """One 64-bit number for each sequence, given its first characters, its second ones and so on."""
+    out = np.zeros(len(characters[0]), np.uint64)
+    for codes in characters:
+        out = out * FACTOR + codes
+    return out.view(np.int64)
 
 
-def sequence_counts(texts: DataFrame) -> DataFrame:
-    """(gram, count) over the column ``text``; each task sends one row for each sequence it met."""
+def sequences(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every sequence of ``ORDER`` characters that ends at a character of ``texts``.
+
+    Returns its characters, its number and the place of its text. Line ends stand before each text.
+    """
+    padded = ["\n" * (ORDER - 1) + with_repeats_marked(text).replace("\0", " ") for text in texts]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    lengths = np.array([len(text) for text in padded])
+    inside = np.ones(len(codes), bool)
+    inside[(np.cumsum(lengths)[:, None] - np.arange(1, ORDER)).ravel()] = False  # these would reach into the next text
+    inside = inside[:len(codes) - ORDER + 1]
+    windows = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
+    return windows[inside], numbers(windows.T)[inside], np.repeat(np.arange(len(texts)), lengths - ORDER + 1)
+
+
+def pieces(blocks: pa.Array, texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts of one block, about ``PIECE_CHARS`` characters at a time. Null texts count as empty."""
+    current, piece, size = None, [], 0
+    for block, text in zip(blocks.to_pylist(), texts):
+        text = text.as_py() or ""
+        if piece and (block != current or size + len(text) > PIECE_CHARS):
+            yield current, piece
+            piece, size = [], 0
+        current = block
+        piece.append(text)
+        size += len(text)
+    if piece:
+        yield current, piece
+
+
+def sequence_counts(texts: DataFrame, *by: str) -> DataFrame:
+    """(``by``, gram, count) over the columns ``block`` and ``text``; ``by`` may name the block."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** ORDER, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(total, sequences(text.as_py()), 1)
-        gram = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"gram": gram, "count": total[gram]})
+            for block, piece in pieces(batch.column("block"), batch.column("text")):
+                characters, number, _ = sequences(piece)
+                place, different = pd.factorize(number)
+                first = np.empty(len(different), np.int64)
+                first[place[::-1]] = np.arange(len(place))[::-1]
+                grams = np.ascontiguousarray(characters[first]).view(f"<U{ORDER}").ravel()
+                yield pa.RecordBatch.from_pydict({
+                    "block": np.full(len(grams), block, np.int64), "gram": pa.array(grams, pa.string()),
+                    "count": np.bincount(place, minlength=len(grams)).astype(np.int64)})
 
-    return texts.select("text").mapInArrow(count, "gram long, count long").groupBy("gram").agg(
-        F.sum("count").alias("count"))
+    return texts.select("block", "text").mapInArrow(count, "block long, gram string, count long").groupBy(
+        *by, "gram").agg(F.sum("count").alias("count"))
 
 
 def discounts(grams: DataFrame) -> list[float]:
@@ -116,47 +123,97 @@ def discounts(grams: DataFrame) -> list[float]:
     return [max(0.0, i - (i + 1) * y * more / n) for i, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Bits of surprise for every sequence of four symbols, learned from the column ``text``.
+class Level(NamedTuple):
+    """What the model knows of one order: its sequences (gram, count, off) and their contexts (context, total, freed)."""
+    grams: DataFrame
+    contexts: DataFrame
+
 
-    Orders below the highest count the different symbols before a sequence, not
-    its occurrences. Without any text all sequences are equally surprising.
+def train(texts: DataFrame) -> list[Level]:
+    """The counts of sequences of 1 to ``ORDER`` characters in the column ``text``; ``block`` may be anything.
+
+    Orders below the highest count the different characters before a sequence, not its occurrences.
     """
     grams = stored(sequence_counts(texts), "sequence-counts")
     levels = []
     for order in range(ORDER, 0, -1):
         one, two, more = discounts(grams)
         off = F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
-        known = grams.select("gram", "count", off.alias("off"), F.floor(F.col("gram") / SYMBOLS).alias("context"))
-        contexts = known.groupBy("context").agg(F.sum("count").alias("total"), F.sum("off").alias("freed"))
-        levels.append(known.join(contexts, "context").select(
-            "gram", "context", ((F.col("count") - F.col("off")) / F.col("total")).alias("share"),
-            (F.col("freed") / F.col("total")).alias("rest")).toPandas())  # at most 40^4 rows
+        known = grams.select("gram", "count", off.alias("off"))
+        contexts = known.groupBy(F.substring("gram", 1, order - 1).alias("context")).agg(
+            F.sum("count").alias("total"), F.sum("off").alias("freed"))
+        levels.append(Level(known, stored(contexts, "context-totals")))
         if order > 1:
-            grams = stored(grams.groupBy((F.col("gram") % SYMBOLS ** (order - 1)).alias("gram")).count(),
-                           "continuation-counts")
-    chance = np.full(1, 1 / SYMBOLS)
-    for order, level in enumerate(reversed(levels), 1):
-        share, rest = np.zeros(SYMBOLS ** order), np.ones(SYMBOLS ** (order - 1))
-        share[level["gram"]] = level["share"]
-        rest[level["context"]] = level["rest"]
-        chance = share + np.repeat(rest, SYMBOLS) * np.tile(chance, SYMBOLS ** order // len(chance))
-    return -np.log2(np.maximum(chance, 1e-12)).astype(np.float32)
-
-
-def perplexity(surprise: np.ndarray) -> Callable[[Column], Column]:
-    """A column function: the perplexity of a text per character. Null texts count as empty."""
+            grams = stored(grams.groupBy(F.substring("gram", 2, order).alias("gram")).count(), "continuation-counts")
+    return levels[::-1]
+
+
+def surprises(grams: DataFrame, levels: list[Level]) -> DataFrame:
+    """(gram, surprise): how many bits the last character of each different ``gram`` costs after those before it.
+
+    Characters that the model never met share the chance of one.
+    """
+    wanted = [stored(grams.select("gram").distinct(), "wanted-sequences")]
+    for order in range(ORDER - 1, 0, -1):
+        wanted.append(wanted[-1].select(F.substring("gram", 2, order).alias("gram")).distinct())
+    chances = None
+    for order, (level, rows) in enumerate(zip(levels, reversed(wanted)), 1):
+        rows = rows.withColumn("context", F.substring("gram", 1, order - 1)).join(level.contexts, "context", "left").join(
+            level.grams, "gram", "left")
+        if chances is None:
+            rows = rows.withColumn("lower", F.lit(1 / (level.grams.count() + 1)))
+        else:
+            rows = rows.withColumn("rest", F.substring("gram", 2, order)).join(
+                chances.select(F.col("gram").alias("rest"), F.col("chance").alias("lower")), "rest")
+        share = F.coalesce((F.col("count") - F.col("off")) / F.col("total"), F.lit(0.0))
+        chance = share + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")
+        chances = stored(rows.select("gram", chance.alias("chance")), "sequence-chances")
+    return chances.select("gram", (-F.log2(F.greatest("chance", F.lit(1e-12)))).cast("float").alias("surprise"))
+
+
+def perplexity(folder: str) -> Callable[[Column, Column], Column]:
+    """A column function of block and text: the perplexity of the text per character.
+
+    ``folder`` holds (gram, surprise) for every sequence of a block in ``block=<number>``.
+    """
     typical = float(np.log2(10))
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        found = (sequences(text.as_py()) for text in texts)
-        return pa.array([2 ** ((float(surprise[s].sum()) + PRIOR_CHARS * typical) / (len(s) + PRIOR_CHARS))
-                         for s in found], pa.float64())
+    def score(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        store, root = open_folder(folder)
+        held = None
+        for blocks, texts in columns:
+            found = [np.empty(0)]
+            for block, piece in pieces(blocks, texts):
+                _, number, text = sequences(piece)
+                bits = np.zeros(len(piece))
+                if len(number):
+                    if block != held:
+                        table = pq.read_table(f"{root}/block={block}", columns=["gram", "surprise"], filesystem=store,
+                                              partitioning=None, use_threads=False)
+                        characters = np.array(table["gram"].to_pylist(), f"<U{ORDER}").view("<u4").reshape(-1, ORDER)
+                        places, surprise, held = pd.Index(numbers(characters.T)), table["surprise"].to_numpy(), block
+                    place = places.get_indexer(number)
+                    if place.min() < 0:
+                        raise ValueError("the documents changed while they were judged")
+                    bits = np.bincount(text, surprise[place], len(piece))
+                length = np.bincount(text, minlength=len(piece))
+                found.append(2 ** ((bits + PRIOR_CHARS * typical) / (length + PRIOR_CHARS)))
+            yield pa.array(np.concatenate(found))
 
     return score
 
 
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """(row, block): ``docs`` with the same block number for rows that lie together in a file, however often they are read."""
+    row, place = F.struct("*").alias("row"), F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
+    block = F.xxhash64("_metadata.file_path", place).alias("block")
+    try:
+        return docs.select(row, block)
+    except AnalysisException:  # not read from Parquet files
+        return stored(docs, "documents-to-judge").select(row, block)
+
+
 def judged(docs: DataFrame, labels: DataFrame, quantile: float = KEPT_QUANTILE) -> DataFrame:
     """``docs`` with ``perplexity``, ``perplexity_limit`` and ``quality_kept`` added.
 
@@ -167,26 +224,24 @@ def judged(docs: DataFrame, labels: DataFrame, quantile: float = KEPT_QUANTILE)
     with the new names are replaced. Repeated rows are judged alike; no rows in,
     no rows out.
     """
+    rows = in_blocks(docs.drop("perplexity", "perplexity_limit", "quality_kept")).withColumn(
+        "language", F.coalesce("row.lang", F.lit("")))
+    texts = rows.select("block", "language", "row.doc_id", "row.text")
     good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("language")).join(
-        checked_broadcast(good, BROADCAST_LABELS), "doc_id", "left_semi")
+    trusted = texts.join(checked_broadcast(good, BROADCAST_LABELS), "doc_id", "left_semi")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    score = perplexity(train(trusted.filter(~held_out)))
-    scores = stored(trusted.filter(held_out).select("language", score(F.col("text")).alias("score")), "trusted-scores")
-    medians = stored(scores.groupBy("language").agg(F.percentile_approx("score", 0.5, 10_000).alias("median")),
-                     "language-medians")
-    excess, count = scores.join(checked_broadcast(medians), "language").agg(
-        F.percentile_approx(F.col("score") / F.col("median"), quantile, 10_000), F.count(F.lit(1))).first()
-    if count:
-        excess *= 1 + FEW_HELD_OUT / count ** 0.5
-    highest = medians.agg(F.max("median")).first()[0]
-
-    rows = docs.drop("perplexity", "perplexity_limit", "quality_kept").select(
-        F.struct("*").alias("row"), F.coalesce("lang", F.lit("")).alias("language"),
-        score(F.col("text")).alias("perplexity"))
-    limit = F.coalesce("median", F.lit(highest).cast("double")) * F.lit(excess).cast("double")
-    found = rows.join(checked_broadcast(medians), "language", "left").select(
-        "row.*", "perplexity", limit.alias("perplexity_limit"))
+    levels = train(trusted.filter(~held_out))
+    grams = stored(sequence_counts(texts, "block").select("block", "gram"), "block-sequences")
+    score = perplexity(stored_in_folders(grams.join(surprises(grams, levels), "gram"), "block-surprises", "block"))
+
+    scores = trusted.filter(held_out).select("language", score("block", "text").alias("score"))
+    limits = stored(scores.groupBy("language").agg(
+        (F.percentile_approx("score", quantile, 10_000) * (1 + FEW_HELD_OUT / F.sqrt(F.count(F.lit(1))))).alias("limit")),
+        "language-limits")
+    highest = limits.agg(F.max("limit")).first()[0]
+    found = rows.withColumn("perplexity", score("block", "row.text")).join(
+        checked_broadcast(limits), "language", "left").select(
+        "row.*", "perplexity", F.coalesce("limit", F.lit(highest).cast("double")).alias("perplexity_limit"))
     return found.withColumn("quality_kept", F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True)))
 
 
