@@ -14,6 +14,7 @@ of these in its language.
 
 from __future__ import annotations
 
+import functools
 import operator
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -21,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,23 +64,29 @@ def numbers(characters: Sequence[np.ndarray]) -> np.ndarray:
     """One 64-bit number for each sequence, given its first characters, its second ones and so on."""
     out = np.zeros(len(characters[0]), np.uint64)
     for codes in characters:
-        out = out * FACTOR + codes
+        out *= FACTOR
+        out += codes
     return out.view(np.int64)
 
 
-def sequences(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sequences(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Every sequence of ``ORDER`` characters that ends at a character of ``texts``.
 
-    Returns its characters, its number and the place of its text. Line ends stand before each text.
+    Returns the characters of all texts in one row, where in it each sequence starts, its number and how many
+    sequences each text has. Line ends stand before each text.
     """
     padded = ["\n" * (ORDER - 1) + with_repeats_marked(text).replace("\0", " ") for text in texts]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     lengths = np.array([len(text) for text in padded])
     inside = np.ones(len(codes), bool)
     inside[(np.cumsum(lengths)[:, None] - np.arange(1, ORDER)).ravel()] = False  # these would reach into the next text
-    inside = inside[:len(codes) - ORDER + 1]
-    windows = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
-    return windows[inside], numbers(windows.T)[inside], np.repeat(np.arange(len(texts)), lengths - ORDER + 1)
+    start = np.flatnonzero(inside[:len(codes) - ORDER + 1]).astype(np.int32)
+    return codes, start, numbers(np.lib.stride_tricks.sliding_window_view(codes, ORDER).T)[start], lengths - ORDER + 1
+
+
+def characters_of(texts: pa.Array) -> bytes:
+    """The characters of all ``texts`` in one row, four bytes each, without a Python object for each text."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py().encode("utf-32-le")
 
 
 def pieces(blocks: pa.Array, texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -98,17 +106,21 @@ def pieces(blocks: pa.Array, texts: pa.Array) -> Iterator[tuple[int, list[str]]]
 
 def sequence_counts(texts: DataFrame, *by: str) -> DataFrame:
     """(``by``, gram, count) over the columns ``block`` and ``text``; ``by`` may name the block."""
+    def counted(block: int, piece: list[str]) -> pa.RecordBatch:
+        characters, start, number, _ = sequences(piece)
+        place, different = pd.factorize(number)
+        first = np.empty(len(different), np.int32)
+        first[place] = start  # any place where it stands
+        grams = characters[first[:, None] + np.arange(ORDER, dtype=np.int32)].view(f"<U{ORDER}").ravel()
+        return pa.RecordBatch.from_pydict({
+            "block": np.full(len(grams), block, np.int64), "gram": pa.array(grams, pa.string()),
+            "count": np.bincount(place, minlength=len(grams)).astype(np.int64)})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, piece in pieces(batch.column("block"), batch.column("text")):
-                characters, number, _ = sequences(piece)
-                place, different = pd.factorize(number)
-                first = np.empty(len(different), np.int64)
-                first[place[::-1]] = np.arange(len(place))[::-1]
-                grams = np.ascontiguousarray(characters[first]).view(f"<U{ORDER}").ravel()
-                yield pa.RecordBatch.from_pydict({
-                    "block": np.full(len(grams), block, np.int64), "gram": pa.array(grams, pa.string()),
-                    "count": np.bincount(place, minlength=len(grams)).astype(np.int64)})
+                yield counted(block, piece)
+        pa.default_memory_pool().release_unused()  # the process stays for other tasks
 
     return texts.select("block", "text").mapInArrow(count, "block long, gram string, count long").groupBy(
         *by, "gram").agg(F.sum("count").alias("count"))
@@ -178,28 +190,33 @@ def perplexity(folder: str) -> Callable[[Column, Column], Column]:
     """
     typical = float(np.log2(10))
 
+    def known(block: int) -> tuple[pd.Index, np.ndarray]:
+        """The numbers of a block's sequences and, in the same order, their surprises."""
+        store, root = open_folder(folder)
+        table = pq.read_table(f"{root}/block={block}", columns=["gram", "surprise"], filesystem=store,
+                              partitioning=None, use_threads=False)
+        characters = np.frombuffer(b"".join(map(characters_of, table["gram"].chunks)), "<u4").reshape(-1, ORDER)
+        return pd.Index(numbers(characters.T)), table["surprise"].to_numpy()
+
+    def scored(piece: list[str], table: Callable[[], tuple[pd.Index, np.ndarray]]) -> np.ndarray:
+        _, _, number, length = sequences(piece)
+        bits = np.zeros(len(piece))
+        if len(number):
+            places, surprise = table()
+            place = places.get_indexer(number)
+            if place.min() < 0:
+                raise ValueError("the documents changed while they were judged")
+            bits = np.bincount(np.repeat(np.arange(len(piece)), length), surprise[place], len(piece))
+        return 2 ** ((bits + PRIOR_CHARS * typical) / (length + PRIOR_CHARS))
+
     @F.arrow_udf("double")
     def score(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        store, root = open_folder(folder)
-        held = None
+        table = functools.lru_cache(maxsize=1)(known)
         for blocks, texts in columns:
-            found = [np.empty(0)]
-            for block, piece in pieces(blocks, texts):
-                _, number, text = sequences(piece)
-                bits = np.zeros(len(piece))
-                if len(number):
-                    if block != held:
-                        table = pq.read_table(f"{root}/block={block}", columns=["gram", "surprise"], filesystem=store,
-                                              partitioning=None, use_threads=False)
-                        characters = np.array(table["gram"].to_pylist(), f"<U{ORDER}").view("<u4").reshape(-1, ORDER)
-                        places, surprise, held = pd.Index(numbers(characters.T)), table["surprise"].to_numpy(), block
-                    place = places.get_indexer(number)
-                    if place.min() < 0:
-                        raise ValueError("the documents changed while they were judged")
-                    bits = np.bincount(text, surprise[place], len(piece))
-                length = np.bincount(text, minlength=len(piece))
-                found.append(2 ** ((bits + PRIOR_CHARS * typical) / (length + PRIOR_CHARS)))
-            yield pa.array(np.concatenate(found))
+            found = [scored(piece, functools.partial(table, block)) for block, piece in pieces(blocks, texts)]
+            yield pa.array(np.concatenate([np.empty(0), *found]))
+        table.cache_clear()
+        pa.default_memory_pool().release_unused()  # the process stays for other tasks
 
     return score
 

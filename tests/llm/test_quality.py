@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 from llm.cases import documents, no_documents, texts
 from pyspark.sql import functions as F
 
-from deedlink.llm.quality import ORDER, judged, surprises, train, with_repeats_marked
+from deedlink.llm.quality import ORDER, judged, sequences, surprises, train, with_repeats_marked
 from deedlink.sources.tables import read_table
 
 
@@ -56,6 +57,16 @@ def test_same_judgement_from_files(spark, scratch):
     assert (in_memory["quality_kept"] == from_files["quality_kept"]).all()
 
 
+def test_sequences_take_little_memory():
+    """Tasks hold the sequences of millions of characters, next to everything else that an executor does."""
+    long = ["river stone walks " * 100] * 500
+    tracemalloc.start()
+    found = sequences(long)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found) and peak < 30 * sum(map(len, long))
+
+
 def test_repeated_words_are_marked():
     assert with_repeats_marked("a a b  b\nb c") == "a\x01a b  b\nb c"
     assert with_repeats_marked("") == ""
